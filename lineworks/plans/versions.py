@@ -1,0 +1,77 @@
+"""A stored table of file versions, upserted by path.
+
+The store keeps every ``(path, file_id, modified_at)`` version it has seen,
+deduplicated by ``file_id``, so applying a batch twice changes nothing and a
+batch of only older versions never changes a current version.  The table of
+current versions is derived from it on every commit.
+
+Each commit writes a new numbered snapshot folder and then an empty
+``_COMMITTED`` marker inside it; readers only trust marked snapshots, so a
+run that stops half way leaves the previous snapshot in force.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lineworks import session as S
+from lineworks.plans.landing import latest_versions_of
+
+VERSION_COLUMNS = ["path", "file_id", "modified_at"]
+MARKER = "_COMMITTED"
+
+
+class SnapshotStore:
+    """Numbered parquet snapshots below one folder, the newest committed one wins."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _snapshot(self, n: int) -> str:
+        return f"{self.root}/snapshot={n:010d}"
+
+    def latest(self) -> int | None:
+        fs, root = S.hadoop_fs(self.spark, self.root)
+        if not fs.exists(root):
+            return None
+        best = None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("snapshot=") and fs.exists(
+                self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)
+            ):
+                n = int(name.split("=", 1)[1])
+                best = n if best is None or n > best else best
+        return best
+
+    def read(self, name: str) -> DataFrame | None:
+        n = self.latest()
+        if n is None:
+            return None
+        return self.spark.read.parquet(f"{self._snapshot(n)}/{name}")
+
+    def commit(self, tables: dict[str, DataFrame]) -> int:
+        n = (self.latest() or 0) + 1
+        folder = self._snapshot(n)
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        S.touch(self.spark, f"{folder}/{MARKER}")
+        return n
+
+
+def upsert_versions(store: SnapshotStore, batch: DataFrame) -> DataFrame:
+    """Merge a batch of listing rows into the store; returns the current table."""
+    known = store.read("versions")
+    incoming = batch.select(*VERSION_COLUMNS)
+    merged = incoming if known is None else known.unionByName(incoming)
+    merged = merged.dropDuplicates(["file_id"])
+    store.commit({"versions": merged, "current": latest_versions_of(merged)})
+    return store.read("current")
+
+
+def upsert_versions_run(spark: SparkSession, listing: DataFrame) -> DataFrame:
+    """Upsert a whole listing into a fresh store and return its current table."""
+    store = SnapshotStore(spark, S.scratch_path(spark, "file-versions"))
+    return upsert_versions(store, listing)
