@@ -414,3 +414,16 @@ c AS (SELECT word, count(*)::BIGINT AS cnt FROM toks GROUP BY word)
 SELECT c.word, c.cnt, CAST(count(b.bound) AS INTEGER) AS range_id
 FROM c LEFT JOIN b ON b.bound <= c.word GROUP BY c.word, c.cnt
 """
+
+
+def approx_hot_keys_of(lines: DataFrame, theta: float = 0.01, epsilon: float = 0.001) -> DataFrame:
+    """``(key, est_share)`` from per-task frequency summaries of the distinct lines."""
+    from lineworks.operators.sketches import approx_frequent
+
+    keys = R.key_values(lines).select("key")
+    return approx_frequent(keys, "key", theta, epsilon).select(F.col("value").alias("key"), "est_share")
+
+
+def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys holding at least 1% of the lines, estimated within 0.1%."""
+    return approx_hot_keys_of(kv_lines(spark, data_dir))

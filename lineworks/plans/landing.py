@@ -340,3 +340,33 @@ WITH r AS (
 SELECT path, file_id, modified_at, empty FROM r
 WHERE v = 1 AND regexp_matches(path, '^/landing/[^/]*/[^/]*/[^/_.][^/]*$')
 """
+
+
+# ---------------------------------------------------------------- estimates
+
+def approx_distinct_words_of(files: DataFrame, folder: str = LANDING, rsd: float = 0.01) -> DataFrame:
+    """``(region, est_distinct)``: HyperLogLog++ estimate of distinct tokens per region.
+
+    With a relative standard deviation of 1% the 5% bound is five standard
+    errors; each task keeps one small sketch per region.
+    """
+    lines = L.landing_lines(files, folder).withColumn("region", P.segment_after("path", LANDING))
+    toks = A.tokenize(lines, "value", "whitespace", keep=["region"])
+    return toks.groupBy("region").agg(F.approx_count_distinct("word", rsd).cast("double").alias("est_distinct"))
+
+
+def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct whitespace tokens per region folder."""
+    return approx_distinct_words_of(listing(spark, data_dir))
+
+
+def approx_top_words_of(files: DataFrame, folder: str = LANDING, k: int = 100) -> DataFrame:
+    from lineworks.operators.sketches import approx_top
+
+    toks = A.tokenize(L.landing_lines(files, folder), "value", "whitespace")
+    return approx_top(toks, "word", k).select(F.col("value").alias("word"), "est_cnt")
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent landing tokens with counts within 0.1% of all tokens."""
+    return approx_top_words_of(listing(spark, data_dir))
