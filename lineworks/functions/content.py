@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bz2
 import re
+import sys
 import zlib
 
 import pandas as pd
@@ -21,6 +22,14 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from lineworks.functions.text import col_of
 
+try:
+    from pyspark import cloudpickle
+except ImportError:
+    cloudpickle = None
+if cloudpickle is not None:
+    # Ship these functions by value, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Compression formats recognised by file extension.
 COMPRESSED_EXTENSIONS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "zlib"}
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # ASCII whitespace as a Java regex class: space, TAB, LF, VT, FF and CR.
 # The no-break space and other Unicode spaces are deliberately not in it.
 WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+# The same characters as plain text, space first.
+WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
 COMMA_CLASS = ","
 LINE_BREAK = "\\r\\n|\\r|\\n"
 
@@ -30,12 +32,13 @@ def split_lines(text: str | Column) -> Column:
 
     An empty text has no lines; ``"\\n"`` is one empty line; a final line
     break does not open a new line.  NULL stays NULL (and explodes to nothing).
+    CRLF and lone CR are first turned into LF with plain string replacement,
+    so the split itself is a single-character split without a regex engine.
     """
     text = col_of(text)
-    body = F.regexp_replace(text, f"(?:{LINE_BREAK})\\z", "")
-    return F.when(text == "", F.array().cast("array<string>")).otherwise(
-        F.split(body, LINE_BREAK)
-    )
+    unified = F.translate(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\r", "\n")
+    body = F.when(unified.endswith("\n"), unified.substr(F.lit(1), F.length(unified) - 1)).otherwise(unified)
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
 
 
 def split_tokens(text: str | Column, sep_class: str, runs: bool) -> Column:
@@ -60,12 +63,38 @@ def split_tokens(text: str | Column, sep_class: str, runs: bool) -> Column:
 
 def whitespace_tokens(text: str | Column) -> Column:
     """Tokens separated by runs of ASCII whitespace."""
-    return split_tokens(text, WHITESPACE_CLASS, runs=True)
+    return F.filter(spaced_pieces(text), lambda x, i: (i == 0) | (x != ""))
+
+
+def spaced_pieces(text: str | Column) -> Column:
+    """Pieces of a line cut at every single whitespace character.
+
+    Trailing whitespace is trimmed first and every whitespace character is
+    mapped to a space, so the cut is a plain one-character split.  Keeping
+    the first piece and the non-empty others gives the whitespace tokens
+    (runs of separators collapse, a leading run still yields one empty
+    token); :func:`lineworks.operators.aggregates.tokenize` does that filter
+    on exploded rows, inside generated code.
+    """
+    text = col_of(text)
+    body = F.rtrim(text, F.lit(WHITESPACE_CHARS))
+    spaced = F.translate(body, WHITESPACE_CHARS[1:], " " * (len(WHITESPACE_CHARS) - 1))
+    return (
+        F.when(text == "", F.array(F.lit("")))
+        .when(body == "", F.array().cast("array<string>"))
+        .otherwise(F.split(spaced, " "))
+    )
 
 
 def comma_tokens(text: str | Column) -> Column:
     """Tokens separated by single commas; quotes carry no meaning."""
-    return split_tokens(text, COMMA_CLASS, runs=False)
+    text = col_of(text)
+    body = F.rtrim(text, F.lit(","))
+    return (
+        F.when(text == "", F.array(F.lit("")))
+        .when(body == "", F.array().cast("array<string>"))
+        .otherwise(F.split(body, ","))
+    )
 
 
 TOKENIZERS = {"whitespace": whitespace_tokens, "comma": comma_tokens}

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.functions.text import tokens
+from lineworks.functions.text import spaced_pieces, tokens
 
 
 def tokenize(df: DataFrame, col: str, how: str = "whitespace", keep: Sequence[str] = ()) -> DataFrame:
@@ -21,6 +21,9 @@ def tokenize(df: DataFrame, col: str, how: str = "whitespace", keep: Sequence[st
     ``how`` is ``"whitespace"`` (runs of ASCII whitespace) or ``"comma"``
     (every comma).  A NULL value has no tokens.
     """
+    if how == "whitespace":
+        pieces = df.select(*keep, F.posexplode(spaced_pieces(col)).alias("_pos", "word"))
+        return pieces.where((F.col("_pos") == 0) | (F.col("word") != "")).select(*keep, "word")
     return df.select(*keep, F.explode(tokens(col, how)).alias("word"))
 
 

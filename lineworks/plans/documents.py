@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from lineworks.functions.text import split_lines
 from lineworks.operators import aggregates as A
 from lineworks.operators import layout as O
-from lineworks.plans.tables import table
+from lineworks.plans.tables import spread, table
 
 
 def document_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(value)``: one row per line of every non-NULL text."""
-    return docs.select(F.explode(split_lines(text)).alias("value"))
+    return spread(docs.select(text)).select(F.explode(split_lines(text)).alias("value"))
 
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from lineworks.functions import content as C
 from lineworks.functions import paths as P
 from lineworks.operators import aggregates as A
-from lineworks.plans.tables import table
+from lineworks.plans.tables import spread, table
 from lineworks.sources import landing as L
 
 LANDING = "/landing/"
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "text_files").select(*L.LISTING_COLUMNS)
+    return spread(table(spark, data_dir, "text_files").select(*L.LISTING_COLUMNS))
 
 
 # ---------------------------------------------------------------- lines

@@ -12,3 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Re-spread rows round-robin when the scan gives fewer tasks than cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which leaves every other core idle during decoding and tokenising.  The
+    check is made on the planned partition count, so on large inputs (many
+    row groups, many tasks) nothing is added to the plan.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
