@@ -43,6 +43,22 @@ def newest_per_path(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
+def winning_versions(batch: DataFrame, files: DataFrame, folder: str = LANDING) -> DataFrame:
+    """``(path, file_id, modified_at, _old_id)`` of batch rows newer than the stored version.
+
+    Only the small version columns are shuffled; the result is checkpointed
+    because it drives three later steps.
+    """
+    candidates = batch.where(P.visible_under("path", folder)).select("path", "file_id", "modified_at")
+    stored = files.select("path", F.col("file_id").alias("_old_id"), F.col("modified_at").alias("_old_at"))
+    newer = (F.col("_old_id").isNull()) | (F.col("modified_at") > F.col("_old_at")) | (
+        (F.col("modified_at") == F.col("_old_at")) & (F.col("file_id") > F.col("_old_id"))
+    )
+    winners = newest_per_path(candidates).join(stored, "path", "left").where(newer)
+    S.checkpoint_root(batch.sparkSession)
+    return winners.select("path", "file_id", "modified_at", "_old_id").checkpoint()
+
+
 def apply_batch(store: SnapshotStore, batch: DataFrame, folder: str = LANDING, progress: dict | None = None) -> None:
     """Fold one batch of listing rows into the stored word totals."""
     spark = store.spark
@@ -50,17 +66,11 @@ def apply_batch(store: SnapshotStore, batch: DataFrame, folder: str = LANDING, p
     file_words = _state(store, "file_words", WORDS_SCHEMA)
     totals = _state(store, "totals", TOTALS_SCHEMA)
 
-    arriving = newest_per_path(batch.where(P.visible_under("path", folder)).select(*L.LISTING_COLUMNS))
-    stored = files.select("path", F.col("file_id").alias("_old_id"), F.col("modified_at").alias("_old_at"))
-    newer = (F.col("_old_id").isNull()) | (F.col("modified_at") > F.col("_old_at")) | (
-        (F.col("modified_at") == F.col("_old_at")) & (F.col("file_id") > F.col("_old_id"))
-    )
-    winners = arriving.join(stored, "path", "left").where(newer)
-    S.checkpoint_root(spark)
-    winners = winners.checkpoint()
-
-    lines = L.explode_lines(L.decode_files(winners.select(*L.LISTING_COLUMNS)), keep=["file_id"])
-    new_words = A.count_tokens(lines, "value", "whitespace", by=["file_id"])
+    winners = winning_versions(batch, files, folder)
+    content = batch.select(*L.LISTING_COLUMNS).join(winners.select("file_id"), "file_id", "left_semi")
+    lines = L.explode_lines(L.decode_files(content), keep=["file_id"])
+    # Per-file counts feed both the totals and the per-file table: decode once.
+    new_words = A.count_tokens(lines, "value", "whitespace", by=["file_id"]).checkpoint()
     replaced = winners.where(F.col("_old_id").isNotNull()).select(F.col("_old_id").alias("file_id"))
     withdrawn = file_words.join(replaced, "file_id", "left_semi")
     delta = new_words.select("word", "cnt").unionByName(withdrawn.select("word", (-F.col("cnt")).alias("cnt")))

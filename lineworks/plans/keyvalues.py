@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lineworks import session as S
 from lineworks.functions import numbers as N
+from lineworks.functions import paths as P
 from lineworks.functions.text import comma_tokens, text_before
 from lineworks.operators import aggregates as A
 from lineworks.operators import layout as O
@@ -185,6 +186,20 @@ class InvalidValueError(ValueError):
     pass
 
 
+def first_invalid_line(lines: DataFrame, folder: str | None = None):
+    """One line without a valid value, or None.
+
+    Replays are copies of the same line, so the check needs no replay
+    removal: it is a filtered scan that stops at the first hit.
+    """
+    if folder is not None:
+        lines = lines.where(P.under_folder("path", folder))
+    kv = R.split_key_value(lines)
+    bad = kv.select("path", "line_no", N.int_reason("line", "value").alias("reason"))
+    rows = bad.where(F.col("reason").isNotNull()).limit(1).collect()
+    return rows[0] if rows else None
+
+
 def sorted_key_token_count(lines: DataFrame, bounds: list[str], folder: str = COUNTS) -> DataFrame:
     """``(word, cnt, range_id)``: comma tokens of the keys, placed in ranges."""
     kv = R.key_values(lines, folder)
@@ -227,13 +242,11 @@ def sorted_sum_by_key_job(
     driver only sees the first offending line.
     """
     bounds = O.bounds_of(splits, split_set)
-    S.checkpoint_root(spark)
-    rows = parsed(lines, folder).select("path", "line_no", "line", "key", "n", "reason").checkpoint()
-    bad = rows.where(F.col("reason").isNotNull()).select("path", "line_no", "reason").limit(1).collect()
-    if bad:
-        b = bad[0]
+    first_invalid = first_invalid_line(lines, folder)
+    if first_invalid is not None:
+        b = first_invalid
         raise InvalidValueError(f"invalid value at {b['path']}:{b['line_no']} ({b['reason']})")
-    totals = A.sum_by_key(rows, "key", "n")
+    totals = A.sum_by_key(parsed(lines, folder), "key", "n")
     write_sorted(O.range_bucket(totals, "key", bounds), output, "key", "total", bounds)
     back = T.read_key_values(spark, output, "key", "total")
     return O.range_bucket(back.withColumn("total", F.col("total").cast("long")), "key", bounds)

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from lineworks import session as S
 from lineworks.functions import numbers as N
-from lineworks.functions import paths as P
 from lineworks.plans.exports import routed
-from lineworks.plans.incremental import apply_batch, last_progress, newest_per_path
+from lineworks.plans.incremental import apply_batch, last_progress, winning_versions
 from lineworks.plans.landing import LANDING
 from lineworks.plans.versions import SnapshotStore
 from lineworks.sources import landing as L
@@ -92,19 +91,13 @@ def _manifest_batch(store: SnapshotStore, batch: DataFrame, batch_id: int, folde
     old = store.read("manifest")
     if old is None:
         old = spark.createDataFrame([], "path string, file_id long, modified_at timestamp, n_lines long, n_bytes long")
-    arriving = newest_per_path(batch.where(P.visible_under("path", folder)).select(*L.LISTING_COLUMNS))
-    prev = old.select("path", F.col("file_id").alias("_old_id"), F.col("modified_at").alias("_old_at"))
-    newer = (F.col("_old_id").isNull()) | (F.col("modified_at") > F.col("_old_at")) | (
-        (F.col("modified_at") == F.col("_old_at")) & (F.col("file_id") > F.col("_old_id"))
-    )
-    winners = arriving.join(prev, "path", "left").where(newer).select(*L.LISTING_COLUMNS)
-    S.checkpoint_root(spark)
-    winners = winners.checkpoint()
-    lines = L.explode_lines(L.decode_files(winners), keep=["path", "file_id"])
-    counts = lines.groupBy("path", "file_id").agg(
+    winners = winning_versions(batch, old, folder)
+    content = batch.select(*L.LISTING_COLUMNS).join(winners.select("file_id"), "file_id", "left_semi")
+    lines = L.explode_lines(L.decode_files(content), keep=["file_id"])
+    counts = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(F.octet_length("value")).cast("long").alias("n_bytes")
     )
-    fresh = winners.select("path", "file_id", "modified_at").join(counts, ["path", "file_id"], "left").select(
+    fresh = winners.select("path", "file_id", "modified_at").join(counts, "file_id", "left").select(
         "path",
         "file_id",
         "modified_at",

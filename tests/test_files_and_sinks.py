@@ -133,3 +133,50 @@ def test_output_inside_input_is_refused(spark, workdir):
     with pytest.raises(ValueError):
         T.check_output_outside_inputs(spark, f"{workdir}/in/out", [f"{workdir}/in"])
     T.check_output_outside_inputs(spark, f"{workdir}/out", [f"{workdir}/in"])
+
+
+def _parts(folder):
+    return sorted(p for p in glob.glob(f"{folder}/part-*") if not p.endswith(".crc"))
+
+
+def test_sorted_sum_by_key_layout(spark, workdir):
+    from lineworks.plans import keyvalues
+
+    lines = ["b\t2", "a\t1", "a\t+5", "zz\t-2", "B\t007", "\t3", "m\t2147483647", "m\t1", "é\t4", "a\t1"]
+    df = spark.createDataFrame([("/counts/r/p", i, v) for i, v in enumerate(lines)] + [("/counts/r/p", 1, "a\t1")],
+                               "path string, line_no long, line string")
+    splits = spark.createDataFrame([("s", 1, "B"), ("s", 2, "m")], "split_set string, position int, bound string")
+    out = f"{workdir}/sorted"
+    got = {r.key: (r.total, r.range_id) for r in keyvalues.sorted_sum_by_key_job(spark, df, splits, out, split_set="s").collect()}
+    assert got == {"": (3, 0), "B": (7, 1), "a": (7, 1), "b": (2, 1), "m": (2147483648, 2), "zz": (-2, 2), "é": (4, 2)}
+    keys = []
+    for part in _parts(out):
+        with open(part, encoding="utf-8") as f:
+            part_keys = [ln.rstrip("\n").rsplit("\t", 1)[0] for ln in f]
+        rid = int(os.path.basename(part).split("-")[1])
+        assert {got[k][1] for k in part_keys} == {rid}
+        keys += part_keys
+    assert [k.encode() for k in keys] == sorted(k.encode() for k in keys)
+    bad = df.union(spark.createDataFrame([("/counts/r/p", 99, "x\t5.0")], df.schema))
+    with pytest.raises(keyvalues.InvalidValueError):
+        keyvalues.sorted_sum_by_key_job(spark, bad, splits, f"{workdir}/never", split_set="s")
+    assert not os.path.exists(f"{workdir}/never")
+
+
+def test_word_count_job_parts_cluster_words(spark, workdir):
+    from datetime import datetime
+
+    from lineworks.plans import landing_jobs
+
+    rows = [(i, f"/landing/r/2026-01-01/f{i}.txt", datetime(2026, 1, 1), bytearray(f"w{i % 7} x y w{i % 3}\n".encode()))
+            for i in range(40)]
+    listing = spark.createDataFrame(rows, "file_id long, path string, modified_at timestamp, content binary")
+    out = f"{workdir}/wc"
+    got = {r.word: r.cnt for r in landing_jobs.token_count_job(listing, out, "whitespace", n=3).collect()}
+    assert got["x"] == 40 and sum(got.values()) == 160
+    seen = set()
+    for part in _parts(out):
+        with open(part, encoding="utf-8") as f:
+            words = [ln.split("\t")[0] for ln in f]
+        assert words == sorted(words) and not (set(words) & seen)
+        seen |= set(words)
