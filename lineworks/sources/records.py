@@ -14,13 +14,17 @@ from lineworks.functions import paths as P
 from lineworks.functions.text import comma_tokens, first_code_point, text_after, text_before
 
 
-def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("path", "line_no")) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(path, line_no)``: replayed deliveries count once.
 
-    Only the two key columns are hashed; the partial aggregate keeps a
-    replayed line from crossing the shuffle more than once per task.
+    Rows sharing ``(path, line_no)`` are copies of one delivery, so a
+    whole-row ``distinct`` removes exactly the replays.  It plans as a hash
+    aggregate with a partial step before the shuffle, so a replayed line
+    crosses the network at most once per task; deduplicating on the two key
+    columns alone would keep the line in a ``first`` buffer, which forces a
+    sort-based aggregate.
     """
-    return lines.dropDuplicates(list(keys))
+    return lines.distinct()
 
 
 def split_key_value(df: DataFrame, line: str = "line", sep: str = "\t") -> DataFrame:
