@@ -14,13 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII whitespace as a Java regex class: space, TAB, LF, VT, FF and CR.
-# The no-break space and other Unicode spaces are deliberately not in it.
-WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
-# The same characters as plain text, space first.
+# ASCII whitespace, space first: space, TAB, LF, VT, FF and CR.  The no-break
+# space and other Unicode spaces are deliberately not in it.
 WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
-COMMA_CLASS = ","
-LINE_BREAK = "\\r\\n|\\r|\\n"
 
 
 def col_of(c: str | Column) -> Column:
@@ -41,26 +37,6 @@ def split_lines(text: str | Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
 
 
-def split_tokens(text: str | Column, sep_class: str, runs: bool) -> Column:
-    """Array of the tokens of one line.
-
-    ``sep_class`` is a one-character Java regex class.  With ``runs`` a run
-    of separators is one cut (whitespace splitting), otherwise every
-    separator cuts (comma splitting).  Trailing separators produce no
-    tokens, so a separator-only line gives an empty array, while an empty
-    line gives one empty token.
-    """
-    text = col_of(text)
-    trailing = f"(?<!{sep_class}){sep_class}++\\z"
-    body = F.regexp_replace(text, trailing, "")
-    cut = f"{sep_class}+" if runs else sep_class
-    return (
-        F.when(text == "", F.array(F.lit("")))
-        .when(body == "", F.array().cast("array<string>"))
-        .otherwise(F.split(body, cut))
-    )
-
-
 def whitespace_tokens(text: str | Column) -> Column:
     """Tokens separated by runs of ASCII whitespace."""
     return F.filter(spaced_pieces(text), lambda x, i: (i == 0) | (x != ""))

@@ -240,3 +240,55 @@ def test_glob_translation():
     assert not rx.match("/a/x/y/b1.txt") and not rx.match("/a/x/b1.log")
     rx = re.compile(glob_to_regex("/d/[!a-c]*").replace("\\A", "^").replace("\\z", "$"))
     assert rx.match("/d/zed") and not rx.match("/d/abc")
+
+
+def _profile(raw: bytes):
+    n_crlf = raw.count(b"\r\n")
+    return (raw.count(b"\n") - n_crlf, n_crlf, raw.count(b"\r") - n_crlf,
+            raw[-1:] in (b"\n", b"\r"), raw.startswith(ref.BOM))
+
+
+def _bad_utf8(raw: bytes):
+    try:
+        raw.decode("utf-8")
+        return None
+    except UnicodeDecodeError as e:
+        first = e.start
+    bad = 0
+    for line in re.split(b"\r\n|\r|\n", raw):
+        try:
+            line.decode("utf-8")
+        except UnicodeDecodeError:
+            bad += 1
+    return (first, bad)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_byte_level_reports_match_reference(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    rows = listing_rows(spark, data_dir)
+    current = {r["path"]: ref.inflate(r["path"], bytes(r["content"])) for r in ref.current_files(rows)}
+    got = {r.path: (r.n_lf, r.n_crlf, r.n_cr, r.final_break, r.has_bom) for r in LQ.line_ending_profile(spark, data_dir).collect()}
+    assert got == {p: _profile(raw) for p, raw in current.items()}
+    bad = {r.path: (r.first_bad_offset, r.n_bad_lines) for r in LQ.invalid_utf8_files(spark, data_dir).collect()}
+    assert bad == {p: _bad_utf8(raw) for p, raw in current.items() if _bad_utf8(raw) is not None}
+    offsets = {(r.path, r.line_no): r.offset for r in LJ.line_batches(LQ.listing(spark, data_dir)).collect()}
+    for p, raw in current.items():
+        start = 3 if raw.startswith(ref.BOM) else 0
+        pos = start
+        for i, line in enumerate(ref.lines_of(ref.text_of(raw))):
+            assert offsets[(p, i)] == pos
+            m = re.compile(rb"\r\n|\r|\n").search(raw, pos)
+            pos = m.end() if m else len(raw)
+
+
+def test_sampled_boundaries_meet_the_balance_bound(spark, sf001):
+    from lineworks.plans import keyvalues as KV
+
+    bounds = [r.lower_bound for r in KV.approx_range_boundaries(spark, sf001).orderBy("range_id").collect()]
+    keys = sorted({r.key for r in KV.read_key_values(spark, sf001).collect()}, key=lambda s: s.encode())
+    assert bounds == sorted(bounds, key=lambda s: s.encode()) and len(bounds) <= 9
+    enc = [b.encode() for b in bounds]
+    sizes = Counter(sum(1 for b in enc if b <= k.encode()) for k in keys)
+    for rid in range(len(bounds) + 1):
+        assert 0.05 <= sizes[rid] / len(keys) <= 0.2
