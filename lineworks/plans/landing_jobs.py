@@ -7,6 +7,7 @@ read back from the output, so a caller sees exactly the stored result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,14 +161,21 @@ def _ancestors(path: str) -> F.Column:
     )
 
 
+# Largest number of valid requests joined by broadcasting the request table;
+# beyond it the match is a shuffle join.
+REQUEST_BROADCAST_LIMIT = 100_000
+
+
 def compress_requests(files: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Carry out every valid request: its folder's lines rewritten with its codec.
 
     Requests are matched to files by an equi-join on ancestor folders (each
-    file lists its few ancestors), so the request table can be of any size.
-    Lines are decoded once per file.  All requests that share a codec are
-    written by one job, partitioned into ``codec=<c>/request_id=<id>/``
-    folders.  Returns ``(request_id, extension, n_files, n_lines)``.
+    file lists its few ancestors).  The request table is broadcast after its
+    row count is checked, so the lines keep their scan partitioning and every
+    write runs with full parallelism; a request table above the limit is
+    joined with a shuffle instead.  All requests that share a codec are
+    written by one job into ``codec=<c>/request_id=<id>/`` folders.  Returns
+    ``(request_id, extension, n_files, n_lines)``.
     """
     spark = files.sparkSession
     valid = codec_requests_of(requests).where("valid").join(
@@ -176,12 +184,15 @@ def compress_requests(files: DataFrame, requests: DataFrame, output: str) -> Dat
     wanted = valid.select(
         "request_id", "codec", "extension", F.regexp_replace("input_dir", "/+\\z", "").alias("folder")
     )
-    lines = L.landing_lines(files, "/", keep=["path"]).where(~P.hidden_below("path", "/"))
+    n_requests = wanted.count()
+    matcher = F.broadcast(wanted) if n_requests <= REQUEST_BROADCAST_LIMIT else wanted
+    lines = L.landing_lines(files, "/", keep=["path"])
     tagged = lines.select("path", "value", F.explode(_ancestors("path")).alias("folder"))
-    matched = tagged.join(wanted, "folder")
-    S.checkpoint_root(spark)
-    matched = matched.select("request_id", "codec", "path", "value").checkpoint()
+    matched = tagged.join(matcher, "folder").select("request_id", "codec", "path", "value")
     codecs = [r["codec"] for r in wanted.select("codec").distinct().collect()]
+    if len(codecs) > 1:
+        # Several writes read the matched lines: decode once, spill to disk if large.
+        matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
     for codec in codecs:
         part = matched.where(F.col("codec") == codec).select("request_id", "value")
         part.write.mode("overwrite").partitionBy("request_id").option("compression", codec).option(
