@@ -205,12 +205,17 @@ def compress_requests(files: DataFrame, requests: DataFrame, output: str) -> Dat
     else:
         n_lines = spark.createDataFrame([], "request_id long, n_lines long")
     out = wanted.select("request_id", "extension").join(n_files, "request_id", "left").join(n_lines, "request_id", "left")
-    return out.select(
+    result = out.select(
         "request_id",
         "extension",
         F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"),
         F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
     )
+    # Store the per-request summary (one row per request) so the cached lines
+    # can be released before returning.
+    result.write.mode("overwrite").parquet(f"{output}/_summary")
+    matched.unpersist()
+    return spark.read.parquet(f"{output}/_summary")
 
 
 def compress_requested_folders(spark: SparkSession, data_dir: str) -> DataFrame:
