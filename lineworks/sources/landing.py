@@ -32,15 +32,22 @@ LISTING_COLUMNS = ["file_id", "path", "modified_at", "content"]
 def listing_from_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """A listing of the files below a real folder (any Hadoop file system).
 
-    Paths are the file system's own; ``file_id`` is a stable hash of the path
-    and modification time, so one version of a file always gets one id.
+    Paths start with ``folder`` exactly as given (the file system's qualified
+    prefix is replaced by it), so the folder predicates of the jobs apply
+    unchanged.  ``file_id`` is a stable hash of the path and modification
+    time, so one version of a file always gets one id.
     """
+    from lineworks.session import qualified
+
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", str(recursive).lower())
         .load(folder)
     )
-    path = F.url_decode(F.regexp_replace("path", "\\+", "%2B"))
+    prefix = qualified(spark, folder)
+    # binaryFile paths are plain (not URI-encoded) qualified paths.
+    rest = F.col("path").substr(len(prefix) + 1, 2147483647)
+    path = F.concat(F.lit(folder.rstrip("/")), rest)
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         path.alias("path"),

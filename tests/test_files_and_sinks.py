@@ -180,3 +180,28 @@ def test_word_count_job_parts_cluster_words(spark, workdir):
             words = [ln.split("\t")[0] for ln in f]
         assert words == sorted(words) and not (set(words) & seen)
         seen |= set(words)
+
+
+def test_listing_from_a_real_folder(spark, tree):
+    from lineworks.plans import landing
+    from lineworks.sources.landing import listing_from_folder
+
+    files = listing_from_folder(spark, tree)
+    lines = landing.read_lines_of(files, folder=tree)
+    got = sorted(r.value for r in lines.collect())
+    # every visible file below the folder, the old/ sub-folder included; _SUCCESS and .hidden skipped
+    assert got == ["a", "b", "c", "ctl", "d", "e", "f", "n", "o"]
+    paths = {r.path for r in lines.select("path").distinct().collect()}
+    assert any(p.endswith("/west/my stock.csv") for p in paths)
+
+
+def test_route_records_validated_quarantine(spark, workdir):
+    df = spark.createDataFrame([("/exports/f.csv", 0, "1,x,Apple"), ("/exports/f.csv", 1, "a,b,"),
+                                ("/exports/f.ctr", 0, "CTL,1,2"), ("/exports/g.CTR", 0, "CTL,1,2")],
+                               "path string, line_no long, line string")
+    out = f"{workdir}/rv"
+    routed = {(r.path, r.line_no): r.route for r in exports.route_records_validated_job(df, out).collect()}
+    assert routed == {("/exports/f.csv", 0): "A", ("/exports/g.CTR", 0): "2"}
+    quarantine = [(r.path, r.line_no) for r in spark.read.parquet(f"{out}/quarantine").collect()]
+    assert quarantine == [("/exports/f.csv", 1)]
+    assert sorted(r.value for r in T.read_routed(spark, f"{out}/routes").collect()) == ["1,x,Apple", "CTL,1,2"]
