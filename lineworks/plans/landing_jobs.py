@@ -72,6 +72,32 @@ def sorted_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sorted_token_count_job(listing(spark, data_dir), table(spark, data_dir, "split_points"), out)
 
 
+def sampled_sorted_token_count_job(
+    files: DataFrame, output: str, n: int = 10, folder: str = LANDING, fraction: float = 0.1, max_samples: int = 1000
+) -> DataFrame:
+    """Whitespace counts written globally sorted into ranges sampled from the words.
+
+    The split points come from a repeatable hash sample of the distinct words
+    (at most ``max_samples``, the only rows collected), so no stored boundary
+    list is needed; part ``r`` holds range ``r``.  The counts are computed
+    once and stored, then laid out.
+    """
+    spark = files.sparkSession
+    counts = A.word_count(L.landing_lines(files, folder))
+    counts.write.mode("overwrite").parquet(f"{output}/_counts")
+    stored = spark.read.parquet(f"{output}/_counts")
+    bounds = [r["lower_bound"] for r in O.sampled_boundaries(stored, "word", n, fraction, max_samples).orderBy("range_id").collect()]
+    laid = O.total_order(O.range_bucket(stored, "word", bounds), "word", "range_id", len(bounds) + 1)
+    T.write_key_values(laid, f"{output}/text", "word", "cnt", mode="overwrite")
+    return O.range_bucket(_counts_back(spark, f"{output}/text"), "word", bounds)
+
+
+def sampled_sorted_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing word counts written into 10 ranges sampled from the words themselves."""
+    out = S.scratch_path(spark, "sampled-sorted-word-count")
+    return sampled_sorted_token_count_job(listing(spark, data_dir), out)
+
+
 def line_batches(files: DataFrame, folder: str = LANDING, n: int = 1) -> DataFrame:
     """``(path, line_no, batch, offset, value)`` for every line of the folder.
 

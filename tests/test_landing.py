@@ -292,3 +292,17 @@ def test_sampled_boundaries_meet_the_balance_bound(spark, sf001):
     sizes = Counter(sum(1 for b in enc if b <= k.encode()) for k in keys)
     for rid in range(len(bounds) + 1):
         assert 0.05 <= sizes[rid] / len(keys) <= 0.2
+
+
+def test_sampled_sorted_word_count(spark, sf001, workdir):
+    rows = listing_rows(spark, sf001)
+    res = LJ.sampled_sorted_token_count_job(LQ.listing(spark, sf001), f"{workdir}/ss", n=6, fraction=0.5).collect()
+    assert {r.word: r.cnt for r in res} == dict(ref.word_counts(rows))
+    parts = sorted(p for p in __import__("glob").glob(f"{workdir}/ss/text/part-*") if not p.endswith(".crc"))
+    words = []
+    for part in parts:
+        with open(part, encoding="utf-8") as f:
+            words += [ln.rstrip("\n").rsplit("\t", 1)[0] for ln in f]
+    assert [w.encode() for w in words] == sorted(w.encode() for w in words)
+    by_range = Counter(r.range_id for r in res)
+    assert len(by_range) == 6 and all(0.5 / 6 <= v / len(res) <= 2 / 6 for v in by_range.values())
