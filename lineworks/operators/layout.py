@@ -72,6 +72,15 @@ def cluster_by_key(df: DataFrame, key: str | Sequence[str], n: int = 1) -> DataF
     return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
+def total_order_sort(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Up to ``n`` partitions over disjoint ascending key ranges, each sorted.
+
+    Spark samples the keys to pick the ranges; written out, the part files in
+    name order are globally sorted.
+    """
+    return df.repartitionByRange(n, key).sortWithinPartitions(key)
+
+
 def total_order(df: DataFrame, key: str, range_id: str, n_ranges: int) -> DataFrame:
     """Partition ``r`` holds exactly range ``r``, sorted by key.
 

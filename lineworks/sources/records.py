@@ -54,11 +54,31 @@ def export_lines(csv_lines: DataFrame, folder: str = "/exports/", skip_suffix: s
     return out
 
 
-def key_by_field(df: DataFrame, line: str = "line", index: int = 2) -> DataFrame:
-    """Add ``fields`` (comma split, trailing empties dropped) and ``key`` =
-    the zero-based field ``index`` or NULL when the line is too short."""
-    fields = comma_tokens(line)
-    return df.withColumn("key", F.get(fields, index))
+def key_by_field(df: DataFrame, line: str = "line", index: int = 2, strict: bool = False) -> DataFrame:
+    """Add ``key`` = the zero-based comma field ``index`` of the line.
+
+    Fields are cut at every comma with trailing empty fields dropped; quotes
+    mean nothing.  A line without that field gets a NULL key, or with
+    ``strict`` fails the query when the row is evaluated.
+    """
+    field = F.get(comma_tokens(line), index)
+    if strict:
+        field = F.coalesce(field, F.raise_error(F.concat(F.lit(f"no field {index} in line: "), F.col(line))))
+    return df.withColumn("key", field)
+
+
+def parse_counts(kv: DataFrame, value: str = "value", strict: bool = True) -> DataFrame:
+    """Replace ``value`` by its strict 32-bit integer.
+
+    Valid: an optional sign and ASCII digits within the 32-bit range.  With
+    ``strict`` an invalid value fails the query; otherwise it becomes NULL.
+    """
+    from lineworks.functions.numbers import strict_int
+
+    n = strict_int(value)
+    if strict:
+        n = F.coalesce(n, F.raise_error(F.concat(F.lit("not a strict 32-bit integer: "), F.col(value))))
+    return kv.withColumn(value, n)
 
 
 def add_route(df: DataFrame, key: str = "key") -> DataFrame:

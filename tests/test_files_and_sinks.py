@@ -205,3 +205,39 @@ def test_route_records_validated_quarantine(spark, workdir):
     quarantine = [(r.path, r.line_no) for r in spark.read.parquet(f"{out}/quarantine").collect()]
     assert quarantine == [("/exports/f.csv", 1)]
     assert sorted(r.value for r in T.read_routed(spark, f"{out}/routes").collect()) == ["1,x,Apple", "CTL,1,2"]
+
+
+def test_key_values_and_line_batches_of_real_files(spark, workdir):
+    from lineworks.sources import records as R
+
+    os.makedirs(f"{workdir}/kv")
+    with open(f"{workdir}/kv/a.txt", "w") as f:
+        f.write("b\t2\na\t1\na\t+5\nnotab\n\t3\n")
+    kv = FS.read_key_values(spark, f"{workdir}/kv")
+    assert sorted((r.key, r.value) for r in kv.collect()) == [("", "3"), ("a", "+5"), ("a", "1"), ("b", "2"), ("notab", "")]
+    with pytest.raises(Exception):
+        R.parse_counts(kv).collect()
+    ok = R.parse_counts(kv.where("key != 'notab'"))
+    assert sorted((r.key, r.value) for r in ok.collect()) == [("", 3), ("a", 1), ("a", 5), ("b", 2)]
+    os.makedirs(f"{workdir}/nl")
+    with open(f"{workdir}/nl/f.txt", "wb") as f:
+        f.write(b"a\nbb\nccc\ndddd\ne\n")
+    got = [(r.batch, r.line_no, r.offset, r.value) for r in FS.read_line_batches(spark, f"{workdir}/nl", 2).orderBy("line_no").collect()]
+    assert got == [(0, 0, 0, "a"), (0, 1, 2, "bb"), (1, 2, 5, "ccc"), (1, 3, 9, "dddd"), (2, 4, 14, "e")]
+
+
+def test_strict_field_and_sampled_total_order(spark, workdir):
+    from lineworks.operators import layout as O
+    from lineworks.sources import records as R
+
+    df = spark.createDataFrame([("1,x,Apple",), ("a,b,",)], "line string")
+    assert [r.key for r in R.key_by_field(df).collect()] == ["Apple", None]
+    with pytest.raises(Exception):
+        R.key_by_field(df, strict=True).collect()
+    words = spark.createDataFrame([(f"w{i:04d}",) for i in range(500)], "word string")
+    O.total_order_sort(words, "word", 4).write.text(f"{workdir}/to")
+    seen = []
+    for part in _parts(f"{workdir}/to"):
+        with open(part, encoding="utf-8") as f:
+            seen += [ln.rstrip("\n") for ln in f]
+    assert seen == sorted(seen) and len(seen) == 500
