@@ -60,17 +60,18 @@ def read_key_values(spark: SparkSession, path: str, key: str = "key", value: str
 def write_routed(df: DataFrame, path: str, route: str = "route", key: str = "key", value: str = "value", mode: str = "errorifexists") -> None:
     """Write each line once, unchanged, into ``route=<route>/`` folders.
 
-    Rows are clustered by route and sorted by key inside every file.  The few
-    distinct routes are spread over range partitions of ``(route, key)``, so
-    a route holding a third of all rows is still written by many tasks,
-    each producing its own sorted file.
+    Rows are clustered by route and sorted by key inside every file.  Rows
+    are range-partitioned on ``(route, key, line)``: the few distinct routes
+    are cut into many ranges, and the line itself is a deterministic
+    tiebreak, so even one key holding a third of all rows is written by many
+    tasks, each producing its own file sorted by key.
     """
     out = df.select(
         _not_null(F.col(route), "route").alias(route),
         F.col(key).alias("_key"),
         _not_null(F.col(value), "value").alias("value"),
     )
-    out = out.repartitionByRange(route, "_key").sortWithinPartitions(route, "_key")
+    out = out.repartitionByRange(route, "_key", "value").sortWithinPartitions(route, "_key", "value")
     out.select(route, "value").write.mode(mode).partitionBy(route).option("lineSep", "\n").text(path)
 
 
