@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import col_of
-from lineworks.session import checkpoint_root
+from lineworks.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -94,15 +94,14 @@ def _positions(df: DataFrame, key: str) -> DataFrame:
 
     Rows are range-partitioned and sorted, so a row's position is the number
     of rows in earlier partitions plus its index inside its own partition.
-    The per-partition counts are one small row per partition.  The sorted
-    keys are checkpointed so both uses see the same partitioning.
+    The per-partition counts are one small row per partition.  The ids are
+    stored once, so every later use sees the same numbering.
     """
-    checkpoint_root(df.sparkSession)
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(key)
         .sortWithinPartitions(key)
-        .select(key, F.monotonically_increasing_id().alias("_id"))
-        .checkpoint()
+        .select(key, F.monotonically_increasing_id().alias("_id")),
+        "key-positions",
     )
     tagged = ordered.select(
         key,

@@ -46,7 +46,7 @@ def newest_per_path(rows: DataFrame) -> DataFrame:
 def winning_versions(batch: DataFrame, files: DataFrame, folder: str = LANDING) -> DataFrame:
     """``(path, file_id, modified_at, _old_id)`` of batch rows newer than the stored version.
 
-    Only the small version columns are shuffled; the result is checkpointed
+    Only the small version columns are shuffled; the result is stored once
     because it drives three later steps.
     """
     candidates = batch.where(P.visible_under("path", folder)).select("path", "file_id", "modified_at")
@@ -55,8 +55,7 @@ def winning_versions(batch: DataFrame, files: DataFrame, folder: str = LANDING)
         (F.col("modified_at") == F.col("_old_at")) & (F.col("file_id") > F.col("_old_id"))
     )
     winners = newest_per_path(candidates).join(stored, "path", "left").where(newer)
-    S.checkpoint_root(batch.sparkSession)
-    return winners.select("path", "file_id", "modified_at", "_old_id").checkpoint()
+    return S.materialize(winners.select("path", "file_id", "modified_at", "_old_id"), "winning-versions")
 
 
 def apply_batch(store: SnapshotStore, batch: DataFrame, folder: str = LANDING, progress: dict | None = None) -> None:
@@ -70,7 +69,7 @@ def apply_batch(store: SnapshotStore, batch: DataFrame, folder: str = LANDING, p
     content = batch.select(*L.LISTING_COLUMNS).join(winners.select("file_id"), "file_id", "left_semi")
     lines = L.explode_lines(L.decode_files(content), keep=["file_id"])
     # Per-file counts feed both the totals and the per-file table: decode once.
-    new_words = A.count_tokens(lines, "value", "whitespace", by=["file_id"]).checkpoint()
+    new_words = S.materialize(A.count_tokens(lines, "value", "whitespace", by=["file_id"]), "file-words")
     replaced = winners.where(F.col("_old_id").isNotNull()).select(F.col("_old_id").alias("file_id"))
     withdrawn = file_words.join(replaced, "file_id", "left_semi")
     delta = new_words.select("word", "cnt").unionByName(withdrawn.select("word", (-F.col("cnt")).alias("cnt")))

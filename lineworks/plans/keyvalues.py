@@ -268,8 +268,7 @@ def validated_sum_by_key_job(
     Parquet with the reason.  Returns ``(key, total, n_values)`` read from the
     stored result table.
     """
-    S.checkpoint_root(spark)
-    rows = parsed(lines, folder).select("path", "line_no", "line", "key", "n", "reason").checkpoint()
+    rows = S.materialize(parsed(lines, folder).select("path", "line_no", "line", "key", "n", "reason"), "parsed-lines")
     rows.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason").write.mode(
         "overwrite"
     ).parquet(f"{output}/quarantine")

@@ -60,6 +60,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/lineworks-scratch/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but computes the plan
+    only once (an unpersisted reliable checkpoint runs it twice: for the
+    action and again to write the checkpoint files).
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """``(FileSystem, Path)`` of the JVM for ``path``."""
     jvm = spark.sparkContext._jvm
@@ -94,6 +107,7 @@ __all__ = [
     "build_session",
     "checkpoint_root",
     "scratch_path",
+    "materialize",
     "path_exists",
     "qualified",
     "touch",

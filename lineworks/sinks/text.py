@@ -9,8 +9,6 @@ from lineworks import session as S
 from lineworks.functions.codecs import resolve_codec
 from lineworks.functions.text import col_of
 
-# Partition value Spark writes for an empty or NULL string partition column.
-EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _not_null(c: Column, what: str) -> Column:
