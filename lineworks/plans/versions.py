@@ -12,6 +12,8 @@ run that stops half way leaves the previous snapshot in force.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,10 +55,21 @@ class SnapshotStore:
         return self.spark.read.parquet(f"{self._snapshot(n)}/{name}")
 
     def commit(self, tables: dict[str, DataFrame]) -> int:
+        """Write every table of the next snapshot, then mark it committed.
+
+        The tables are independent, so their write jobs are submitted
+        together and share the cluster; the marker is written after all of
+        them succeeded.
+        """
         n = (self.latest() or 0) + 1
         folder = self._snapshot(n)
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            list(pool.map(write, tables.items()))
         S.touch(self.spark, f"{folder}/{MARKER}")
         return n
 
