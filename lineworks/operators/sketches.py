@@ -17,18 +17,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _summaries(col: str, epsilon: float):
+def _summaries(col: str, epsilon: float, compact_every: int = 64):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
+        parts: list[pd.Series] = []
         total = 0
         for batch in batches:
             vc = batch[col].value_counts(dropna=True)
             total += int(vc.sum())
-            for value, n in vc.items():
-                counts[value] = counts.get(value, 0) + int(n)
-        cut = epsilon * total
-        kept = [(v, n) for v, n in counts.items() if n > cut]
-        out = pd.DataFrame({"value": [v for v, _ in kept], "cnt": [n for _, n in kept], "rows": 0})
+            parts.append(vc)
+            if len(parts) >= compact_every:
+                parts = [pd.concat(parts).groupby(level=0).sum()]
+        counts = pd.concat(parts).groupby(level=0).sum() if parts else pd.Series(dtype="int64")
+        kept = counts[counts > epsilon * total]
+        out = pd.DataFrame({"value": kept.index.astype(object), "cnt": kept.to_numpy(dtype="int64"), "rows": 0})
         yield pd.concat([out, pd.DataFrame({"value": [None], "cnt": [0], "rows": [total]})], ignore_index=True)
 
     return summarise

@@ -155,3 +155,23 @@ def test_replayed_rows_law(spark, odd):
     lines = keyvalues.kv_lines(spark, odd)
     replays = keyvalues.replayed_rows_of(lines).agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     assert lines.count() - replays == R.distinct_lines(lines).count()
+
+
+def test_heavy_hitter_summary_bounds_over_many_tasks(spark):
+    from lineworks.operators.sketches import approx_frequent, heavy_hitters
+
+    rows = [("hot",)] * 3000 + [(f"w{i % 700}",) for i in range(6000)] + [(f"rare{i}",) for i in range(1000)]
+    df = spark.createDataFrame(rows, "v string").repartition(8)
+    truth = {}
+    for (v,) in rows:
+        truth[v] = truth.get(v, 0) + 1
+    n = len(rows)
+    est, _ = heavy_hitters(df, "v", 0.01)
+    got = {r.value: r.est for r in est.collect()}
+    for v, e in got.items():
+        assert e <= truth[v] and truth[v] - e <= 0.01 * n
+    for v, t in truth.items():
+        if t > 0.01 * n:
+            assert v in got
+    shares = {r.value: r.est_share for r in approx_frequent(df, "v", 0.05, 0.01).collect()}
+    assert set(shares) == {"hot"} and abs(shares["hot"] - 0.3) <= 0.01
