@@ -88,3 +88,26 @@ def test_approximations_within_bounds(spark, sf001):
     assert set(exact) == set(approx)
     for r, k in exact.items():
         assert abs(approx[r] - k) <= 0.05 * k
+
+
+def test_version_upserts_are_idempotent_and_ignore_older_versions(spark, sf001, workdir):
+    from lineworks.plans.versions import SnapshotStore, upsert_versions
+
+    files = landing.listing(spark, sf001)
+    store = SnapshotStore(spark, f"{workdir}/versions")
+    newest = files.where(F.col("modified_at") >= F.lit(datetime(2026, 3, 1)))
+    older = files.where(F.col("modified_at") < F.lit(datetime(2026, 3, 1)))
+    upsert_versions(store, newest)
+    before = {r.path: r.file_id for r in upsert_versions(store, newest).collect()}
+    after = {r.path: r for r in upsert_versions(store, older).collect()}
+    for path, fid in before.items():
+        assert after[path].file_id == fid
+    one_shot = {r.path: (r.file_id, r.n_versions, r.previous_file_id) for r in landing.latest_versions_of(files).collect()}
+    assert {p: (r.file_id, r.n_versions, r.previous_file_id) for p, r in after.items()} == one_shot
+
+
+def test_streaming_routes_restart_exactly_once(spark, odd, workdir):
+    root = f"{workdir}/routes"
+    first = SJ.streaming_route_records_into(spark, f"{odd}/csv_lines.parquet", root).count()
+    second = SJ.streaming_route_records_into(spark, f"{odd}/csv_lines.parquet", root).count()
+    assert first == second > 0
