@@ -8,6 +8,7 @@ with a reason; totals are 64-bit so a hot key cannot wrap.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -268,12 +269,16 @@ def validated_sum_by_key_job(
     Parquet with the reason.  Returns ``(key, total, n_values)`` read from the
     stored result table.
     """
-    rows = S.materialize(parsed(lines, folder).select("path", "line_no", "line", "key", "n", "reason"), "parsed-lines")
+    # Both outputs read the deduplicated lines: keep them (spilling to disk)
+    # instead of repeating the replay-removal shuffle.
+    rows = parsed(lines, folder).select("path", "line_no", "line", "key", "n", "reason")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     rows.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason").write.mode(
         "overwrite"
     ).parquet(f"{output}/quarantine")
     totals = A.sum_by_key(rows.where(F.col("n").isNotNull()), "key", "n", with_count=True)
     totals.write.mode("overwrite").parquet(f"{output}/table")
+    rows.unpersist()
     stored = spark.read.parquet(f"{output}/table")
     ranged = stored.repartitionByRange(n_ranges, "key") if n_ranges else stored.repartitionByRange("key")
     laid = ranged.sortWithinPartitions("key")
@@ -287,7 +292,6 @@ def validated_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_sum_by_key_job(spark, kv_lines(spark, data_dir), out)
 
 
-
 def export_totals_map_file_job(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
     """Write per-key totals of valid values as keyed MapFiles and read them back.
 
