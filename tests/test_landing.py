@@ -14,7 +14,7 @@ import pytest
 from lineworks.plans import landing as LQ
 from lineworks.plans import landing_jobs as LJ
 from lineworks.plans.tables import table
-from tests import reference_landing as ref
+from tests import plain_python_landing as plain
 
 
 def listing_rows(spark, data_dir):
@@ -58,13 +58,13 @@ def spark_lines(df):
 
 def python_lines(rows):
     out = {}
-    for path, lines in ref.file_lines(rows).items():
+    for path, lines in plain.file_lines(rows).items():
         for i, v in enumerate(lines):
             out[(path, i)] = v
     return out
 
 
-def test_lines_match_reference_on_made_up_tree(made_up_listing):
+def test_lines_match_plain_python_on_made_up_tree(made_up_listing):
     rows, df = made_up_listing
     got = spark_lines(df)
     assert got == python_lines(rows)
@@ -76,18 +76,18 @@ def test_lines_match_reference_on_made_up_tree(made_up_listing):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_lines_match_reference_on_tables(spark, which, request):
+def test_lines_match_plain_python_on_tables(spark, which, request):
     data_dir = request.getfixturevalue(which)
     rows = listing_rows(spark, data_dir)
     assert spark_lines(LQ.listing(spark, data_dir)) == python_lines(rows)
 
 
 @pytest.mark.parametrize("how", ["whitespace", "comma"])
-def test_word_count_job_matches_reference(spark, sf001, how):
+def test_word_count_job_matches_plain_python(spark, sf001, how):
     rows = listing_rows(spark, sf001)
     job = LJ.word_count_job if how == "whitespace" else LJ.comma_token_count_job
     got = {r.word: r.cnt for r in job(spark, sf001).collect()}
-    assert got == dict(ref.word_counts(rows, how))
+    assert got == dict(plain.word_counts(rows, how))
 
 
 def test_made_up_word_counts(made_up_listing):
@@ -95,14 +95,14 @@ def test_made_up_word_counts(made_up_listing):
     from lineworks.operators import aggregates as A
 
     got = {r.word: r.cnt for r in A.word_count(LQ.read_lines_of(df)).collect()}
-    expected = ref.word_counts(rows)
+    expected = plain.word_counts(rows)
     assert got == dict(expected)
     assert got["hello"] == 1 and got["\U0001f600"] == 1 and "hidden" not in got
 
 
 def test_manifest_and_per_file_counts(spark, sf001):
     rows = listing_rows(spark, sf001)
-    lines = ref.file_lines(rows)
+    lines = plain.file_lines(rows)
     manifest = {r.path: (r.n_lines, r.n_bytes) for r in LQ.file_manifest(spark, sf001).collect()}
     expected = {p: (len(ls), sum(len(x.encode()) for x in ls)) for p, ls in lines.items() if ls}
     assert manifest == expected
@@ -110,7 +110,7 @@ def test_manifest_and_per_file_counts(spark, sf001):
     want = Counter()
     for p, ls in lines.items():
         for line in ls:
-            for tok in ref.tokens_of(line, "whitespace"):
+            for tok in plain.tokens_of(line, "whitespace"):
                 want[(p, tok)] += 1
     assert per_file == want
 
@@ -121,7 +121,7 @@ def test_word_count_by_region_sums_to_folder_count(spark, sf001):
     total = Counter()
     for r in by_region:
         total[r.word] += r.cnt
-    assert total == ref.word_counts(rows)
+    assert total == plain.word_counts(rows)
     assert {r.region for r in by_region} <= {p.split("/")[2] for p in (x["path"] for x in rows)}
 
 
@@ -150,9 +150,9 @@ def test_line_offsets_and_batches(made_up_listing, workdir):
     assert got[("/landing/east/2026-01-05/bom.txt", 0)] == (0, 3, "hello world")
     assert got[("/landing/east/2026-01-05/bad.txt", 1)] == (0, 10, "fine")
     # every offset points at the raw bytes of its line
-    for r in ref.current_files(rows):
-        raw = ref.inflate(r["path"], r["content"])
-        for i, line in enumerate(ref.lines_of(ref.text_of(raw))):
+    for r in plain.current_files(rows):
+        raw = plain.inflate(r["path"], r["content"])
+        for i, line in enumerate(plain.lines_of(plain.text_of(raw))):
             _, off, _ = got[(r["path"], i)]
             assert raw[off:].decode("utf-8", "replace").startswith(line[:1])
 
@@ -196,7 +196,7 @@ def test_late_files(made_up_listing):
 
 def test_compress_folder_round_trip(spark, made_up_listing, workdir):
     rows, df = made_up_listing
-    expected = sorted(v for ls in ref.file_lines(rows).values() for v in ls)
+    expected = sorted(v for ls in plain.file_lines(rows).values() for v in ls)
     for codec in ["gzip", "org.example.BZip2Codec", None, "lz4", "SnappyCodec"]:
         out = f"{workdir}/c-{codec}"
         back = sorted(r.value for r in LJ.compress_folder(df, out, codec=codec).collect())
@@ -215,7 +215,7 @@ def test_compress_requested_folders(spark, sf001):
     assert set(got) == valid
     for rid in valid:
         folder = reqs[rid].input_dir.rstrip("/") + "/"
-        lines = ref.file_lines(rows, folder)
+        lines = plain.file_lines(rows, folder)
         assert got[rid].n_lines == sum(len(v) for v in lines.values())
         assert got[rid].n_files == sum(1 for v in lines.values() if v)
 
@@ -225,7 +225,7 @@ def test_sorted_word_count_parts_are_ordered(spark, sf001):
 
     res = LJ.sorted_word_count_job(spark, sf001).collect()
     rows = listing_rows(spark, sf001)
-    assert {r.word: r.cnt for r in res} == dict(ref.word_counts(rows))
+    assert {r.word: r.cnt for r in res} == dict(plain.word_counts(rows))
     bounds = bounds_of(table(spark, sf001, "split_points"), "words_50")
     enc = [b.encode() for b in bounds]
     for r in res:
@@ -245,7 +245,7 @@ def test_glob_translation():
 def _profile(raw: bytes):
     n_crlf = raw.count(b"\r\n")
     return (raw.count(b"\n") - n_crlf, n_crlf, raw.count(b"\r") - n_crlf,
-            raw[-1:] in (b"\n", b"\r"), raw.startswith(ref.BOM))
+            raw[-1:] in (b"\n", b"\r"), raw.startswith(plain.BOM))
 
 
 def _bad_utf8(raw: bytes):
@@ -264,19 +264,19 @@ def _bad_utf8(raw: bytes):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_byte_level_reports_match_reference(spark, which, request):
+def test_byte_level_reports_match_plain_python(spark, which, request):
     data_dir = request.getfixturevalue(which)
     rows = listing_rows(spark, data_dir)
-    current = {r["path"]: ref.inflate(r["path"], bytes(r["content"])) for r in ref.current_files(rows)}
+    current = {r["path"]: plain.inflate(r["path"], bytes(r["content"])) for r in plain.current_files(rows)}
     got = {r.path: (r.n_lf, r.n_crlf, r.n_cr, r.final_break, r.has_bom) for r in LQ.line_ending_profile(spark, data_dir).collect()}
     assert got == {p: _profile(raw) for p, raw in current.items()}
     bad = {r.path: (r.first_bad_offset, r.n_bad_lines) for r in LQ.invalid_utf8_files(spark, data_dir).collect()}
     assert bad == {p: _bad_utf8(raw) for p, raw in current.items() if _bad_utf8(raw) is not None}
     offsets = {(r.path, r.line_no): r.offset for r in LJ.line_batches(LQ.listing(spark, data_dir)).collect()}
     for p, raw in current.items():
-        start = 3 if raw.startswith(ref.BOM) else 0
+        start = 3 if raw.startswith(plain.BOM) else 0
         pos = start
-        for i, line in enumerate(ref.lines_of(ref.text_of(raw))):
+        for i, line in enumerate(plain.lines_of(plain.text_of(raw))):
             assert offsets[(p, i)] == pos
             m = re.compile(rb"\r\n|\r|\n").search(raw, pos)
             pos = m.end() if m else len(raw)
@@ -297,7 +297,7 @@ def test_sampled_boundaries_meet_the_balance_bound(spark, sf001):
 def test_sampled_sorted_word_count(spark, sf001, workdir):
     rows = listing_rows(spark, sf001)
     res = LJ.sampled_sorted_token_count_job(LQ.listing(spark, sf001), f"{workdir}/ss", n=6, fraction=0.5).collect()
-    assert {r.word: r.cnt for r in res} == dict(ref.word_counts(rows))
+    assert {r.word: r.cnt for r in res} == dict(plain.word_counts(rows))
     parts = sorted(p for p in __import__("glob").glob(f"{workdir}/ss/text/part-*") if not p.endswith(".crc"))
     words = []
     for part in parts:

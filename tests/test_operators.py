@@ -177,10 +177,10 @@ def test_heavy_hitter_summary_bounds_over_many_tasks(spark):
     assert set(shares) == {"hot"} and abs(shares["hot"] - 0.3) <= 0.01
 
 
-def test_random_lines_tokenise_like_the_reference(spark):
+def test_random_lines_tokenise_like_the_plain_python(spark):
     import random
 
-    from tests import reference_landing as ref
+    from tests import plain_python_landing as plain
 
     rng = random.Random(7)
     alphabet = ["a", "b", "Z", " ", "  ", "\t", "\x0b", "\x0c", ",", ",,", "\xa0", "é", "\U0001F600", "\r", "\n", "\r\n", ""]
@@ -188,10 +188,10 @@ def test_random_lines_tokenise_like_the_reference(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").repartition(5)
     lines = df.select("i", F.posexplode(split_lines("text")).alias("n", "value"))
     got_lines = {(r.i, r.n): r.value for r in lines.collect()}
-    want_lines = {(i, n): v for i, t in enumerate(texts) for n, v in enumerate(ref.lines_of(t))}
+    want_lines = {(i, n): v for i, t in enumerate(texts) for n, v in enumerate(plain.lines_of(t))}
     assert got_lines == want_lines
     for how in ["whitespace", "comma"]:
         toks = A.tokenize(lines, "value", how, keep=["i", "n"]).collect()
         got = sorted((r.i, r.n, r.word) for r in toks)
-        want = sorted((i, n, w) for (i, n), v in want_lines.items() for w in ref.tokens_of(v, how))
+        want = sorted((i, n, w) for (i, n), v in want_lines.items() for w in plain.tokens_of(v, how))
         assert got == want
