@@ -241,3 +241,17 @@ def test_strict_field_and_sampled_total_order(spark, workdir):
         with open(part, encoding="utf-8") as f:
             seen += [ln.rstrip("\n") for ln in f]
     assert seen == sorted(seen) and len(seen) == 500
+
+
+def test_totals_map_file_lookup(spark, odd, workdir):
+    from lineworks.plans import keyvalues
+
+    out = f"{workdir}/totals-map"
+    back = {r.key: r.total for r in keyvalues.export_totals_map_file_job(spark, keyvalues.kv_lines(spark, odd), out).collect()}
+    totals = {r.key: r.total for r in keyvalues.valid_totals_of(keyvalues.kv_lines(spark, odd)).collect()}
+    assert back == totals
+    part_dirs = glob.glob(f"{out}/part-*")
+    assert part_dirs and all(os.path.exists(f"{d}/index") for d in part_dirs)
+    for key in sorted(totals, key=lambda k: (-totals[k], k))[:3] + sorted(totals)[:3] + sorted(totals)[-3:]:
+        assert int(H.lookup_map_file(spark, out, key)) == totals[key]
+    assert H.lookup_map_file(spark, out, "\x00no such key") is None
