@@ -1,16 +1,21 @@
 """Word totals kept up to date as landing files arrive in batches.
 
-State, stored as committed snapshots (see :class:`SnapshotStore`):
-
-* ``files``: the version of every path whose words are in the totals;
-* ``file_words``: ``(file_id, word, cnt)`` of those versions, so a replaced
-  version's counts can be withdrawn without re-reading its bytes;
-* ``totals``: ``(word, cnt)`` over the current versions.
-
-Applying a batch only decodes the files that win over the stored version of
-their path; a batch applied twice changes nothing, because a version never
-wins over itself.  Each commit rewrites the three tables into a new snapshot
-and marks it complete last, so a stop half way leaves the previous state.
+State below one root folder:
+
+* ``snapshots/``: numbered snapshots (see :class:`SnapshotStore`) of the
+  ``files`` table, the version of every path whose words are counted and the
+  batch that counted it, plus ``progress``;
+* ``file_words/seq=<n>/``: ``(file_id, word, cnt)`` of the versions counted
+  by batch ``n``, written once, so a replaced version's counts can be
+  withdrawn without re-reading its bytes;
+* ``deltas/seq=<n>/``: ``(word, delta)`` that batch ``n`` adds to the totals.
+
+Only the per-path ``files`` table is rewritten by a batch; the two logs grow
+by one partition per batch, so a batch costs in proportion to its own files.
+The totals are the sum of the committed deltas.  A batch commits by marking
+its snapshot last: log partitions of an unmarked batch are ignored by
+readers and overwritten when the batch runs again, and a batch applied twice
+changes nothing because a version never wins over itself.
 """
 
 from __future__ import annotations
@@ -27,14 +32,7 @@ from lineworks.plans.landing import LANDING, listing
 from lineworks.plans.versions import SnapshotStore
 from lineworks.sources import landing as L
 
-FILES_SCHEMA = "path string, file_id long, modified_at timestamp"
-WORDS_SCHEMA = "file_id long, word string, cnt long"
-TOTALS_SCHEMA = "word string, cnt long"
-
-
-def _state(store: SnapshotStore, name: str, schema: str) -> DataFrame:
-    df = store.read(name)
-    return df if df is not None else store.spark.createDataFrame([], schema)
+FILES_SCHEMA = "path string, file_id long, modified_at timestamp, seq long"
 
 
 def newest_per_path(rows: DataFrame) -> DataFrame:
@@ -44,67 +42,94 @@ def newest_per_path(rows: DataFrame) -> DataFrame:
 
 
 def winning_versions(batch: DataFrame, files: DataFrame, folder: str = LANDING) -> DataFrame:
-    """``(path, file_id, modified_at, _old_id)`` of batch rows newer than the stored version.
+    """``(path, file_id, modified_at, _old_id[, _old_seq])`` of batch rows newer than the stored version.
 
     Only the small version columns are shuffled; the result is stored once
-    because it drives three later steps.
+    because it drives several later steps.
     """
     candidates = batch.where(P.visible_under("path", folder)).select("path", "file_id", "modified_at")
-    stored = files.select("path", F.col("file_id").alias("_old_id"), F.col("modified_at").alias("_old_at"))
+    old_cols = [F.col("file_id").alias("_old_id"), F.col("modified_at").alias("_old_at")]
+    if "seq" in files.columns:
+        old_cols.append(F.col("seq").alias("_old_seq"))
+    stored = files.select("path", *old_cols)
     newer = (F.col("_old_id").isNull()) | (F.col("modified_at") > F.col("_old_at")) | (
         (F.col("modified_at") == F.col("_old_at")) & (F.col("file_id") > F.col("_old_id"))
     )
-    winners = newest_per_path(candidates).join(stored, "path", "left").where(newer)
-    return S.materialize(winners.select("path", "file_id", "modified_at", "_old_id"), "winning-versions")
-
-
-def apply_batch(store: SnapshotStore, batch: DataFrame, folder: str = LANDING, progress: dict | None = None) -> None:
-    """Fold one batch of listing rows into the stored word totals."""
-    spark = store.spark
-    files = _state(store, "files", FILES_SCHEMA)
-    file_words = _state(store, "file_words", WORDS_SCHEMA)
-    totals = _state(store, "totals", TOTALS_SCHEMA)
-
-    winners = winning_versions(batch, files, folder)
-    content = batch.select(*L.LISTING_COLUMNS).join(winners.select("file_id"), "file_id", "left_semi")
-    lines = L.explode_lines(L.decode_files(content), keep=["file_id"])
-    # Per-file counts feed both the totals and the per-file table: decode once.
-    new_words = S.materialize(A.count_tokens(lines, "value", "whitespace", by=["file_id"]), "file-words")
-    replaced = winners.where(F.col("_old_id").isNotNull()).select(F.col("_old_id").alias("file_id"))
-    withdrawn = file_words.join(replaced, "file_id", "left_semi")
-    delta = new_words.select("word", "cnt").unionByName(withdrawn.select("word", (-F.col("cnt")).alias("cnt")))
-
-    new_totals = (
-        totals.unionByName(delta)
-        .groupBy("word")
-        .agg(F.sum("cnt").cast("long").alias("cnt"))
-        .where(F.col("cnt") != 0)
-    )
-    new_file_words = file_words.join(replaced, "file_id", "left_anti").unionByName(new_words)
-    new_files = files.join(winners.select("path"), "path", "left_anti").unionByName(
-        winners.select("path", "file_id", "modified_at")
-    )
-    tables = {"files": new_files, "file_words": new_file_words, "totals": new_totals}
-    if progress is not None:
-        tables["progress"] = spark.createDataFrame([tuple(progress.values())], list(progress.keys()))
-    store.commit(tables)
-
-
-def last_progress(store: SnapshotStore) -> dict | None:
-    df = store.read("progress")
-    if df is None:
-        return None
-    rows = df.collect()
-    return rows[0].asDict() if rows else None
-
-
-def run_cuts(store: SnapshotStore, files: DataFrame, cuts: list[datetime], folder: str = LANDING) -> DataFrame:
+    winners = newest_per_path(candidates).join(stored, "path", "left").where(newer).drop("_old_at")
+    return S.materialize(winners, "winning-versions")
+
+
+class WordTotals:
+    """Word totals over the current version of every file, kept below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.snapshots = SnapshotStore(spark, f"{self.root}/snapshots")
+
+    def _log(self, name: str) -> DataFrame | None:
+        committed = self.snapshots.latest()
+        if committed is None or not S.path_exists(self.spark, f"{self.root}/{name}"):
+            return None
+        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("seq") <= committed)
+
+    def progress(self) -> dict | None:
+        df = self.snapshots.read("progress")
+        rows = df.collect() if df is not None else []
+        return rows[0].asDict() if rows else None
+
+    def totals(self) -> DataFrame:
+        deltas = self._log("deltas")
+        if deltas is None:
+            return self.spark.createDataFrame([], "word string, cnt long")
+        summed = deltas.groupBy("word").agg(F.sum("delta").cast("long").alias("cnt"))
+        return summed.where(F.col("cnt") != 0)
+
+    def apply(self, batch: DataFrame, folder: str = LANDING, progress: dict | None = None) -> None:
+        """Fold one batch of listing rows into the totals."""
+        spark = self.spark
+        seq = (self.snapshots.latest() or 0) + 1
+        files = self.snapshots.read("files")
+        if files is None:
+            files = spark.createDataFrame([], FILES_SCHEMA)
+
+        winners = winning_versions(batch, files, folder)
+        content = batch.select(*L.LISTING_COLUMNS).join(winners.select("file_id"), "file_id", "left_semi")
+        lines = L.explode_lines(L.decode_files(content), keep=["file_id"])
+        A.count_tokens(lines, "value", "whitespace", by=["file_id"]).write.mode("overwrite").parquet(
+            f"{self.root}/file_words/seq={seq}"
+        )
+        new_words = spark.read.parquet(f"{self.root}/file_words/seq={seq}")
+
+        delta = new_words.select("word", F.col("cnt").alias("delta"))
+        replaced = winners.where(F.col("_old_id").isNotNull())
+        old_words = self._log("file_words")
+        if old_words is not None:
+            seqs = [r[0] for r in replaced.select("_old_seq").distinct().collect()]
+            withdrawn = old_words.where(F.col("seq").isin(seqs)).join(
+                replaced.select(F.col("_old_id").alias("file_id")), "file_id", "left_semi"
+            )
+            delta = delta.unionByName(withdrawn.select("word", (-F.col("cnt")).alias("delta")))
+        delta.groupBy("word").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0).write.mode(
+            "overwrite"
+        ).parquet(f"{self.root}/deltas/seq={seq}")
+
+        new_files = files.join(winners.select("path"), "path", "left_anti").unionByName(
+            winners.select("path", "file_id", "modified_at", F.lit(seq).cast("long").alias("seq"))
+        )
+        tables = {"files": new_files}
+        if progress is not None:
+            tables["progress"] = spark.createDataFrame([tuple(progress.values())], list(progress.keys()))
+        self.snapshots.commit(tables)
+
+
+def run_cuts(store: WordTotals, files: DataFrame, cuts: list[datetime], folder: str = LANDING) -> DataFrame:
     """Apply the listing in batches ``(T_{i-1}, T_i]`` by ``modified_at``.
 
     Cuts already recorded in the store are skipped, so a rerun after a stop
     resumes at the first unprocessed batch.
     """
-    done = last_progress(store)
+    done = store.progress()
     previous = done["cut"] if done else None
     for cut in sorted(cuts):
         if previous is not None and cut <= previous:
@@ -112,9 +137,9 @@ def run_cuts(store: SnapshotStore, files: DataFrame, cuts: list[datetime], folde
         batch = files.where(F.col("modified_at") <= F.lit(cut))
         if previous is not None:
             batch = batch.where(F.col("modified_at") > F.lit(previous))
-        apply_batch(store, batch, folder, progress={"cut": cut})
+        store.apply(batch, folder, progress={"cut": cut})
         previous = cut
-    return store.read("totals")
+    return store.totals()
 
 
 def monthly_cuts(files: DataFrame) -> list[datetime]:
@@ -135,5 +160,5 @@ def monthly_cuts(files: DataFrame) -> list[datetime]:
 def incremental_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing word totals built up month by month, re-uploads replacing old counts."""
     files = listing(spark, data_dir)
-    store = SnapshotStore(spark, S.scratch_path(spark, "word-totals"))
+    store = WordTotals(spark, S.scratch_path(spark, "word-totals"))
     return run_cuts(store, files, monthly_cuts(files))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lineworks import session as S
 from lineworks.functions import numbers as N
 from lineworks.plans.exports import routed
-from lineworks.plans.incremental import apply_batch, last_progress, winning_versions
+from lineworks.plans.incremental import WordTotals, winning_versions
 from lineworks.plans.landing import LANDING
 from lineworks.plans.versions import SnapshotStore
 from lineworks.sources import landing as L
@@ -40,11 +40,17 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
     return reader.parquet(path)
 
 
-def _once_per_batch(store: SnapshotStore, fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Skip micro-batches the store has already committed."""
+def _last_progress(store: SnapshotStore) -> dict | None:
+    df = store.read("progress")
+    rows = df.collect() if df is not None else []
+    return rows[0].asDict() if rows else None
+
+
+def _once_per_batch(progress: Callable[[], dict | None], fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Skip micro-batches whose id is already committed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = last_progress(store)
+        done = progress()
         if done is not None and done.get("batch_id", -1) >= batch_id:
             return
         fn(batch, batch_id)
@@ -72,12 +78,11 @@ def _upsert(store: SnapshotStore, name: str, updates: DataFrame, keys: list[str]
 
 def streaming_word_count_into(spark: SparkSession, source: str, root: str, folder: str = LANDING) -> DataFrame:
     """Keep word totals of a listing stream in ``root``; returns the totals."""
-    store = SnapshotStore(spark, f"{root}/state")
+    store = WordTotals(spark, f"{root}/state")
     stream = stream_table(spark, source).select(*L.LISTING_COLUMNS)
-    handle = _once_per_batch(store, lambda b, i: apply_batch(store, b, folder, progress={"batch_id": i}))
+    handle = _once_per_batch(store.progress, lambda b, i: store.apply(b, folder, progress={"batch_id": i}))
     _run(stream.writeStream.foreachBatch(handle), f"{root}/checkpoint")
-    totals = store.read("totals")
-    return totals if totals is not None else spark.createDataFrame([], "word string, cnt long")
+    return store.totals()
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,7 @@ def _manifest_batch(store: SnapshotStore, batch: DataFrame, batch_id: int, folde
 def streaming_file_manifest_into(spark: SparkSession, source: str, root: str, folder: str = LANDING) -> DataFrame:
     store = SnapshotStore(spark, f"{root}/state")
     stream = stream_table(spark, source).select(*L.LISTING_COLUMNS)
-    handle = _once_per_batch(store, lambda b, i: _manifest_batch(store, b, i, folder))
+    handle = _once_per_batch(lambda: _last_progress(store), lambda b, i: _manifest_batch(store, b, i, folder))
     _run(stream.writeStream.foreachBatch(handle), f"{root}/checkpoint")
     manifest = store.read("manifest")
     if manifest is None:
@@ -140,7 +145,7 @@ def streaming_sum_by_key_into(spark: SparkSession, source: str, root: str) -> Da
         .agg(F.sum(F.col("n").cast("long")).alias("total"), F.count(F.lit(1)).alias("n_values"))
     )
     store = SnapshotStore(spark, f"{root}/state")
-    handle = _once_per_batch(store, lambda b, i: _upsert(store, "totals", b, ["key"], i))
+    handle = _once_per_batch(lambda: _last_progress(store), lambda b, i: _upsert(store, "totals", b, ["key"], i))
     _run(totals.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint-totals")
     out = store.read("totals")
     return out if out is not None else spark.createDataFrame([], "key string, total long, n_values long")
@@ -184,7 +189,7 @@ def streaming_odd_occurrences_into(spark: SparkSession, source: str, root: str)
     counts = members.groupBy("set_id", "n").agg(F.count(F.lit(1)).alias("cnt"))
     store = SnapshotStore(spark, f"{root}/state")
     handle = _once_per_batch(
-        store, lambda b, i: _upsert(store, "odd", b, ["set_id", "n"], i, keep=F.col("cnt") % 2 == 1)
+        lambda: _last_progress(store), lambda b, i: _upsert(store, "odd", b, ["set_id", "n"], i, keep=F.col("cnt") % 2 == 1)
     )
     _run(counts.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint")
     out = store.read("odd")

@@ -7,8 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from lineworks.plans import integers, keyvalues, landing
-from lineworks.plans.incremental import monthly_cuts, run_cuts
-from lineworks.plans.versions import SnapshotStore
+from lineworks.plans.incremental import WordTotals, monthly_cuts, run_cuts
 from lineworks.streaming import jobs as SJ
 
 
@@ -20,14 +19,14 @@ def test_incremental_equals_one_shot_whatever_the_cuts(spark, sf001, workdir):
     files = landing.listing(spark, sf001)
     one_shot = as_dict(landing.landing_word_count(spark, sf001), "word", "cnt")
     for i, cuts in enumerate([monthly_cuts(files), [datetime(2027, 1, 1)], [datetime(2026, 2, 15), datetime(2027, 1, 1)]]):
-        store = SnapshotStore(spark, f"{workdir}/store{i}")
+        store = WordTotals(spark, f"{workdir}/store{i}")
         assert as_dict(run_cuts(store, files, cuts), "word", "cnt") == one_shot
 
 
 def test_incremental_rerun_counts_nothing_twice(spark, sf001, workdir):
     files = landing.listing(spark, sf001)
     cuts = monthly_cuts(files)
-    store = SnapshotStore(spark, f"{workdir}/store")
+    store = WordTotals(spark, f"{workdir}/store")
     first = as_dict(run_cuts(store, files, cuts[:2]), "word", "cnt")
     # a stop after two batches, then the whole run again from the start
     again = as_dict(run_cuts(store, files, cuts), "word", "cnt")
@@ -111,3 +110,15 @@ def test_streaming_routes_restart_exactly_once(spark, odd, workdir):
     first = SJ.streaming_route_records_into(spark, f"{odd}/csv_lines.parquet", root).count()
     second = SJ.streaming_route_records_into(spark, f"{odd}/csv_lines.parquet", root).count()
     assert first == second > 0
+
+
+def test_uncommitted_batch_output_is_ignored_then_replaced(spark, sf001, workdir):
+    files = landing.listing(spark, sf001)
+    cuts = monthly_cuts(files)
+    store = WordTotals(spark, f"{workdir}/crash")
+    before = as_dict(run_cuts(store, files, cuts[:2]), "word", "cnt")
+    # a stopped run that wrote its delta partition but never committed
+    spark.createDataFrame([("never-counted", 999)], "word string, delta long").write.parquet(f"{workdir}/crash/deltas/seq=3")
+    assert as_dict(store.totals(), "word", "cnt") == before
+    final = as_dict(run_cuts(store, files, cuts), "word", "cnt")
+    assert final == as_dict(landing.landing_word_count(spark, sf001), "word", "cnt")
