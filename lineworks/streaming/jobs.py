@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks import session as S
@@ -65,13 +65,40 @@ def _run(query_builder, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def _upsert(store: SnapshotStore, name: str, updates: DataFrame, keys: list[str], batch_id: int, keep=None) -> None:
-    """Replace the rows of ``updates`` by key; rows failing ``keep`` are removed."""
-    spark = store.spark
-    old = store.read(name)
-    fresh = updates if keep is None else updates.where(keep)
-    table = fresh if old is None else old.join(updates.select(*keys), keys, "left_anti").unionByName(fresh)
-    store.commit({name: table, "progress": spark.createDataFrame([(batch_id,)], "batch_id long")})
+class KeyedLog:
+    """A table updated by key, kept as one log partition per micro-batch.
+
+    A micro-batch appends the new rows of the keys it changed (an update-mode
+    aggregation emits the whole new value of each changed key) and then
+    commits its id.  The table is the newest committed row of every key, so
+    a micro-batch costs in proportion to its own keys, not to the table.  A
+    partition written by a micro-batch that did not commit is ignored and
+    overwritten when the micro-batch runs again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.commits = SnapshotStore(spark, f"{self.root}/commits")
+
+    def progress(self) -> dict | None:
+        return _last_progress(self.commits)
+
+    def append(self, updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(f"{self.root}/log/seq={batch_id}")
+        self.commits.commit({"progress": self.spark.createDataFrame([(batch_id,)], "batch_id long")})
+
+    def table(self, keep: Column | None = None) -> DataFrame:
+        done = self.progress()
+        if done is None:
+            return self.spark.createDataFrame([], self.schema)
+        log = self.spark.read.parquet(f"{self.root}/log").where(F.col("seq") <= done["batch_id"])
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("seq").desc())
+        rows = log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
+        rows = rows if keep is None else rows.where(keep)
+        return rows.select(*[c.split(" ")[0] for c in self.schema.split(", ")])
 
 
 # ---------------------------------------------------------------- landing files
@@ -144,11 +171,10 @@ def streaming_sum_by_key_into(spark: SparkSession, source: str, root: str) -> Da
         .groupBy("key")
         .agg(F.sum(F.col("n").cast("long")).alias("total"), F.count(F.lit(1)).alias("n_values"))
     )
-    store = SnapshotStore(spark, f"{root}/state")
-    handle = _once_per_batch(lambda: _last_progress(store), lambda b, i: _upsert(store, "totals", b, ["key"], i))
+    log = KeyedLog(spark, f"{root}/totals", ["key"], "key string, total long, n_values long")
+    handle = _once_per_batch(log.progress, lambda b, i: log.append(b, i))
     _run(totals.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint-totals")
-    out = store.read("totals")
-    return out if out is not None else spark.createDataFrame([], "key string, total long, n_values long")
+    return log.table()
 
 
 def streaming_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,13 +213,10 @@ def streaming_odd_occurrences_into(spark: SparkSession, source: str, root: str)
     """Pairs seen an odd number of times so far; a pair turning even is removed."""
     members = stream_table(spark, source).select("set_id", "n").where(F.col("n").isNotNull())
     counts = members.groupBy("set_id", "n").agg(F.count(F.lit(1)).alias("cnt"))
-    store = SnapshotStore(spark, f"{root}/state")
-    handle = _once_per_batch(
-        lambda: _last_progress(store), lambda b, i: _upsert(store, "odd", b, ["set_id", "n"], i, keep=F.col("cnt") % 2 == 1)
-    )
+    log = KeyedLog(spark, f"{root}/pairs", ["set_id", "n"], "set_id long, n int, cnt long")
+    handle = _once_per_batch(log.progress, lambda b, i: log.append(b, i))
     _run(counts.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint")
-    out = store.read("odd")
-    return out if out is not None else spark.createDataFrame([], "set_id long, n int, cnt long")
+    return log.table(keep=F.col("cnt") % 2 == 1)
 
 
 def streaming_odd_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
