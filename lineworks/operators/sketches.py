@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -59,10 +59,8 @@ def approx_top(df: DataFrame, col: str, k: int = 100, epsilon: float = 0.0005) -
     always listed and none more than that below it are.
     """
     est, _ = heavy_hitters(df, col, epsilon)
-    w = Window.orderBy(F.col("est").desc(), F.col("value"))
-    return est.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
-        "value", F.col("est").alias("est_cnt")
-    )
+    # A top-k (each task keeps its best k, then they are merged), not a global sort.
+    return est.orderBy(F.col("est").desc(), F.col("value")).limit(k).select("value", F.col("est").alias("est_cnt"))
 
 
 def approx_frequent(df: DataFrame, col: str, theta: float, epsilon: float) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks import session as S
@@ -35,12 +35,6 @@ from lineworks.sources import landing as L
 FILES_SCHEMA = "path string, file_id long, modified_at timestamp, seq long"
 
 
-def newest_per_path(rows: DataFrame) -> DataFrame:
-    """The newest row of each path (greatest ``modified_at``, then ``file_id``)."""
-    w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("file_id").desc())
-    return rows.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
-
-
 def winning_versions(batch: DataFrame, files: DataFrame, folder: str = LANDING) -> DataFrame:
     """``(path, file_id, modified_at, _old_id[, _old_seq])`` of batch rows newer than the stored version.
 
@@ -55,7 +49,7 @@ def winning_versions(batch: DataFrame, files: DataFrame, folder: str = LANDING)
     newer = (F.col("_old_id").isNull()) | (F.col("modified_at") > F.col("_old_at")) | (
         (F.col("modified_at") == F.col("_old_at")) & (F.col("file_id") > F.col("_old_id"))
     )
-    winners = newest_per_path(candidates).join(stored, "path", "left").where(newer).drop("_old_at")
+    winners = L.newest_ids(candidates).join(stored, "path", "left").where(newer).drop("_old_at")
     return S.materialize(winners, "winning-versions")
 
 

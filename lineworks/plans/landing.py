@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions import content as C
@@ -84,13 +84,19 @@ def landing_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- versions and audits
 
 def latest_versions_of(files: DataFrame) -> DataFrame:
-    """``(path, file_id, modified_at, n_versions, previous_file_id)`` per path."""
-    ranked = L.version_rank(files)
-    return ranked.groupBy("path").agg(
-        F.max(F.when(F.col("version") == 1, F.col("file_id"))).alias("file_id"),
-        F.max(F.when(F.col("version") == 1, F.col("modified_at"))).alias("modified_at"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.max(F.when(F.col("version") == 2, F.col("file_id"))).alias("previous_file_id"),
+    """``(path, file_id, modified_at, n_versions, previous_file_id)`` per path.
+
+    The current version is the newest of a path, the previous one the newest
+    of the rest; both come from :func:`lineworks.sources.landing.newest_ids`,
+    so no window has to hold all versions of a path in one task.
+    """
+    versions = files.select("path", "file_id", "modified_at")
+    current = L.newest_ids(versions)
+    rest = versions.join(current.select("file_id"), "file_id", "left_anti")
+    previous = L.newest_ids(rest).select("path", F.col("file_id").alias("previous_file_id"))
+    counts = versions.groupBy("path").agg(F.count(F.lit(1)).alias("n_versions"))
+    return current.join(counts, "path").join(previous, "path", "left").select(
+        "path", "file_id", "modified_at", "n_versions", "previous_file_id"
     )
 
 
@@ -104,14 +110,14 @@ def skipped_files_of(files: DataFrame, folder: str = LANDING) -> DataFrame:
     below = files.where(P.under_folder("path", folder)).select(
         "file_id", "path", "modified_at", F.octet_length("content").alias("size")
     )
-    w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("file_id").desc())
-    ranked = below.withColumn("version", F.row_number().over(w))
+    current = L.newest_ids(below).select("file_id", F.lit(True).alias("_current"))
+    marked = below.join(current, "file_id", "left")
     reason = (
         F.when(P.hidden_below("path", folder), F.lit("hidden"))
-        .when(F.col("version") > 1, F.lit("superseded"))
+        .when(F.col("_current").isNull(), F.lit("superseded"))
         .when(F.col("size") == 0, F.lit("empty"))
     )
-    return ranked.select("file_id", "path", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return marked.select("file_id", "path", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def skipped_input_files(spark: SparkSession, data_dir: str) -> DataFrame:

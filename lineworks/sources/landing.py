@@ -17,7 +17,7 @@ the greatest ``file_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions import content as C
@@ -56,15 +56,26 @@ def listing_from_folder(spark: SparkSession, folder: str, recursive: bool = True
     )
 
 
-def version_rank(listing: DataFrame) -> DataFrame:
-    """``(file_id, path, modified_at, version)`` where version 1 is current.
+def newest_ids(rows: DataFrame, by: str = "path") -> DataFrame:
+    """``(path, file_id, modified_at)`` of the newest row per path.
 
-    Only the three small columns are shuffled; file bytes stay where they are.
+    Newest means the greatest ``modified_at``, ties broken by the greatest
+    ``file_id``.  It is computed with two hash aggregations and an equi-join
+    on ``(path, modified_at)`` instead of a window partitioned by path: the
+    aggregations combine before their shuffle and the join spreads a path's
+    versions by their times, so a path with a great many versions is still
+    split over many tasks.  Only the three small version columns move.
     """
-    w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("file_id").desc())
-    return listing.select("file_id", "path", "modified_at").withColumn(
-        "version", F.row_number().over(w)
-    )
+    versions = rows.select(by, "modified_at", "file_id")
+    latest = versions.groupBy(by).agg(F.max("modified_at").alias("modified_at"))
+    tied = versions.join(latest, [by, "modified_at"])
+    return tied.groupBy(by, "modified_at").agg(F.max("file_id").alias("file_id")).select(by, "file_id", "modified_at")
+
+
+def superseded_ids(listing: DataFrame) -> DataFrame:
+    """``(file_id)`` of every version that is not the newest of its path."""
+    current = newest_ids(listing).select("file_id")
+    return listing.select("file_id").join(current, "file_id", "left_anti")
 
 
 def current_files(listing: DataFrame) -> DataFrame:
@@ -75,8 +86,7 @@ def current_files(listing: DataFrame) -> DataFrame:
     its real size is known, and the wide rows with file bytes are never
     shuffled; if re-uploads were common the plan stays a sort-merge join.
     """
-    superseded = version_rank(listing).where(F.col("version") > 1).select("file_id")
-    return listing.join(superseded, on="file_id", how="left_anti")
+    return listing.join(superseded_ids(listing), on="file_id", how="left_anti")
 
 
 def select_folder(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
