@@ -1,13 +1,9 @@
-"""A stored table of file versions, upserted by path.
+"""Committed snapshots, and the table of current file versions built on them.
 
-The store keeps every ``(path, file_id, modified_at)`` version it has seen,
-deduplicated by ``file_id``, so applying a batch twice changes nothing and a
-batch of only older versions never changes a current version.  The table of
-current versions is derived from it on every commit.
-
-Each commit writes a new numbered snapshot folder and then an empty
-``_COMMITTED`` marker inside it; readers only trust marked snapshots, so a
-run that stops half way leaves the previous snapshot in force.
+A :class:`SnapshotStore` writes each commit into a new numbered snapshot
+folder and then an empty ``_COMMITTED`` marker inside it; readers only trust
+marked snapshots, so a run that stops half way leaves the previous snapshot
+in force.
 """
 
 from __future__ import annotations
@@ -73,17 +69,38 @@ class SnapshotStore:
         return n
 
 
-def upsert_versions(store: SnapshotStore, batch: DataFrame) -> DataFrame:
-    """Merge a batch of listing rows into the store; returns the current table."""
-    known = store.read("versions")
-    incoming = batch.select(*VERSION_COLUMNS)
-    merged = incoming if known is None else known.unionByName(incoming)
-    merged = merged.dropDuplicates(["file_id"])
-    store.commit({"versions": merged, "current": latest_versions_of(merged)})
-    return store.read("current")
+class VersionTable:
+    """Current version of every path, upserted batch by batch.
+
+    Each batch appends its ``(path, file_id, modified_at)`` rows to a log
+    partition and commits a snapshot of the current table (one row per
+    path) computed from the committed log plus the batch.  Rows are deduplicated
+    by ``file_id`` when read, so applying a batch twice changes nothing, and a
+    batch of only older versions never changes a current version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.snapshots = SnapshotStore(spark, f"{self.root}/snapshots")
+
+    def upsert(self, batch: DataFrame) -> DataFrame:
+        seq = (self.snapshots.latest() or 0) + 1
+        batch.select(*VERSION_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/versions/seq={seq}")
+        log = self.spark.read.parquet(f"{self.root}/versions")
+        known = log.where(log["seq"] <= seq).select(*VERSION_COLUMNS).distinct()
+        self.snapshots.commit({"current": latest_versions_of(known)})
+        return self.current()
+
+    def current(self) -> DataFrame | None:
+        return self.snapshots.read("current")
+
+
+def upsert_versions(table: VersionTable, batch: DataFrame) -> DataFrame:
+    """Merge a batch of listing rows into the version table; returns the current table."""
+    return table.upsert(batch)
 
 
 def upsert_versions_run(spark: SparkSession, listing: DataFrame) -> DataFrame:
-    """Upsert a whole listing into a fresh store and return its current table."""
-    store = SnapshotStore(spark, S.scratch_path(spark, "file-versions"))
-    return upsert_versions(store, listing)
+    """Upsert a whole listing into a fresh version table and return its current table."""
+    return upsert_versions(VersionTable(spark, S.scratch_path(spark, "file-versions")), listing)

@@ -90,10 +90,10 @@ def test_approximations_within_bounds(spark, sf001):
 
 
 def test_version_upserts_are_idempotent_and_ignore_older_versions(spark, sf001, workdir):
-    from lineworks.plans.versions import SnapshotStore, upsert_versions
+    from lineworks.plans.versions import VersionTable, upsert_versions
 
     files = landing.listing(spark, sf001)
-    store = SnapshotStore(spark, f"{workdir}/versions")
+    store = VersionTable(spark, f"{workdir}/versions")
     newest = files.where(F.col("modified_at") >= F.lit(datetime(2026, 3, 1)))
     older = files.where(F.col("modified_at") < F.lit(datetime(2026, 3, 1)))
     upsert_versions(store, newest)
