@@ -217,7 +217,12 @@ def write_sorted(df: DataFrame, output: str, key: str, value: str, bounds: list[
 
 
 def sorted_key_token_count_job(
-    spark: SparkSession, lines: DataFrame, splits: DataFrame, output: str, folder: str = COUNTS, split_set: str = DEFAULT_SPLIT_SET
+    spark: SparkSession,
+    lines: DataFrame,
+    splits: DataFrame,
+    output: str,
+    folder: str = COUNTS,
+    split_set: str = DEFAULT_SPLIT_SET,
 ) -> DataFrame:
     """Count comma tokens of the keys and write ``word<TAB>cnt`` globally sorted."""
     bounds = O.bounds_of(splits, split_set)
@@ -234,7 +239,12 @@ def sorted_key_token_count_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_sum_by_key_job(
-    spark: SparkSession, lines: DataFrame, splits: DataFrame, output: str, folder: str = COUNTS, split_set: str = DEFAULT_SPLIT_SET
+    spark: SparkSession,
+    lines: DataFrame,
+    splits: DataFrame,
+    output: str,
+    folder: str = COUNTS,
+    split_set: str = DEFAULT_SPLIT_SET,
 ) -> DataFrame:
     """Sum strict integer values per key and write ``key<TAB>total`` globally sorted.
 

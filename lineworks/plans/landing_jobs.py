@@ -86,7 +86,8 @@ def sampled_sorted_token_count_job(
     counts = A.word_count(L.landing_lines(files, folder))
     counts.write.mode("overwrite").parquet(f"{output}/_counts")
     stored = spark.read.parquet(f"{output}/_counts")
-    bounds = [r["lower_bound"] for r in O.sampled_boundaries(stored, "word", n, fraction, max_samples).orderBy("range_id").collect()]
+    sample = O.sampled_boundaries(stored, "word", n, fraction, max_samples).orderBy("range_id")
+    bounds = [r["lower_bound"] for r in sample.collect()]
     laid = O.total_order(O.range_bucket(stored, "word", bounds), "word", "range_id", len(bounds) + 1)
     T.write_key_values(laid, f"{output}/text", "word", "cnt", mode="overwrite")
     return O.range_bucket(_counts_back(spark, f"{output}/text"), "word", bounds)

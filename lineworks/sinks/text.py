@@ -55,7 +55,9 @@ def read_key_values(spark: SparkSession, path: str, key: str = "key", value: str
     )
 
 
-def write_routed(df: DataFrame, path: str, route: str = "route", key: str = "key", value: str = "value", mode: str = "errorifexists") -> None:
+def write_routed(
+    df: DataFrame, path: str, route: str = "route", key: str = "key", value: str = "value", mode: str = "errorifexists"
+) -> None:
     """Write each line once, unchanged, into ``route=<route>/`` folders.
 
     Rows are clustered by route and sorted by key inside every file.  Rows
@@ -79,7 +81,9 @@ def read_routed(spark: SparkSession, path: str, route: str = "route") -> DataFra
     return df.select(F.coalesce(F.col(route), F.lit("")).alias(route), "value")
 
 
-def compress_text(lines: DataFrame, path: str, codec: str | None = None, value: str = "value", mode: str = "overwrite") -> str:
+def compress_text(
+    lines: DataFrame, path: str, codec: str | None = None, value: str = "value", mode: str = "overwrite"
+) -> str:
     """Rewrite text lines with a codec chosen by alias or class name.
 
     The name is resolved before anything is written, so an unknown codec

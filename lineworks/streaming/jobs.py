@@ -46,7 +46,9 @@ def _last_progress(store: SnapshotStore) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
-def _once_per_batch(progress: Callable[[], dict | None], fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+def _once_per_batch(
+    progress: Callable[[], dict | None], fn: Callable[[DataFrame, int], None]
+) -> Callable[[DataFrame, int], None]:
     """Skip micro-batches whose id is already committed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
