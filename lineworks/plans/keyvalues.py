@@ -171,13 +171,18 @@ def range_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_balance_of(kv_lines(spark, data_dir), bounds)
 
 
-def exact_range_boundaries(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Equal-count split points over the distinct keys (10 ranges)."""
+# Ranges cut by the registered boundary queries: as many as the stored key
+# ranges (``kv_keys_15``), so computed and stored boundaries compare directly.
+KEY_RANGES = 15
+
+
+def exact_range_boundaries(spark: SparkSession, data_dir: str, n: int = KEY_RANGES) -> DataFrame:
+    """Equal-count split points over the distinct keys (15 ranges)."""
     return O.exact_boundaries(R.key_values(kv_lines(spark, data_dir)), "key", n)
 
 
-def approx_range_boundaries(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Split points for 10 ranges from a repeatable hash sample of the keys."""
+def approx_range_boundaries(spark: SparkSession, data_dir: str, n: int = KEY_RANGES) -> DataFrame:
+    """Split points for 15 ranges from a repeatable hash sample of the keys."""
     return O.sampled_boundaries(R.key_values(kv_lines(spark, data_dir)), "key", n, 0.1, 1000)
 
 
@@ -425,7 +430,7 @@ LEFT JOIN b hi ON hi.position = r.range_id + 1
 EXACT_RANGE_BOUNDARIES_SQL = _KV_SQL + """,
 dk AS (SELECT DISTINCT key FROM kv),
 r AS (SELECT key, row_number() OVER (ORDER BY key) - 1 AS pos, count(*) OVER () AS m FROM dk),
-picked AS (SELECT DISTINCT key FROM r, range(1, 10) t(i) WHERE r.pos = (r.m * i) // 10)
+picked AS (SELECT DISTINCT key FROM r, range(1, 15) t(i) WHERE r.pos = (r.m * i) // 15)
 SELECT CAST(row_number() OVER (ORDER BY key) AS INTEGER) AS range_id, key AS lower_bound FROM picked
 """
 

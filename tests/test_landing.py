@@ -287,11 +287,12 @@ def test_sampled_boundaries_meet_the_balance_bound(spark, sf001):
 
     bounds = [r.lower_bound for r in KV.approx_range_boundaries(spark, sf001).orderBy("range_id").collect()]
     keys = sorted({r.key for r in KV.read_key_values(spark, sf001).collect()}, key=lambda s: s.encode())
-    assert bounds == sorted(bounds, key=lambda s: s.encode()) and len(bounds) <= 9
+    n = KV.KEY_RANGES
+    assert bounds == sorted(bounds, key=lambda s: s.encode()) and len(bounds) <= n - 1
     enc = [b.encode() for b in bounds]
     sizes = Counter(sum(1 for b in enc if b <= k.encode()) for k in keys)
     for rid in range(len(bounds) + 1):
-        assert 0.05 <= sizes[rid] / len(keys) <= 0.2
+        assert 0.5 / n <= sizes[rid] / len(keys) <= 2 / n
 
 
 def test_sampled_sorted_word_count(spark, sf001, workdir):
