@@ -22,7 +22,10 @@ def spread(df: DataFrame) -> DataFrame:
     check is made on the planned partition count, so on large inputs (many
     row groups, many tasks) nothing is added to the plan.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        planned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the plan as it is.
+        return df
+    return df.repartition(target) if planned < target else df
