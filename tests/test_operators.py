@@ -195,3 +195,9 @@ def test_random_lines_tokenise_like_the_plain_python(spark):
         got = sorted((r.i, r.n, r.word) for r in toks)
         want = sorted((i, n, w) for (i, n), v in want_lines.items() for w in plain.tokens_of(v, how))
         assert got == want
+
+
+def test_comma_tokens_of_the_key_only(spark):
+    lines = ["b,a\tx,y", "a,c", "\tz", "c,,\t1"]
+    df = spark.createDataFrame([(v,) for v in lines], "line string")
+    assert counts(keyvalues.key_token_count(df)) == {"": 1, "a": 2, "b": 1, "c": 2}
