@@ -255,3 +255,12 @@ def test_totals_map_file_lookup(spark, odd, workdir):
     for key in sorted(totals, key=lambda k: (-totals[k], k))[:3] + sorted(totals)[:3] + sorted(totals)[-3:]:
         assert int(H.lookup_map_file(spark, out, key)) == totals[key]
     assert H.lookup_map_file(spark, out, "\x00no such key") is None
+
+
+def test_text_source_lines_are_repaired(spark, workdir):
+    # deliberately corrupted bytes, made up for the test
+    _dir = f"{workdir}/bad"
+    os.makedirs(_dir)
+    with open(f"{_dir}/x.txt", "wb") as f:
+        f.write(b"ok \xff here\nfine\n")
+    assert values(FS.read_lines(spark, _dir)) == ["fine", "ok � here"]
