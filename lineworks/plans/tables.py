@@ -9,23 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lineworks.sources.spread import spread
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
+__all__ = ["table", "spread"]
 
-def spread(df: DataFrame) -> DataFrame:
-    """Re-spread rows round-robin when the scan gives fewer tasks than cores.
 
-    A small table stored as one Parquet row group is read by a single task,
-    which leaves every other core idle during decoding and tokenising.  The
-    check is made on the planned partition count, so on large inputs (many
-    row groups, many tasks) nothing is added to the plan.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        planned = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the plan as it is.
-        return df
-    return df.repartition(target) if planned < target else df
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

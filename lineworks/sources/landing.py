@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lineworks.functions import content as C
 from lineworks.functions import paths as P
 from lineworks.functions.text import split_lines
+from lineworks.sources.spread import spread
 
 DEFAULT_FOLDER = "/landing/"
 
@@ -95,9 +96,13 @@ def select_folder(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Add ``raw`` (decompressed bytes) and ``text`` (repaired UTF-8, no BOM)."""
+    """Add ``raw`` (decompressed bytes) and ``text`` (repaired UTF-8, no BOM).
+
+    Decoding and everything after it is CPU-heavy, so rows are spread over
+    all cores first when the input arrives in fewer partitions than that.
+    """
     raw = C.decompressed("path", "content")
-    return files.withColumn("raw", raw).withColumn("text", C.decoded_text("raw"))
+    return spread(files).withColumn("raw", raw).withColumn("text", C.decoded_text("raw"))
 
 
 def explode_lines(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
