@@ -307,3 +307,29 @@ def test_sampled_sorted_word_count(spark, sf001, workdir):
     assert [w.encode() for w in words] == sorted(w.encode() for w in words)
     by_range = Counter(r.range_id for r in res)
     assert len(by_range) == 6 and all(0.5 / 6 <= v / len(res) <= 2 / 6 for v in by_range.values())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_registered_scans_match_plain_python(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    rows = listing_rows(spark, data_dir)
+    newest = {}
+    for r in rows:
+        cur = newest.get(r["path"])
+        if cur is None or (r["modified_at"], r["file_id"]) > (cur["modified_at"], cur["file_id"]):
+            newest[r["path"]] = r
+    dated = re.compile(r"^/landing/[^/]+/[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/_.][^/]*$")
+    globbed = re.compile(r"^/landing/[^/]*/[^/]*/[^/_.][^/]*$")
+
+    def lines_of(pattern):
+        out = {}
+        for p, r in newest.items():
+            if pattern.match(p):
+                for i, v in enumerate(plain.lines_of(plain.text_of(plain.inflate(p, bytes(r["content"]))))):
+                    out[(p, i)] = v
+        return out
+
+    got_dirs = {(r.path, r.line_no): r.value for r in LQ.dir_listing_scan_job(spark, data_dir).collect()}
+    got_glob = {(r.path, r.line_no): r.value for r in LQ.glob_selection_scan_job(spark, data_dir).collect()}
+    assert got_dirs == lines_of(dated)
+    assert got_glob == lines_of(globbed)
