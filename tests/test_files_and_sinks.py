@@ -264,3 +264,25 @@ def test_text_source_lines_are_repaired(spark, workdir):
     with open(f"{_dir}/x.txt", "wb") as f:
         f.write(b"ok \xff here\nfine\n")
     assert values(FS.read_lines(spark, _dir)) == ["fine", "ok � here"]
+
+
+def test_routed_range_layout_files(spark, sf001, workdir):
+    from lineworks.plans.tables import table
+
+    out = f"{workdir}/rrl"
+    rows = exports.routed_range_layout_job(exports.csv_lines(spark, sf001), table(spark, sf001, "split_points"), out).collect()
+    per_route = {}
+    for r in rows:
+        per_route.setdefault(r.route, set()).add(r.range_id)
+    assert all(len(ids) == 1 for ids in per_route.values())
+    files = [p for p in glob.glob(f"{out}/route=*/part-*") if not p.endswith(".crc")]
+    tasks = {os.path.basename(p).split("-")[1] for p in files}
+    assert len(tasks) <= len({r.range_id for r in rows})
+    total = 0
+    for part in files:
+        with open(part, encoding="utf-8") as f:
+            lines = [ln.rstrip("\n") for ln in f]
+        keys = [ln.split(",")[2].encode() for ln in lines]
+        assert keys == sorted(keys)
+        total += len(lines)
+    assert total == len(rows)
