@@ -43,7 +43,7 @@ DEFAULT_CODEC = "deflate"
 
 
 class UnknownCodecError(ValueError):
-    pass
+    """A codec name that resolves to no known codec."""
 
 
 def _short_name(name: str) -> str:
@@ -61,6 +61,7 @@ def resolve_codec(name: str | None) -> str:
 
 
 def codec_extension(codec: str) -> str:
+    """File extension written by a codec given by any accepted name."""
     return CODEC_EXTENSIONS[resolve_codec(codec)]
 
 
@@ -77,6 +78,7 @@ def codec_of(name: str | Column) -> Column:
 
 
 def extension_of(codec: str | Column) -> Column:
+    """Column version of :func:`codec_extension` for canonical names (NULL otherwise)."""
     codec = col_of(codec)
     out = F.lit(None).cast("string")
     for name, ext in CODEC_EXTENSIONS.items():

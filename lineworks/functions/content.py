@@ -82,6 +82,7 @@ def decompressed(path: str | Column, content: str | Column) -> Column:
 
 
 def has_bom(raw: str | Column) -> Column:
+    """True when the bytes start with the UTF-8 byte-order mark."""
     return F.substring(col_of(raw), 1, 3) == F.lit(BOM)
 
 

@@ -114,6 +114,7 @@ def glob_to_regex(glob: str) -> str:
 
 
 def matches_glob(path: str | Column, glob: str) -> Column:
+    """True when the whole path matches the glob."""
     return col_of(path).rlike(glob_to_regex(glob))
 
 

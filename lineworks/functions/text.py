@@ -20,6 +20,7 @@ WHITESPACE_CHARS = " \t\n\x0b\x0c\r"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -77,6 +78,7 @@ TOKENIZERS = {"whitespace": whitespace_tokens, "comma": comma_tokens}
 
 
 def tokens(text: str | Column, how: str) -> Column:
+    """Token array of a line for ``how`` = ``"whitespace"`` or ``"comma"``."""
     try:
         return TOKENIZERS[how](text)
     except KeyError:

@@ -50,11 +50,13 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, input_dir: str, output_dir: str, n: int = 1) -> DataFrame:
+    """Whitespace token counts of a folder as ``word<TAB>cnt`` in ``n`` sorted parts."""
     T.check_output_outside_inputs(spark, output_dir, [input_dir])
     return LJ.token_count_job(_listing(spark, input_dir), output_dir, "whitespace", input_dir, n)
 
 
 def comma_count(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Comma token counts of a folder as ``word<TAB>cnt`` in one sorted part."""
     T.check_output_outside_inputs(spark, output_dir, [input_dir])
     return LJ.token_count_job(_listing(spark, input_dir), output_dir, "comma", input_dir, 1)
 
@@ -99,6 +101,7 @@ def sorted_sum(
 
 
 def line_batches(spark: SparkSession, input_dir: str, output_dir: str, n: int = 1) -> DataFrame:
+    """Numbered lines of a folder with byte offsets, written as ``offset<TAB>line``."""
     T.check_output_outside_inputs(spark, output_dir, [input_dir])
     return LJ.line_batch_export(_listing(spark, input_dir), output_dir, input_dir, n)
 
@@ -108,10 +111,12 @@ def _routable(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def route(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Delimited lines (control files skipped) routed by the first character of field 2."""
     T.check_output_outside_inputs(spark, output_dir, [input_dir])
     return E.route_records_job(_routable(spark, input_dir), output_dir, folder=input_dir)
 
 
 def fan_out(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Routed text, plain text, SequenceFile and MapFile copies of a folder's delimited lines."""
     T.check_output_outside_inputs(spark, output_dir, [input_dir])
     return E.named_outputs_fanout_job(_routable(spark, input_dir), output_dir, folder=input_dir)

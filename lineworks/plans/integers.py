@@ -17,6 +17,7 @@ from lineworks.plans.tables import table
 
 
 def int_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``(set_id, n)`` rows of the stored integer sets."""
     return table(spark, data_dir, "int_sets").select("set_id", "n")
 
 

@@ -28,10 +28,12 @@ DEFAULT_SPLIT_SET = "kv_keys_15"
 
 
 def kv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``(path, line_no, line)`` rows of the stored key/value lines."""
     return table(spark, data_dir, "kv_lines").select("path", "line_no", "line")
 
 
 def split_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored boundary lists."""
     return table(spark, data_dir, "split_points")
 
 
@@ -44,6 +46,7 @@ def parsed(lines: DataFrame, folder: str | None = None) -> DataFrame:
 # ---------------------------------------------------------------- plain queries
 
 def read_key_values_of(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, key, value)`` of the distinct lines."""
     return R.key_values(lines).select("path", "line_no", "key", "value")
 
 
@@ -123,6 +126,7 @@ def key_sum_wrap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ranges
 
 def range_bucket_of(lines: DataFrame, bounds: list[str]) -> DataFrame:
+    """``(path, line_no, key, range_id)`` of the distinct lines under ``bounds``."""
     kv = R.key_values(lines)
     return O.range_bucket(kv, "key", bounds).select("path", "line_no", "key", "range_id")
 
@@ -189,7 +193,7 @@ def approx_range_boundaries(spark: SparkSession, data_dir: str, n: int = KEY_RAN
 # ---------------------------------------------------------------- jobs
 
 class InvalidValueError(ValueError):
-    pass
+    """A key/value line has no strict 32-bit integer value."""
 
 
 def first_invalid_line(lines: DataFrame, folder: str | None = None):

@@ -22,6 +22,7 @@ LANDING = "/landing/"
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listing of the landing tree (one row per file version)."""
     return table(spark, data_dir, "text_files").select(*L.LISTING_COLUMNS)
 
 
@@ -57,6 +58,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_by_file_of(files: DataFrame, folder: str = LANDING) -> DataFrame:
+    """``(path, word, cnt)`` for the current files below ``folder``."""
     lines = L.landing_lines(files, folder)
     return A.count_tokens(lines, "value", "whitespace", by=["path"])
 
@@ -67,6 +69,7 @@ def word_count_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_by_region_of(files: DataFrame, folder: str = LANDING) -> DataFrame:
+    """``(region, word, cnt)``; the region is the path segment after ``/landing/``."""
     lines = L.landing_lines(files, folder).withColumn("region", P.segment_after("path", LANDING))
     return A.count_tokens(lines, "value", "whitespace", by=["region"])
 
@@ -367,6 +370,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words_of(files: DataFrame, folder: str = LANDING, k: int = 100) -> DataFrame:
+    """``(word, est_cnt)`` for the ``k`` most frequent tokens, counts within 0.1% of all tokens."""
     from lineworks.operators.sketches import approx_top
 
     toks = A.tokenize(L.landing_lines(files, folder), "value", "whitespace")

@@ -15,4 +15,5 @@ __all__ = ["table", "spread"]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -83,6 +83,7 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 

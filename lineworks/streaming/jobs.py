@@ -143,6 +143,7 @@ def _manifest_batch(store: SnapshotStore, batch: DataFrame, batch_id: int, folde
 
 
 def streaming_file_manifest_into(spark: SparkSession, source: str, root: str, folder: str = LANDING) -> DataFrame:
+    """Keep the manifest of a listing stream in ``root``; returns files with lines."""
     store = SnapshotStore(spark, f"{root}/state")
     stream = stream_table(spark, source).select(*L.LISTING_COLUMNS)
     handle = _once_per_batch(lambda: _last_progress(store), lambda b, i: _manifest_batch(store, b, i, folder))
