@@ -7,6 +7,8 @@ read back from the output, so a caller sees exactly the stored result.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,11 +222,16 @@ def compress_requests(files: DataFrame, requests: DataFrame, output: str) -> Dat
     if len(codecs) > 1:
         # Several writes read the matched lines: decode once, spill to disk if large.
         matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
-    for codec in codecs:
+    def write(codec: str) -> None:
         part = matched.where(F.col("codec") == codec).select("request_id", "value")
         part.write.mode("overwrite").partitionBy("request_id").option("compression", codec).option(
             "lineSep", "\n"
         ).text(f"{output}/codec={codec}")
+
+    # One independent write per codec; submitted together they share the cores
+    # while the slower codecs finish.
+    with ThreadPoolExecutor(max_workers=max(1, len(codecs))) as pool:
+        list(pool.map(write, codecs))
     n_files = matched.groupBy("request_id").agg(F.count_distinct("path").alias("n_files"))
     if codecs:
         back = spark.read.schema("value string, codec string, request_id long").option("lineSep", "\n").text(output)
