@@ -122,3 +122,15 @@ def test_uncommitted_batch_output_is_ignored_then_replaced(spark, sf001, workdir
     assert as_dict(store.totals(), "word", "cnt") == before
     final = as_dict(run_cuts(store, files, cuts), "word", "cnt")
     assert final == as_dict(landing.landing_word_count(spark, sf001), "word", "cnt")
+
+
+def test_stream_quarantine_and_manifest_restart(spark, odd, workdir):
+    root = f"{workdir}/sums"
+    SJ.streaming_sum_by_key_into(spark, f"{odd}/kv_lines.parquet", root)
+    quarantined = {(r.path, r.line_no): r.reason for r in spark.read.parquet(f"{root}/quarantine").collect()}
+    batch = {(r.path, r.line_no): r.reason for r in keyvalues.kv_parse_quarantine(spark, odd).collect()}
+    assert quarantined == batch
+    source = f"{odd}/text_files.parquet"
+    first = {r.path: r.n_lines for r in SJ.streaming_file_manifest_into(spark, source, f"{workdir}/m").collect()}
+    again = {r.path: r.n_lines for r in SJ.streaming_file_manifest_into(spark, source, f"{workdir}/m").collect()}
+    assert first == again and first
