@@ -69,3 +69,9 @@ def test_line_batches_and_routing(spark, folders, workdir):
     _write(f"{folders}/csv/o2.csv", b"a,b\n")
     with pytest.raises(exports.MissingFieldError):
         file_jobs.route(spark, f"{folders}/csv", f"{workdir}/rt2")
+
+
+def test_empty_input_folder(spark, workdir):
+    os.makedirs(f"{workdir}/empty")
+    assert file_jobs.word_count(spark, f"{workdir}/empty", f"{workdir}/out").count() == 0
+    assert file_jobs.sorted_key_count(spark, f"{workdir}/empty", f"{workdir}/out2", n=4).count() == 0
