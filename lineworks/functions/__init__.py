@@ -1,0 +1 @@
+"""Column expressions: text splitting, integers, paths, codecs and file bytes."""

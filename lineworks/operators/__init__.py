@@ -1,0 +1 @@
+"""DataFrame operators: aggregates, range layouts and bounded-error sketches."""

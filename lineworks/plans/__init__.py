@@ -1,0 +1 @@
+"""Jobs and queries composed from the operators, over stored tables or real folders."""

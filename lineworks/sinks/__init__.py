@@ -1,0 +1 @@
+"""Outputs: key/value and routed text, compressed text, SequenceFile and MapFile."""

@@ -1,0 +1 @@
+"""Inputs: file listings and current versions, key/value and delimited records, real files."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs whose results survive restarts without double counting."""
