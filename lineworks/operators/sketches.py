@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lineworks.session import materialize
+
 
 def _summaries(col: str, epsilon: float, compact_every: int = 64):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -43,8 +45,13 @@ def heavy_hitters(df: DataFrame, col: str, epsilon: float) -> tuple[DataFrame, "
     """
     if not 0 < epsilon < 1:
         raise ValueError("epsilon must be in (0, 1)")
-    parts = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        _summaries(col, epsilon), "value string, cnt long, rows long"
+    # The summaries are small (at most 1/epsilon values per task); they are
+    # stored once so the total and the estimates do not run the tasks twice.
+    parts = materialize(
+        df.select(F.col(col).cast("string").alias(col)).mapInPandas(
+            _summaries(col, epsilon), "value string, cnt long, rows long"
+        ),
+        "frequency-summaries",
     )
     total = parts.agg(F.sum("rows").alias("n")).scalar()
     est = parts.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("cnt").alias("est"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks import session as S
 from lineworks.operators import aggregates as A
 from lineworks.plans.tables import table
 
@@ -73,7 +74,7 @@ def partkey_odd_occurrences_of(items: DataFrame) -> DataFrame:
     a second pass over the line items.
     """
     counts = A.value_counts(items, "l_partkey")
-    odd = counts.where(F.col("cnt") % 2 == 1)
+    odd = S.materialize(counts.where(F.col("cnt") % 2 == 1), "odd-part-keys")
     xor_all = odd.agg(F.coalesce(F.bit_xor("l_partkey"), F.lit(0).cast("long"))).scalar()
     return odd.select("l_partkey", "cnt", xor_all.cast("long").alias("xor_all"))
 

@@ -79,7 +79,9 @@ def hot_keys_of(lines: DataFrame, theta: float = 0.01) -> DataFrame:
     """
     if not 0 < theta <= 1:
         raise ValueError("theta must be in (0, 1]")
-    counts = R.key_values(lines).groupBy("key").agg(F.count(F.lit(1)).alias("n_lines"))
+    # Per-key counts are stored once: the line total and the report both read
+    # them, so the input is scanned and deduplicated a single time.
+    counts = S.materialize(R.key_values(lines).groupBy("key").agg(F.count(F.lit(1)).alias("n_lines")), "key-counts")
     total = counts.agg(F.sum("n_lines").alias("t")).scalar()
     hot = counts.where(F.col("n_lines") >= F.lit(theta) * total).withColumn(
         "share", F.col("n_lines") / total
@@ -146,10 +148,11 @@ def range_balance_of(lines: DataFrame, bounds: list[str]) -> DataFrame:
     """
     spark = lines.sparkSession
     per_key = R.key_values(lines).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    per_range = (
+    per_range = S.materialize(
         O.range_bucket(per_key, "key", bounds)
         .groupBy("range_id")
-        .agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_keys"))
+        .agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_keys")),
+        "range-counts",
     )
     k = len(bounds) + 1
     edges = spark.createDataFrame(
