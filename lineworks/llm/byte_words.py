@@ -57,14 +57,14 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
         first = last
 
 
-def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of true bytes, cut at row bounds, and each row's range of runs."""
+def runs(inside: np.ndarray, bounds: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of true bytes, cut at row bounds and before ``cuts``, and each row's range of runs."""
     if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
     begins, finishes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     finishes[:-1] &= ~inside[1:]
-    cuts = bounds[1:-1]
+    cuts = bounds[1:-1] if cuts is None else np.concatenate([bounds[1:-1], cuts])
     cuts = cuts[(cuts > 0) & (cuts < len(inside))]
     begins[cuts] = inside[cuts]
     finishes[cuts - 1] = inside[cuts - 1]

@@ -30,6 +30,8 @@ LANGUAGES = 1000
 CLASS_LIMIT, CLASS_SLACK = 0.14, 1.0
 WORD_LIMIT, WORD_SLACK = 0.20, 2.2
 
+HELD_WORDS = 2_000_000
+
 # Classes of bytes: other ASCII, a-z, A-Z, 0-9, white space, sentence marks, first byte of a longer character.
 CLASSES = 7
 _CLASS = np.zeros(256, np.uint8)
@@ -63,22 +65,26 @@ def _classes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and character classes of each batch, counted by language."""
+    """Words and character classes, counted by language over some 2 million words at a time."""
     for batch in batches:
         langs = batch.column(0).dictionary_encode()
         names, codes = langs.dictionary.to_pylist() + [None], langs.indices.fill_null(len(langs.dictionary)).to_numpy()
-        found, of, classes = [], [], np.zeros((len(names), CLASSES), np.int64)
+        found, of, classes, held = [], [], np.zeros((len(names), CLASSES), np.int64), 0
         for first, last, data, bounds in chunks(batch.column(1)):
             starts, ends, rows = runs(~IS_SPACE[data], bounds)
             found.append(hashes(data, starts, ends))
             of.append(np.repeat(codes[first:last], np.diff(rows)))
             np.add.at(classes, codes[first:last], _classes(data, bounds))
-        found, of = np.concatenate(found or [np.zeros(0, np.uint64)]), np.concatenate(of or [np.zeros(0, np.int64)])
-        for code, name in enumerate(names):
-            words, n = np.unique(found[of == code], return_counts=True)
-            words = np.concatenate([[_TOTAL], np.arange(CLASSES) + _FIRST_CLASS, words.view(np.int64)])
-            n = np.concatenate([[n.sum()], classes[code], n])
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(n), pa.string()), pa.array(words), pa.array(n)], ["lang", "word", "n"])
+            held += len(starts)
+            if held >= HELD_WORDS or last == len(batch):
+                found, of = np.concatenate(found), np.concatenate(of)
+                for code in np.flatnonzero(classes.any(axis=1)):
+                    words, n = np.unique(found[of == code], return_counts=True)
+                    words = np.concatenate([[_TOTAL], np.arange(CLASSES) + _FIRST_CLASS, words.view(np.int64)])
+                    n = np.concatenate([[n.sum()], classes[code], n])
+                    yield pa.RecordBatch.from_arrays([pa.array([names[code]] * len(n), pa.string()), pa.array(words), pa.array(n)], ["lang", "word", "n"])
+                found, of, held = [], [], 0
+                classes[:] = 0
 
 
 def language_references(documents: DataFrame) -> dict[str | None, tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -13,8 +13,8 @@ from __future__ import annotations
 import os
 import sys
 import types
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,67 +22,83 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lineworks.llm.byte_words import IS_SPACE, LOWER, chunks, hashes, runs
 from lineworks.llm.shared_files import new_file, open_file
 from lineworks.session import scratch_path
 
 END_ID = 2
 #: Stands for a null document id in the files.
 NO_ID = -(2**63)
-#: Words whose ids a Python worker keeps; beyond them it starts anew.
-KNOWN_WORDS = 1_000_000
+#: Distinct words whose ids a Python worker keeps, some 30 bytes each; beyond them it starts anew.
+KNOWN_PIECES = 3_000_000
 READ_IDS = 1 << 21
 
 _WRITTEN = "ids string, docs string, width long, n_docs long, n_tokens long"
 _READ = "doc_id long, start long, n_tokens long, ids binary"
 
 
-def _known_words(vocabulary: str) -> dict[bytes, bytes]:
-    """The words this Python worker has encoded, kept from task to task.
-
-    Functions sent to executors by value get new globals in every task, so the
-    words live in a module of the worker's own.
-    """
-    store = sys.modules.setdefault("_encoded_words", types.ModuleType("_encoded_words"))
-    if getattr(store, "vocabulary", None) != hash(vocabulary):
-        store.vocabulary, store.words = hash(vocabulary), {}
-    return store.words
-
-
 class WordEncoder:
-    """Encodes texts word by word, with each word's ids kept.
+    """Encodes texts, each distinct word once.
+
+    For tokenizers that ignore case, and that split at white space and between
+    a letter and a following comma or full stop; a piece's ids then don't
+    depend on its neighbours.  Pieces are known by a 64-bit hash.
 
-    For tokenizers that lower-case, and that split at white space and between
-    letters and punctuation, which makes a word's ids independent of its
-    neighbours.
+    Functions sent to executors by value get new globals in every task, so the
+    known pieces live in a module of the Python worker's own and serve its
+    later tasks too.
     """
 
-    def __init__(self, vocabulary: str, width: int) -> None:
+    def __init__(self, vocabulary: str, end_id: int) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.kind = np.dtype(f"<u{width}")
-        self.known = _known_words(vocabulary)
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known.clear()
-        stems = {}
-        for word in words:
-            text = word.decode("utf-8", "replace")
-            stems[word] = word[:-1] if text[-1] in ",." and text[-2:-1].isalpha() else word
-        new = list({*stems.values(), b",", b"."} - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([x.decode("utf-8", "replace") for x in new], add_special_tokens=False)
-        self.known.update((x, np.array(e.ids, self.kind).tobytes()) for x, e in zip(new, found))
-        self.known.update((word, self.known[stem] + self.known[word[-1:]]) for word, stem in stems.items() if word != stem)
-
-    def encode(self, text: bytes) -> bytes:
-        """Ids of a text, as the tokenizer gives them for the whole text."""
-        # Lower-casing first leaves fewer words, but could make a special token's string.
-        words = (text if b"<|" in text else text.lower()).split()
-        if new := {x for x in words if x not in self.known}:
-            self._learn(new)
-            if not self.known.keys() >= set(words):
-                self._learn(set(words) - self.known.keys())
-        return b"".join(map(self.known.__getitem__, words))
+        self.store = sys.modules.setdefault("_encoded_pieces", types.ModuleType("_encoded_pieces"))
+        self.end_id = end_id
+        if getattr(self.store, "of", None) != (hash(vocabulary), end_id):
+            self.store.of = hash(vocabulary), end_id
+            self._forget()
+
+    def _forget(self) -> None:
+        """Start with the end id alone, at the first place of the pool of ids."""
+        self.store.keys, self.store.pool = np.zeros(0, np.uint64), np.array([self.end_id], np.uint32)
+        self.store.first, self.store.count = np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+
+    def _places(self, keys: np.ndarray, piece: Callable[[int], str]) -> np.ndarray:
+        """Where the store has each of the sorted keys; ``piece`` gives the text of one that it lacks."""
+        store = self.store
+        at = np.searchsorted(store.keys, keys)
+        new = np.flatnonzero(np.append(store.keys, np.uint64(0))[at] != keys) if len(store.keys) else np.arange(len(keys))
+        if not len(new):
+            return at
+        if len(store.keys) and len(store.keys) + len(new) > KNOWN_PIECES:
+            self._forget()
+            return self._places(keys, piece)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([piece(i) for i in new.tolist()], add_special_tokens=False)]
+        count = np.fromiter(map(len, found), np.uint32, len(found))
+        first = len(store.pool) + np.cumsum(count) - count
+        store.pool = np.append(store.pool, np.fromiter(chain.from_iterable(found), np.uint32))
+        store.keys, store.count = np.insert(store.keys, at[new], keys[new]), np.insert(store.count, at[new], count)
+        store.first = np.insert(store.first, at[new], first.astype(np.uint32))
+        return np.searchsorted(store.keys, keys)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of consecutive texts, the end id after each, and the number of ids of each text."""
+        for _, _, data, bounds in chunks(texts):
+            # Lower-casing first leaves fewer pieces, but could make the string of a special token.
+            if not np.any((data[:-1] == ord("<")) & (data[1:] == ord("|"))):
+                data = LOWER[data]
+            marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+            marks = marks[marks >= 2]
+            before = data[marks - 1]
+            accented = (data[marks - 2] == 0xC3) & (before != 0x97) & (before != 0xB7)
+            starts, ends, rows = runs(~IS_SPACE[data], bounds, marks[(before >= 97) & (before <= 122) | accented])
+            keys, example, which = np.unique(hashes(data, starts, ends), return_index=True, return_inverse=True)
+            at = self._places(keys, lambda i: data[starts[example[i]] : ends[example[i]]].tobytes().decode())
+            first = np.insert(self.store.first[at][which].astype(np.int64), rows[1:], 0)
+            count = np.insert(self.store.count[at][which].astype(np.int64), rows[1:], 1)
+            total = np.cumsum(count)
+            ids = self.store.pool[np.repeat(first - total + count, count) + np.arange(total[-1])]
+            yield ids, np.diff(total[rows[1:] + np.arange(len(rows) - 1)], prepend=0)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> None:
@@ -98,22 +114,23 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     width = 2 if max(Tokenizer.from_str(vocabulary).get_vocab_size(), end_id + 1) <= 2**16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(vocabulary, width), end_id.to_bytes(width, "little")
-        ids = None
-        rows, total = [], 0
+        encoder, kind = WordEncoder(vocabulary, end_id), np.dtype(f"<u{width}")
+        ids, rows, total = None, [], 0
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
+            names = batch.column(0).fill_null(NO_ID).to_numpy()
+            for found, counts in encoder.encode(batch.column(1)):
                 if ids is None:
                     ids_path, ids = new_file(folder, ".ids")
-                found = encoder.encode(text.as_py() or b"") + end
-                ids.write(found)
-                rows.append((NO_ID if doc is None else doc, total, total := total + len(found) // width))
+                ids.write(found.astype(kind).tobytes())
+                ends = total + np.cumsum(counts)
+                rows.append(np.stack([names[: len(counts)], ends - counts, ends], axis=1))
+                names, total = names[len(counts) :], int(ends[-1])
         if ids is not None:
             ids.close()
             docs_path, docs = new_file(folder, ".docs")
-            docs.write(np.array(rows, "<i8").tobytes())
+            docs.write(np.concatenate(rows).astype("<i8").tobytes())
             docs.close()
-            values = ids_path, docs_path, width, len(rows), total
+            values = ids_path, docs_path, width, sum(map(len, rows)), total
             yield pa.RecordBatch.from_pylist([dict(zip(("ids", "docs", "width", "n_docs", "n_tokens"), values))])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
