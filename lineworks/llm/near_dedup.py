@@ -10,13 +10,14 @@ documents form groups.
    similarity 0.75 share at least one of the 32 keys except five times in a
    million.  Only the low two bits of each minimum are kept beside the keys;
    they pack into four longs.
-3. In every bucket of nodes with the same key each node is paired with one
-   leader.  Pairs whose packed bits agree too little for 0.75, after taking
-   off the matches that two bits give by chance, go; the others are confirmed
-   on the full shingle sets, and a distributed union-find joins them.
-4. Where a bucket still holds several groups, its remaining pairs across
-   groups go through the same tests.  A large group of copies thus costs a
-   pair per node, and no link between different groups is lost.
+3. Every bucket of nodes with the same key draws a leader.  Pairs of a node
+   and a leader whose packed bits agree too little for 0.75, after taking off
+   the matches that two bits give by chance, go.  The three closest leaders
+   of each node are confirmed on the full shingle sets, and a distributed
+   union-find joins them.  A large group of copies thus costs three pairs a
+   node.
+4. Where a bucket still holds several groups, its pairs across groups go
+   through the same tests, so no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -37,8 +38,10 @@ BANDS, BAND_ROWS = 32, 4
 MINIMA = BANDS * BAND_ROWS
 BITS = 2
 PACKED = MINIMA * BITS // 64
-#: Lanes of packed bits that must agree: five standard deviations under what a similarity of 0.75 gives.
-LEAST_MATCHES = 82
+#: Lanes of packed bits that must agree: four standard deviations under what a similarity of 0.75 gives.
+LEAST_MATCHES = 86
+#: Leaders of its buckets that a node is first compared with.
+CLOSEST = 3
 
 _RANDOM = np.random.default_rng(75)
 _FLIP = _RANDOM.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32)
@@ -138,18 +141,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     nodes = materialize(nodes, "nodes")
     entries = nodes.select("set_id", F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = entries.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "set_id"), "set_id"))["set_id"].alias("leader"), F.count("*").alias("n"))
+    buckets = buckets.where("n > 1").drop("n")
     shared = materialize(entries.join(materialize(buckets, "buckets"), "key"), "shared")
 
     marks = nodes.select("set_id", "n_shingles", *bits)
     pairs = shared.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
     pairs = pairs.join(marks.alias("x"), F.col("a") == F.col("x.set_id")).join(marks.alias("y"), F.col("b") == F.col("y.set_id"))
-    links = _links(docs, nodes, pairs.where(_alike("x", "y")).select("a", "b"))
+    closest = F.slice(F.sort_array(F.collect_list(F.struct(_matches("x", "y"), "a")), asc=False), 1, CLOSEST)
+    pairs = pairs.where(_alike("x", "y")).groupBy("b").agg(closest.alias("closest")).select(F.explode("closest.a").alias("a"), "b")
+    links = _links(docs, nodes, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = components(links)
 
     of_set = groups.select(F.col("node").alias("set_id"), F.col("root").alias("of"))
     of_leader = groups.select(F.col("node").alias("leader"), F.col("root").alias("of_leader"))
-    placed = shared.where("set_id != leader").join(of_set, "set_id", "left").join(of_leader, "leader", "left")
+    placed = shared.join(of_set, "set_id", "left").join(of_leader, "leader", "left")
     placed = placed.select("key", "set_id", F.coalesce("of", "set_id").alias("of"), F.coalesce("of_leader", "leader").alias("of_leader"))
     open_keys = materialize(placed.where("of != of_leader").select("key").distinct(), "open")
     placed = materialize(placed.join(open_keys, "key").join(marks, "set_id"), "placed")

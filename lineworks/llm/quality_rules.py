@@ -52,16 +52,16 @@ _JUDGED = (
 _TOTAL, _FIRST_CLASS = 0, 1
 
 
-def _by_row(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def row_counts(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many true marks each row has."""
     return np.diff(np.searchsorted(np.flatnonzero(marks), bounds))
 
 
-def _classes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def character_classes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A row's characters by class."""
     kinds = _CLASS[data]
     kinds[_INNER[data]] = CLASSES
-    return np.stack([_by_row(kinds == k, bounds) for k in range(CLASSES)], axis=1)
+    return np.stack([row_counts(kinds == k, bounds) for k in range(CLASSES)], axis=1)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, ends, rows = runs(~IS_SPACE[data], bounds)
             found.append(hashes(data, starts, ends))
             of.append(np.repeat(codes[first:last], np.diff(rows)))
-            np.add.at(classes, codes[first:last], _classes(data, bounds))
+            np.add.at(classes, codes[first:last], character_classes(data, bounds))
             held += len(starts)
             if held >= HELD_WORDS or last == len(batch):
                 found, of = np.concatenate(found), np.concatenate(of)
@@ -124,7 +124,7 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(apart / 2, 0, 1))
 
 
-def _repeated(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def repeated_words(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Words of each row that lie in three-word windows which the row has twice or more."""
     n = len(words)
     covered = np.zeros(n + 2, bool)
@@ -137,7 +137,7 @@ def _repeated(words: np.ndarray, rows: np.ndarray) -> np.ndarray:
         twice = np.concatenate([order[1:][same], order[:-1][same]])
         for k in range(3):
             covered[twice + k] = True
-    return _by_row(covered[:n], rows)
+    return row_counts(covered[:n], rows)
 
 
 def _repeated_lines(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -157,7 +157,7 @@ def _figures(langs: pa.Array, texts: pa.Array, references: dict) -> dict[str, np
     langs, columns = np.array(langs.to_pylist(), object), []
     for first, last, data, bounds in chunks(texts):
         starts, ends, rows = runs(~IS_SPACE[data], bounds)
-        words, classes = hashes(data, starts, ends), _classes(data, bounds)
+        words, classes = hashes(data, starts, ends), character_classes(data, bounds)
         far = np.zeros((2, last - first))
         for lang in set(langs[first:last]):
             usual, common, shares = references.get(lang, references[None])
@@ -173,7 +173,7 @@ def _figures(langs: pa.Array, texts: pa.Array, references: dict) -> dict[str, np
             counts = np.bincount(place[place >= 0] * bins + at, minlength=len(own) * bins).reshape(-1, bins)
             far[1, own] = distance(counts, shares)
         letters = classes.sum(axis=1) - classes[:, 4]
-        columns.append([np.diff(rows), letters, _by_row(_SYMBOL[data], bounds), _repeated_lines(data, bounds), _repeated(words, rows), *far])
+        columns.append([np.diff(rows), letters, row_counts(_SYMBOL[data], bounds), _repeated_lines(data, bounds), repeated_words(words, rows), *far])
     names = [x.split()[0] for x in _JUDGED.split(", ")[1:8]]
     out = dict(zip(names, (np.concatenate(x) for x in zip(*columns)))) if columns else {x: np.zeros(0, np.int64) for x in names}
     n = out["n_words"]
