@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.llm.byte_words import mixed, shingle_sets
-from lineworks.llm.components import components
+from lineworks.llm.similar_groups import similar_groups
 from lineworks.session import materialize
 
 SIMILARITY_PERCENT = 75
@@ -40,8 +40,6 @@ BITS = 2
 PACKED = MINIMA * BITS // 64
 #: Lanes of packed bits that must agree: four standard deviations under what a similarity of 0.75 gives.
 LEAST_MATCHES = 86
-#: Leaders of its buckets that a node is first compared with.
-CLOSEST = 3
 
 _RANDOM = np.random.default_rng(75)
 _FLIP = _RANDOM.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32)
@@ -140,33 +138,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_doc"), *(F.first(c).alias(c) for c in ("n_shingles", "keys", *bits))
     )
     nodes = materialize(nodes, "nodes")
-    entries = nodes.select("set_id", F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "set_id"), "set_id"))["set_id"].alias("leader"), F.count("*").alias("n"))
-    buckets = buckets.where("n > 1").drop("n")
-    shared = materialize(entries.join(materialize(buckets, "buckets"), "key"), "shared")
-
-    marks = nodes.select("set_id", "n_shingles", *bits)
-    pairs = shared.where("set_id != leader").select(F.col("leader").alias("a"), F.col("set_id").alias("b")).distinct()
-    pairs = pairs.join(marks.alias("x"), F.col("a") == F.col("x.set_id")).join(marks.alias("y"), F.col("b") == F.col("y.set_id"))
-    closest = F.slice(F.sort_array(F.collect_list(F.struct(_matches("x", "y"), "a")), asc=False), 1, CLOSEST)
-    pairs = pairs.where(_alike("x", "y")).groupBy("b").agg(closest.alias("closest")).select(F.explode("closest.a").alias("a"), "b")
-    links = _links(docs, nodes, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = components(links)
-
-    of_set = groups.select(F.col("node").alias("set_id"), F.col("root").alias("of"))
-    of_leader = groups.select(F.col("node").alias("leader"), F.col("root").alias("of_leader"))
-    placed = shared.join(of_set, "set_id", "left").join(of_leader, "leader", "left")
-    placed = placed.select("key", "set_id", F.coalesce("of", "set_id").alias("of"), F.coalesce("of_leader", "leader").alias("of_leader"))
-    open_keys = materialize(placed.where("of != of_leader").select("key").distinct(), "open")
-    placed = materialize(placed.join(open_keys, "key").join(marks, "set_id"), "placed")
-    outside, others = placed.where("of != of_leader").alias("x"), placed.alias("y")
-    once = (F.col("y.of") == F.col("y.of_leader")) | (F.col("x.set_id") < F.col("y.set_id"))
-    across = outside.join(others, (F.col("x.key") == F.col("y.key")) & (F.col("x.of") != F.col("y.of")) & once & _alike("x", "y"))
-    more = _links(docs, nodes, across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
-
-    found = nodes.select("set_id", "first_doc").join(groups.toDF("set_id", "root"), "set_id", "left")
+    groups = similar_groups(nodes, ["n_shingles", *bits], _alike, _matches, lambda pairs: _links(docs, nodes, pairs))
+    found = nodes.select("set_id", "first_doc").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     found = found.withColumn("root", F.coalesce("root", "set_id"))
     ids = found.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     found = materialize(found.join(ids, "root").select("set_id", "component_id"), "groups")
