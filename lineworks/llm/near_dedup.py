@@ -6,10 +6,10 @@ whose sets have a Jaccard similarity of 0.75 or more are linked, and linked
 documents form groups.
 
 1. Documents with equal sets collapse to one node, however many there are.
-2. Each node keeps 128 minima.  Four minima make a band key, so two nodes of
-   similarity 0.75 share at least one of the 32 keys except five times in a
-   million.  Only the low two bits of each minimum are kept beside the keys;
-   they pack into four longs.
+2. Each node gets 512 minima.  Four of the first 128 make a band key, so two
+   nodes of similarity 0.75 share at least one of the 32 keys except five times
+   in a million.  Only the low two bits of each minimum are kept beside the
+   keys; they pack into 16 longs.
 3. Every bucket of nodes with the same key draws a leader.  Pairs of a node
    and a leader whose packed bits agree too little for 0.75, after taking off
    the matches that two bits give by chance, go.  The three closest leaders
@@ -35,11 +35,11 @@ from lineworks.session import materialize
 
 SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
-MINIMA = BANDS * BAND_ROWS
+MINIMA = 512
 BITS = 2
 PACKED = MINIMA * BITS // 64
 #: Lanes of packed bits that must agree: four standard deviations under what a similarity of 0.75 gives.
-LEAST_MATCHES = 86
+LEAST_MATCHES = 380
 
 _RANDOM = np.random.default_rng(75)
 _FLIP = _RANDOM.integers(0, 2**32, (MINIMA, 1), dtype=np.uint32)
@@ -53,8 +53,8 @@ def minima(found: np.ndarray) -> np.ndarray:
     """The least value of the set under each of the hash functions."""
     short = (found >> np.uint64(32)).astype(np.uint32)
     out = np.full(MINIMA, 2**32 - 1, np.uint32)
-    for at in range(0, len(short), 4096):
-        np.minimum(out, ((short[at : at + 4096] ^ _FLIP) * _TIMES).min(axis=1), out=out)
+    for at in range(0, len(short), 1024):
+        np.minimum(out, ((short[at : at + 1024] ^ _FLIP) * _TIMES).min(axis=1), out=out)
     return out
 
 
@@ -71,7 +71,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(set_id(found) if len(found) else None)
             least.append(minima(found))
         least = np.array(least, np.uint32).reshape(-1, MINIMA)
-        pairs = least.view(np.uint64).reshape(-1, BANDS, 2)
+        pairs = np.ascontiguousarray(least[:, : BANDS * BAND_ROWS]).view(np.uint64).reshape(-1, BANDS, 2)
         keys = mixed(pairs[:, :, 0] * _BAND[0] + pairs[:, :, 1] * _BAND[1] + _BAND[2]).view(np.int64)
         low = np.packbits(np.stack([least & 1, least >> 1 & 1], 2).astype(np.uint8).reshape(len(least), -1), axis=1)
         packed = np.ascontiguousarray(low).view(np.int64).reshape(-1, PACKED)
