@@ -73,6 +73,10 @@ def _inflate(fmt: pd.Series, data: pd.Series) -> pd.Series:
     return pd.Series([_inflate_one(f, d) for f, d in zip(fmt, data)], dtype=object)
 
 
+# Keeps the optimizer from copying the step into every expression that reads its result.
+_inflate = _inflate.asNondeterministic()
+
+
 def decompressed(path: str | Column, content: str | Column) -> Column:
     """The file's bytes after decompression chosen by its extension."""
     path, content = col_of(path), col_of(content)

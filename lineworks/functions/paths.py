@@ -94,7 +94,7 @@ def glob_to_regex(glob: str) -> str:
             if negate:
                 body = body[1:]
             body = body.replace("\\", "\\\\").replace("[", "\\[")
-            out.append(f"[{'^' if negate else ''}{body}]")
+            out.append(f"[{'^/' if negate else ''}{body}]")
             i = end + 1
             continue
         elif c == "{":

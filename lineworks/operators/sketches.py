@@ -1,61 +1,33 @@
-"""Approximate counting with bounded error.
+"""Frequent values with bounded error, from Spark's ``approx_top_k`` sketches.
 
-``heavy_hitters`` is a mergeable frequency summary: every task counts its own
-values and forwards only those above ``epsilon`` of its row count, together
-with that row count.  Summing the forwarded counts per value underestimates
-each true count by at most ``epsilon * N`` overall (each task drops at most
-``epsilon`` of its own rows per value), while the shuffle carries at most
-``1/epsilon`` values per task instead of every distinct value.
+Tasks keep a sketch of a fixed number of values each, so neither memory nor
+the shuffle grows with the distinct values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.session import materialize
+#: Values that Spark's sketch can track.
+MOST_TRACKED = 1_000_000
 
 
-def _summaries(col: str, epsilon: float, compact_every: int = 64):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: list[pd.Series] = []
-        total = 0
-        for batch in batches:
-            vc = batch[col].value_counts(dropna=True)
-            total += int(vc.sum())
-            parts.append(vc)
-            if len(parts) >= compact_every:
-                parts = [pd.concat(parts).groupby(level=0).sum()]
-        counts = pd.concat(parts).groupby(level=0).sum() if parts else pd.Series(dtype="int64")
-        kept = counts[counts > epsilon * total]
-        out = pd.DataFrame({"value": kept.index.astype(object), "cnt": kept.to_numpy(dtype="int64"), "rows": 0})
-        yield pd.concat([out, pd.DataFrame({"value": [None], "cnt": [0], "rows": [total]})], ignore_index=True)
+def frequent_values(df: DataFrame, col: str, k: int, epsilon: float) -> DataFrame:
+    """``(value, est, total)`` for the ``k`` values with the largest estimates.
 
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, col: str, epsilon: float) -> tuple[DataFrame, "F.Column"]:
-    """``(value, est)`` for values that may exceed ``epsilon`` of the rows, and N.
-
-    ``est`` is never above the true count and at most ``epsilon * N`` below
-    it.  N (all non-NULL rows) is returned as a scalar-subquery column.
+    Each estimate is within ``epsilon`` of all non-NULL rows, whose number is
+    ``total``.  The sketch's error is at most 3.5 rows in as many as it has
+    places, of which it fills three quarters.
     """
-    if not 0 < epsilon < 1:
-        raise ValueError("epsilon must be in (0, 1)")
-    # The summaries are small (at most 1/epsilon values per task); they are
-    # stored once so the total and the estimates do not run the tasks twice.
-    parts = materialize(
-        df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-            _summaries(col, epsilon), "value string, cnt long, rows long"
-        ),
-        "frequency-summaries",
-    )
-    total = parts.agg(F.sum("rows").alias("n")).scalar()
-    est = parts.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("cnt").alias("est"))
-    return est, total
+    tracked = max(k, ceil(4 / epsilon)) if 0 < epsilon < 1 else 0
+    if not 0 < tracked <= MOST_TRACKED:
+        raise ValueError(f"epsilon must be in [{4 / MOST_TRACKED}, 1) and k at most {MOST_TRACKED}")
+    value = F.col(col).cast("string")
+    found = df.select(value.alias("value")).agg(F.expr(f"approx_top_k(value, {k}, {tracked})").alias("top"), F.count("value").alias("total"))
+    return found.select(F.explode("top").alias("top"), "total").select(F.col("top.item").alias("value"), F.col("top.count").alias("est"), "total")
 
 
 def approx_top(df: DataFrame, col: str, k: int = 100, epsilon: float = 0.0005) -> DataFrame:
@@ -65,9 +37,7 @@ def approx_top(df: DataFrame, col: str, k: int = 100, epsilon: float = 0.0005) -
     true count clears the k-th largest count by ``2 * epsilon * N`` are
     always listed and none more than that below it are.
     """
-    est, _ = heavy_hitters(df, col, epsilon)
-    # A top-k (each task keeps its best k, then they are merged), not a global sort.
-    return est.orderBy(F.col("est").desc(), F.col("value")).limit(k).select("value", F.col("est").alias("est_cnt"))
+    return frequent_values(df, col, k, epsilon).select("value", F.col("est").alias("est_cnt"))
 
 
 def approx_frequent(df: DataFrame, col: str, theta: float, epsilon: float) -> DataFrame:
@@ -76,6 +46,8 @@ def approx_frequent(df: DataFrame, col: str, theta: float, epsilon: float) -> Da
     Every value with true share >= theta is listed, none with true share below
     ``theta - epsilon``, and each share is within ``epsilon``.
     """
-    est, total = heavy_hitters(df, col, epsilon / 2)
-    share = F.col("est") / total
-    return est.where(share >= F.lit(theta - epsilon / 2)).select("value", share.alias("est_share"))
+    # No more values than this can have an estimate that large.
+    k = ceil(1 / (theta - epsilon)) + 1
+    share = F.col("est") / F.col("total")
+    found = frequent_values(df, col, k, epsilon / 2)
+    return found.where(share >= F.lit(theta - epsilon / 2)).select("value", share.alias("est_share"))

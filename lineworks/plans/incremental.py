@@ -72,6 +72,10 @@ class WordTotals:
         rows = df.collect() if df is not None else []
         return rows[0].asDict() if rows else None
 
+    def processed(self) -> DataFrame:
+        """``(file_id)`` of every listing row applied so far."""
+        return self._log("processed").select("file_id")
+
     def totals(self) -> DataFrame:
         deltas = self._log("deltas")
         if deltas is None:
@@ -93,6 +97,7 @@ class WordTotals:
         A.count_tokens(lines, "value", "whitespace", by=["file_id"]).write.mode("overwrite").parquet(
             f"{self.root}/file_words/seq={seq}"
         )
+        batch.select("file_id").write.mode("overwrite").parquet(f"{self.root}/processed/seq={seq}")
         new_words = spark.read.parquet(f"{self.root}/file_words/seq={seq}")
 
         delta = new_words.select("word", F.col("cnt").alias("delta"))
@@ -121,10 +126,16 @@ def run_cuts(store: WordTotals, files: DataFrame, cuts: list[datetime], folder:
     """Apply the listing in batches ``(T_{i-1}, T_i]`` by ``modified_at``.
 
     Cuts already recorded in the store are skipped, so a rerun after a stop
-    resumes at the first unprocessed batch.
+    resumes at the first unprocessed batch.  Files of an earlier cut that were
+    listed after it was applied are found by their ids and applied first.
     """
     done = store.progress()
     previous = done["cut"] if done else None
+    if previous is not None:
+        earlier = files.where(F.col("modified_at") <= F.lit(previous))
+        late = earlier.join(store.processed(), "file_id", "left_anti").select(*files.columns)
+        if not late.select("file_id").isEmpty():
+            store.apply(late, folder, progress={"cut": previous})
     for cut in sorted(cuts):
         if previous is not None and cut <= previous:
             continue

@@ -8,7 +8,6 @@ with a reason; totals are 64-bit so a hot key cannot wrap.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -228,6 +227,14 @@ def write_sorted(df: DataFrame, output: str, key: str, value: str, bounds: list[
     T.write_key_values(laid, output, key, value, mode="overwrite")
 
 
+def _ranges_of(splits: DataFrame, split_set: str, n_ranges: int | None) -> list[str]:
+    """The bounds of a stored set; a range count that doesn't fit them is an error."""
+    bounds = O.bounds_of(splits, split_set)
+    if n_ranges is not None and n_ranges != len(bounds) + 1:
+        raise ValueError(f"boundary set {split_set} has {len(bounds) + 1} ranges, not {n_ranges}")
+    return bounds
+
+
 def sorted_key_token_count_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -235,9 +242,10 @@ def sorted_key_token_count_job(
     output: str,
     folder: str = COUNTS,
     split_set: str = DEFAULT_SPLIT_SET,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Count comma tokens of the keys and write ``word<TAB>cnt`` globally sorted."""
-    bounds = O.bounds_of(splits, split_set)
+    bounds = _ranges_of(splits, split_set, n_ranges)
     counts = sorted_key_token_count(lines, bounds, folder)
     write_sorted(counts, output, "word", "cnt", bounds)
     back = T.read_key_values(spark, output, "word", "cnt")
@@ -257,6 +265,7 @@ def sorted_sum_by_key_job(
     output: str,
     folder: str = COUNTS,
     split_set: str = DEFAULT_SPLIT_SET,
+    n_ranges: int | None = None,
 ) -> DataFrame:
     """Sum strict integer values per key and write ``key<TAB>total`` globally sorted.
 
@@ -264,7 +273,7 @@ def sorted_sum_by_key_job(
     anything is written.  The validation is a distributed filter and the
     driver only sees the first offending line.
     """
-    bounds = O.bounds_of(splits, split_set)
+    bounds = _ranges_of(splits, split_set, n_ranges)
     first_invalid = first_invalid_line(lines, folder)
     if first_invalid is not None:
         b = first_invalid
@@ -291,16 +300,13 @@ def validated_sum_by_key_job(
     Parquet with the reason.  Returns ``(key, total, n_values)`` read from the
     stored result table.
     """
-    # Both outputs read the deduplicated lines: keep them (spilling to disk)
-    # instead of repeating the replay-removal shuffle.
+    # Each output filters first and so removes the replays of its own lines only.
     rows = parsed(lines, folder).select("path", "line_no", "line", "key", "n", "reason")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     rows.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason").write.mode(
         "overwrite"
     ).parquet(f"{output}/quarantine")
     totals = A.sum_by_key(rows.where(F.col("n").isNotNull()), "key", "n", with_count=True)
     totals.write.mode("overwrite").parquet(f"{output}/table")
-    rows.unpersist()
     stored = spark.read.parquet(f"{output}/table")
     ranged = stored.repartitionByRange(n_ranges, "key") if n_ranges else stored.repartitionByRange("key")
     laid = ranged.sortWithinPartitions("key")
@@ -308,6 +314,36 @@ def validated_sum_by_key_job(
     return stored
 
 
+def sorted_sum_by_key_validated_job(
+    lines: DataFrame,
+    splits: DataFrame,
+    output: str,
+    folder: str = COUNTS,
+    split_set: str = DEFAULT_SPLIT_SET,
+    n_ranges: int | None = None,
+) -> DataFrame:
+    """Totals of valid values in stored ranges; invalid lines are set aside.
+
+    Writes ``totals/`` with one sorted part of ``key<TAB>total`` lines per
+    range, and ``quarantine/`` as Parquet with the reason.  Returns
+    ``(key, total, range_id)`` as read back.
+    """
+    bounds = _ranges_of(splits, split_set, n_ranges)
+    rows = parsed(lines, folder)
+    invalid = rows.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+    invalid.write.mode("overwrite").parquet(f"{output}/quarantine")
+    totals = A.sum_by_key(rows.where(F.col("n").isNotNull()), "key", "n")
+    write_sorted(O.range_bucket(totals, "key", bounds), f"{output}/totals", "key", "total", bounds)
+    back = T.read_key_values(lines.sparkSession, f"{output}/totals", "key", "total")
+    return O.range_bucket(back.withColumn("total", F.col("total").cast("long")), "key", bounds)
+
+
+def sorted_sum_by_key_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted per-key totals of the valid values in scratch space."""
+    out = S.scratch_path(spark, "sorted-sum-validated")
+    return sorted_sum_by_key_validated_job(kv_lines(spark, data_dir), split_points(spark, data_dir), out)
+
+
 def validated_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-key 64-bit totals of the valid values, invalid lines set aside."""
     out = S.scratch_path(spark, "validated-sum-by-key")

@@ -190,19 +190,12 @@ def _ancestors(path: str) -> F.Column:
     )
 
 
-# Largest number of valid requests joined by broadcasting the request table;
-# beyond it the match is a shuffle join.
-REQUEST_BROADCAST_LIMIT = 100_000
-
-
 def compress_requests(files: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Carry out every valid request: its folder's lines rewritten with its codec.
 
-    Requests are matched to files by an equi-join on ancestor folders (each
-    file lists its few ancestors).  The request table is broadcast after its
-    row count is checked, so the lines keep their scan partitioning and every
-    write runs with full parallelism; a request table above the limit is
-    joined with a shuffle instead.  All requests that share a codec are
+    Requests are matched to paths first, by an equi-join on the few ancestor
+    folders of each path, and only matched files are decoded, once each.  All
+    requests that share a codec are
     written by one job into ``codec=<c>/request_id=<id>/`` folders.  Returns
     ``(request_id, extension, n_files, n_lines)``.
     """
@@ -213,11 +206,11 @@ def compress_requests(files: DataFrame, requests: DataFrame, output: str) -> Dat
     wanted = valid.select(
         "request_id", "codec", "extension", F.regexp_replace("input_dir", "/+\\z", "").alias("folder")
     )
-    n_requests = wanted.count()
-    matcher = F.broadcast(wanted) if n_requests <= REQUEST_BROADCAST_LIMIT else wanted
-    lines = L.landing_lines(files, "/", keep=["path"])
-    tagged = lines.select("path", "value", F.explode(_ancestors("path")).alias("folder"))
-    matched = tagged.join(matcher, "folder").select("request_id", "codec", "path", "value")
+    current = L.landing_files(files, "/")
+    folders = current.select("path", F.explode(_ancestors("path")).alias("folder"))
+    asked = S.materialize(folders.join(wanted, "folder").select("request_id", "codec", "path"), "asked-paths")
+    chosen = current.select(*L.LISTING_COLUMNS).join(asked.select("path").distinct(), "path", "left_semi")
+    matched = L.explode_lines(L.decode_files(chosen)).join(asked, "path").select("request_id", "codec", "path", "value")
     codecs = [r["codec"] for r in wanted.select("codec").distinct().collect()]
     if len(codecs) > 1:
         # Several writes read the matched lines: decode once, spill to disk if large.

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from lineworks.functions import content as C
 from lineworks.functions import paths as P
 from lineworks.functions.text import split_lines
+from lineworks.session import materialize
 from lineworks.sources.spread import spread
 
 DEFAULT_FOLDER = "/landing/"
@@ -82,12 +83,12 @@ def superseded_ids(listing: DataFrame) -> DataFrame:
 def current_files(listing: DataFrame) -> DataFrame:
     """Only the current version of every path.
 
-    Superseded versions are removed with an anti join on their ids.  That side
-    is small (re-uploads are rare), so adaptive execution broadcasts it once
-    its real size is known, and the wide rows with file bytes are never
-    shuffled; if re-uploads were common the plan stays a sort-merge join.
+    The ids of superseded versions are stored first, so that their size is
+    known when the anti join is planned.  Few ids are broadcast, and the file
+    bytes stay where they are; very many make it a shuffle join.
     """
-    return listing.join(superseded_ids(listing), on="file_id", how="left_anti")
+    superseded = materialize(superseded_ids(listing), "superseded")
+    return listing.join(superseded, on="file_id", how="left_anti")
 
 
 def select_folder(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
@@ -98,8 +99,8 @@ def select_folder(files: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
 def decode_files(files: DataFrame) -> DataFrame:
     """Add ``raw`` (decompressed bytes) and ``text`` (repaired UTF-8, no BOM).
 
-    Decoding and everything after it is CPU-heavy, so rows are spread over
-    all cores first when the input arrives in fewer partitions than that.
+    Decoding is CPU-heavy, so the session may have the rows of small tables
+    spread first (see ``sources.spread``).
     """
     raw = C.decompressed("path", "content")
     return spread(files).withColumn("raw", raw).withColumn("text", C.decoded_text("raw"))

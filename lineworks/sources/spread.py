@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Session setting: how many partitions rows are dealt to before decoding and tokenising.
+SPREAD_CONF = "spark.lineworks.spreadPartitions"
+
 
 def spread(df: DataFrame) -> DataFrame:
-    """Re-spread rows round-robin when the scan gives fewer tasks than cores.
+    """Deal rows round-robin to the partitions that the session asks for, if it does.
 
-    A small table stored as one Parquet row group is read by a single task,
-    which leaves every other core idle during decoding and tokenising.  The
-    check is made on the planned partition count, so on large inputs (many
-    row groups, many tasks) nothing is added to the plan.
+    Off by default, as a scan of a large table has tasks enough.  It serves
+    small tables stored as one Parquet row group, which a single task reads.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        planned = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the plan as it is.
-        return df
-    return df.repartition(target) if planned < target else df
+    partitions = df.sparkSession.conf.get(SPREAD_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

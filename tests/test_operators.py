@@ -157,8 +157,8 @@ def test_replayed_rows_law(spark, odd):
     assert lines.count() - replays == R.distinct_lines(lines).count()
 
 
-def test_heavy_hitter_summary_bounds_over_many_tasks(spark):
-    from lineworks.operators.sketches import approx_frequent, heavy_hitters
+def test_frequent_value_bounds_over_many_tasks(spark):
+    from lineworks.operators.sketches import approx_frequent, frequent_values
 
     rows = [("hot",)] * 3000 + [(f"w{i % 700}",) for i in range(6000)] + [(f"rare{i}",) for i in range(1000)]
     df = spark.createDataFrame(rows, "v string").repartition(8)
@@ -166,10 +166,9 @@ def test_heavy_hitter_summary_bounds_over_many_tasks(spark):
     for (v,) in rows:
         truth[v] = truth.get(v, 0) + 1
     n = len(rows)
-    est, _ = heavy_hitters(df, "v", 0.01)
-    got = {r.value: r.est for r in est.collect()}
+    got = {r.value: r.est for r in frequent_values(df, "v", 100, 0.01).collect()}
     for v, e in got.items():
-        assert e <= truth[v] and truth[v] - e <= 0.01 * n
+        assert abs(truth[v] - e) <= 0.01 * n
     for v, t in truth.items():
         if t > 0.01 * n:
             assert v in got
