@@ -10,11 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders that ``materialize`` wrote in this process, by the DataFrame that reads them.
+_STORED: WeakKeyDictionary = WeakKeyDictionary()
+
 # Settings the jobs are written for: adaptive execution (runtime coalescing,
 # skew splitting, broadcast of sides proven small), UTC timestamps, and Arrow
 # batches bounded in bytes so whole files never pile up in one batch.
@@ -71,7 +75,16 @@ def materialize(df, label: str):
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def discard(*stored) -> None:
+    """Delete the files behind results of ``materialize`` that no later step reads."""
+    for df in stored:
+        fs, jpath = hadoop_fs(df.sparkSession, _STORED.pop(df))
+        fs.delete(jpath, True)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -110,6 +123,7 @@ __all__ = [
     "checkpoint_root",
     "scratch_path",
     "materialize",
+    "discard",
     "path_exists",
     "qualified",
     "touch",
