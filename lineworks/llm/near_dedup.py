@@ -17,7 +17,8 @@ documents form groups.
    union-find joins them.  A large group of copies thus costs three pairs a
    node.
 4. Where a bucket still holds several groups, its pairs across groups go
-   through the same tests, so no link between different groups is lost.
+   through the same tests, the closest first, so no link between different
+   groups is lost.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from lineworks.llm.byte_words import mixed, shingle_sets
 from lineworks.llm.similar_groups import similar_groups
-from lineworks.session import materialize
+from lineworks.session import discard, materialize
 
 SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 32, 4
@@ -116,7 +117,9 @@ def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = materialize(texts, "texts")
     one, other = texts.toDF("a", "a_text"), texts.toDF("b", "b_text")
     both = pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text")
-    return materialize(both.mapInArrow(_confirmed, "a long, b long").distinct(), "links")
+    links = materialize(both.mapInArrow(_confirmed, "a long, b long").distinct(), "links")
+    discard(pairs, asked, texts)
+    return links
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -132,18 +135,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Null ids count as greater than any id.  Other columns are not read.
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = materialize(docs.mapInArrow(_signed, _SIGNED), "signatures")
+    signed = materialize(docs.mapInArrow(_signed, _SIGNED), "signatures")
     bits = [f"bits{i}" for i in range(PACKED)]
-    nodes = rows.where("set_id is not null").groupBy("set_id").agg(
+    nodes = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), *(F.first(c).alias(c) for c in ("n_shingles", "keys", *bits))
     )
     nodes = materialize(nodes, "nodes")
+    rows = materialize(signed.select("doc_id", "n_shingles", "set_id"), "rows")
+    discard(signed)
     groups = similar_groups(nodes, ["n_shingles", *bits], _alike, _matches, lambda pairs: _links(docs, nodes, pairs))
     found = nodes.select("set_id", "first_doc").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     found = found.withColumn("root", F.coalesce("root", "set_id"))
     ids = found.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     found = materialize(found.join(ids, "root").select("set_id", "component_id"), "groups")
-    out = rows.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left")
+    discard(nodes)
+    out = rows.join(found, "set_id", "left")
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.llm.components import components
-from lineworks.session import materialize
+from lineworks.session import discard, materialize
 
 #: Leaders of its buckets that a node is first compared with.
 CLOSEST = 3
@@ -30,12 +30,16 @@ def similar_groups(
     ``components`` does.
 
     First each node meets the closest of its buckets' leaders, which takes a
-    fixed number of pairs a node.  Pairs between the groups that a bucket then
-    still holds are all tested, so no link between two groups is lost.
+    fixed number of pairs a node.  Where a bucket then still holds several
+    groups, each node outside the leader's group meets the closest node of
+    another group.  The pairs between groups that are left after that are all
+    tested, so no link between two groups is lost.
     """
     entries = nodes.select("set_id", F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "set_id"), "set_id"))["set_id"].alias("leader"), F.count("*").alias("n"))
-    buckets = buckets.where("n > 1").drop("n")
+    # Flipping the bits of an id by its key gives every bucket a leader of its own choice.
+    flip = F.xxhash64("key")
+    buckets = entries.groupBy("key").agg(F.min(F.col("set_id").bitwiseXOR(flip)).alias("least"), F.count("*").alias("n"))
+    buckets = buckets.where("n > 1").select("key", F.col("least").bitwiseXOR(flip).alias("leader"))
     shared = materialize(entries.join(materialize(buckets, "buckets"), "key"), "shared")
 
     own = nodes.select("set_id", *marks)
@@ -50,12 +54,23 @@ def similar_groups(
     of_leader = groups.select(F.col("node").alias("leader"), F.col("root").alias("of_leader"))
     placed = shared.join(of_set, "set_id", "left").join(of_leader, "leader", "left")
     placed = placed.select("key", "set_id", F.coalesce("of", "set_id").alias("of"), F.coalesce("of_leader", "leader").alias("of_leader"))
-    open_keys = materialize(placed.where("of != of_leader").select("key").distinct(), "open")
-    placed = materialize(placed.join(open_keys, "key").join(own, "set_id"), "placed")
+    placed = materialize(placed, "placed")
+    placed = materialize(placed.join(placed.where("of != of_leader").select("key").distinct(), "key"), "open")
+    keys = placed.groupBy("set_id").agg(F.collect_set("key").alias("open_keys"))
+    placed = materialize(placed.join(keys.join(own, "set_id"), "set_id"), "marked")
     outside, others = placed.where("of != of_leader").alias("x"), placed.alias("y")
     once = (F.col("y.of") == F.col("y.of_leader")) | (F.col("x.set_id") < F.col("y.set_id"))
-    across = outside.join(others, (F.col("x.key") == F.col("y.key")) & (F.col("x.of") != F.col("y.of")) & once & alike("x", "y"))
-    more = confirmed(across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    if not more.isEmpty():
-        groups = components(links.unionByName(more))
-    return groups
+    first_key = F.array_min(F.array_intersect("x.open_keys", "y.open_keys")) == F.col("x.key")
+    across = outside.join(others, (F.col("x.key") == F.col("y.key")) & (F.col("x.of") != F.col("y.of")) & once & alike("x", "y") & first_key)
+    across = across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), matches("x", "y").alias("matches"))
+    across = materialize(across, "across")
+    discard(placed, shared)
+    if across.isEmpty():
+        return groups
+
+    links = links.unionByName(confirmed(across.groupBy("a").agg(F.max_by("b", "matches").alias("b"))))
+    groups = components(links)
+    for end in ("a", "b"):
+        across = across.join(groups.toDF(end, f"of_{end}"), end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
+    more = confirmed(across.where("of_a != of_b").select("a", "b"))
+    return groups if more.isEmpty() else components(links.unionByName(more))

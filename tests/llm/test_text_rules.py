@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -78,6 +79,24 @@ def test_near_duplicates(documents, rows, nothing):
     assert one.where("doc_id = 0").count() == 1
 
 
+def test_copies_around_the_similarity_limit(spark):
+    """Copies with two to four changed words are similar to some of the others only."""
+    pick = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):
+        copy = list(base)
+        for at in pick.sample(range(5, 115), pick.randint(2, 4)):
+            copy[at] = f"new{i}"
+        texts.append(" ".join(copy))
+    sets = dict(enumerate(map(shingles, texts)))
+    of = groups(list(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+    least = {root: min(i for i in of if of[i] == root) for root in of.values()}
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: least[of[i]] for i in of}
+    assert len(least) > 1
+
+
 def test_near_duplicate_lines(documents, rows, nothing):
     places: dict = {}
     for doc, text, *_ in rows:
