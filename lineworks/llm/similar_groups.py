@@ -56,14 +56,12 @@ def similar_groups(
     placed = placed.select("key", "set_id", F.coalesce("of", "set_id").alias("of"), F.coalesce("of_leader", "leader").alias("of_leader"))
     placed = materialize(placed, "placed")
     placed = materialize(placed.join(placed.where("of != of_leader").select("key").distinct(), "key"), "open")
-    keys = placed.groupBy("set_id").agg(F.collect_set("key").alias("open_keys"))
-    placed = materialize(placed.join(keys.join(own, "set_id"), "set_id"), "marked")
+    placed = materialize(placed.join(own, "set_id"), "marked")
     outside, others = placed.where("of != of_leader").alias("x"), placed.alias("y")
     once = (F.col("y.of") == F.col("y.of_leader")) | (F.col("x.set_id") < F.col("y.set_id"))
-    first_key = F.array_min(F.array_intersect("x.open_keys", "y.open_keys")) == F.col("x.key")
-    across = outside.join(others, (F.col("x.key") == F.col("y.key")) & (F.col("x.of") != F.col("y.of")) & once & alike("x", "y") & first_key)
+    across = outside.join(others, (F.col("x.key") == F.col("y.key")) & (F.col("x.of") != F.col("y.of")) & once & alike("x", "y"))
     across = across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), matches("x", "y").alias("matches"))
-    across = materialize(across, "across")
+    across = materialize(across.distinct(), "across")
     discard(placed, shared)
     if across.isEmpty():
         return groups
