@@ -16,9 +16,9 @@ documents form groups.
    of each node are confirmed on the full shingle sets, and a distributed
    union-find joins them.  A large group of copies thus costs three pairs a
    node.
-4. Where a bucket still holds several groups, its pairs across groups go
-   through the same tests, the closest first, so no link between different
-   groups is lost.
+4. Where a bucket still holds several groups, the packed bits tell which of
+   them may be linked.  The nodes of such groups are compared on their full
+   shingle sets, in blocks, so no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.llm.byte_words import mixed, shingle_sets
-from lineworks.llm.similar_groups import similar_groups
+from lineworks.llm.similar_groups import by_bits, by_sets, similar_groups
 from lineworks.session import discard, materialize
 
 SIMILARITY_PERCENT = 75
@@ -98,27 +98,37 @@ def _alike(a: str, b: str) -> Column:
     return (100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)) & (_matches(a, b) >= LEAST_MATCHES)
 
 
+def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose text has the set of shingles that is asked for; another row may have the same document id."""
+    for batch in batches:
+        ids = [set_id(found) if len(found) else None for found in shingle_sets(batch.column(1))]
+        yield batch.filter(pa.array([x == y for x, y in zip(ids, batch.column(0).to_pylist())], pa.bool_()))
+
+
+def _texts(docs: DataFrame, nodes: DataFrame, ids: DataFrame) -> DataFrame:
+    """A text for each of the asked nodes, more where rows repeat."""
+    asked = materialize(nodes.join(ids.distinct(), "set_id").select("set_id", F.col("first_doc").alias("doc_id")), "asked")
+    texts = docs.alias("d").join(asked.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))).select("set_id", "text")
+    return materialize(texts.mapInArrow(_own, "set_id long, text string"), "texts")
+
+
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
-        for a, b, one, other in zip(batch.column(0), batch.column(1), shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
+        for one, other in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
             both = len(np.intersect1d(one, other, assume_unique=True))
-            same = set_id(one) == a.as_py() and set_id(other) == b.as_py()
-            keep.append(same and 100 * both >= SIMILARITY_PERCENT * (len(one) + len(other) - both))
+            keep.append(100 * both >= SIMILARITY_PERCENT * (len(one) + len(other) - both))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of nodes whose full shingle sets are similar enough."""
     pairs = materialize(pairs, "pairs")
-    asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    asked = materialize(nodes.join(asked, "set_id").select("set_id", F.col("first_doc").alias("doc_id")), "asked")
-    texts = docs.alias("d").join(asked.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))).select("set_id", "text")
-    texts = materialize(texts, "texts")
+    texts = _texts(docs, nodes, pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")))
     one, other = texts.toDF("a", "a_text"), texts.toDF("b", "b_text")
     both = pairs.join(one, "a").join(other, "b").select("a", "b", "a_text", "b_text")
     links = materialize(both.mapInArrow(_confirmed, "a long, b long").distinct(), "links")
-    discard(pairs, asked, texts)
+    discard(pairs, texts)
     return links
 
 
@@ -143,7 +153,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = materialize(nodes, "nodes")
     rows = materialize(signed.select("doc_id", "n_shingles", "set_id"), "rows")
     discard(signed)
-    groups = similar_groups(nodes, ["n_shingles", *bits], _alike, _matches, lambda pairs: _links(docs, nodes, pairs))
+    groups = similar_groups(
+        nodes, ["n_shingles", *bits], _alike, _matches, lambda pairs: _links(docs, nodes, pairs),
+        F.array(*bits), by_bits(MINIMA - LEAST_MATCHES),
+        lambda ids: _texts(docs, nodes, ids).dropDuplicates(["set_id"]), by_sets(shingle_sets, SIMILARITY_PERCENT),
+    )
     found = nodes.select("set_id", "first_doc").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     found = found.withColumn("root", F.coalesce("root", "set_id"))
     ids = found.groupBy("root").agg(F.min("first_doc").alias("component_id"))

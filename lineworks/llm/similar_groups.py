@@ -1,9 +1,11 @@
-"""Groups of similar nodes, from band keys and a test of pairs."""
+"""Groups of similar nodes, from band keys, packed bits and full sets."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,101 @@ from lineworks.session import discard, materialize
 
 #: Leaders of its buckets that a node is first compared with.
 CLOSEST = 3
+#: Nodes of a block, and bytes of their texts; a longer text is a block of its own.
+BLOCK_NODES, BLOCK_BYTES = 512, 2 << 20
+
+#: Tells which of some nodes of a block are similar to one of them, by their numbers.
+Similar = Callable[[int, np.ndarray], np.ndarray]
+
+
+def by_bits(least: int) -> Callable[[pa.StructArray], Similar]:
+    """Test of packed pairs of bits, of which at most ``least`` may differ."""
+
+    def prepared(nodes: pa.StructArray) -> Similar:
+        bits = nodes.field("bits").flatten().to_numpy().view(np.uint64).reshape(len(nodes), -1)
+
+        def similar(one: int, others: np.ndarray) -> np.ndarray:
+            differ = bits[others] ^ bits[one]
+            differ = (differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)
+            return np.bitwise_count(differ).sum(axis=1, dtype=np.int64) <= least
+
+        return similar
+
+    return prepared
+
+
+def by_sets(sets: Callable[[pa.Array], Iterator[np.ndarray]], percent: int) -> Callable[[pa.StructArray], Similar]:
+    """Test of the Jaccard similarity of the full sets, none of them empty, that ``sets`` makes of texts."""
+
+    def prepared(nodes: pa.StructArray) -> Similar:
+        found = list(sets(nodes.field("text")))
+        sizes = np.array([len(x) for x in found])
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        codes = np.unique(np.concatenate(found), return_inverse=True)[1]
+        marked = np.zeros(len(codes), np.int32)
+
+        def similar(one: int, others: np.ndarray) -> np.ndarray:
+            own, first = codes[starts[one] : ends[one]], others[0]
+            marked[own] = 1
+            both = np.add.reduceat(marked[codes[starts[first] :]], starts[first:] - starts[first])[others - first]
+            marked[own] = 0
+            return 100 * both >= percent * (sizes[one] + sizes[others] - both)
+
+        return similar
+
+    return prepared
+
+
+def _bridges(prepared: Callable[[pa.StructArray], Similar]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of groups with similar nodes, of one block or of two, no more than it takes to join them."""
+
+    def bridges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [np.zeros((0, 2), np.int64)]
+            for blocks in batch.column(0):
+                nodes = pa.concat_arrays([block.values for block in blocks.values])
+                of = nodes.field("of").to_numpy()
+                group = np.unique(of, return_inverse=True)[1]
+                if group.max() == 0:
+                    continue
+                similar = prepared(nodes)
+                second = len(blocks.values[0]) if len(blocks.values) > 1 else 0
+                for one in range(second or len(nodes)):
+                    first = second or one + 1
+                    others = first + np.flatnonzero(group[first:] != group[one])
+                    if len(others):
+                        others = others[similar(one, others)]
+                        others = others[np.unique(group[others], return_index=True)[1]]
+                        pairs.append(np.stack([np.full(len(others), of[one]), of[others]], axis=1))
+                        group[np.isin(group, group[others])] = group[one]
+            pairs = np.concatenate(pairs)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return bridges
+
+
+def _joining(nodes: DataFrame, size: Column, prepared: Callable[[pa.StructArray], Similar]) -> DataFrame:
+    """Pairs ``a, b`` of groups ``of`` that meet in a ``cell`` and have similar nodes there.
+
+    A cell is cut into blocks of about size 1, those of its largest group apart
+    from the others.  Each block of the others meets every block in a task's
+    memory.  So no cell is a task of its own, a large group isn't compared with
+    itself, and a pair of nodes only becomes a row if it joins two groups.
+    """
+    groups = nodes.groupBy("cell", "of").agg(F.sum(size).alias("size"))
+    cells = groups.groupBy("cell").agg(F.max(F.struct("size", "of")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("groups"))
+    cells = cells.where("groups > 1").select(
+        "cell", F.col("main.of").alias("main"), F.ceil("main.size").alias("of_main"), F.ceil(F.col("size") - F.col("main.size") + 1e-6).alias("of_rest")
+    )
+    part = F.expr("if(of = main, pmod(xxhash64(set_id), of_main), of_main + pmod(xxhash64(set_id), of_rest))")
+    cut = materialize(nodes.join(cells, "cell").withColumn("part", part).drop("main"), "cut")
+    blocks = cut.groupBy("cell", "of_main", "of_rest", "part").agg(F.collect_list(F.struct(*(c for c in nodes.columns if c != "cell"))).alias("block"))
+    blocks = blocks.select("*", F.explode(F.expr("sequence(if(part < of_main, of_main, 0L), of_main + of_rest - 1)")).alias("other"))
+    met = blocks.groupBy("cell", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).agg(F.collect_list("block").alias("blocks"))
+    joining = materialize(met.select("blocks").mapInArrow(_bridges(prepared), "a long, b long"), "joining")
+    discard(cut)
+    return joining
 
 
 def similar_groups(
@@ -20,20 +117,26 @@ def similar_groups(
     alike: Callable[[str, str], Column],
     matches: Callable[[str, str], Column],
     confirmed: Callable[[DataFrame], DataFrame],
+    bits: Column,
+    near: Callable[[pa.StructArray], Similar],
+    texts: Callable[[DataFrame], DataFrame],
+    same: Callable[[pa.StructArray], Similar],
 ) -> DataFrame:
     """Join similar nodes that share a key.
 
     ``nodes`` has ``set_id``, ``keys`` (an array) and the columns ``marks``,
     from which ``alike`` rules out pairs and ``matches`` tells how close the
     others are; both take the aliases of the two sides.  ``confirmed`` returns
-    the pairs ``a, b`` that are similar.  Returns ``node, root`` as
-    ``components`` does.
+    the pairs ``a, b`` that are similar.  ``near`` is ``alike`` for blocks of
+    nodes with their ``bits``.  ``same`` confirms links in blocks of nodes with
+    their texts, which ``texts`` adds to a table of ``set_id``.  Returns
+    ``node, root`` as ``components`` does.
 
     First each node meets the closest of its buckets' leaders, which takes a
     fixed number of pairs a node.  Where a bucket then still holds several
-    groups, each node outside the leader's group meets the closest node of
-    another group.  The pairs between groups that are left after that are all
-    tested, so no link between two groups is lost.
+    groups, those that ``near`` ties to each other form a cell, and all pairs
+    of nodes of different groups of a cell are tested, so no link between two
+    groups is lost.
     """
     entries = nodes.select("set_id", F.explode("keys").alias("key"))
     # Flipping the bits of an id by its key gives every bucket a leader of its own choice.
@@ -56,19 +159,15 @@ def similar_groups(
     placed = placed.select("key", "set_id", F.coalesce("of", "set_id").alias("of"), F.coalesce("of_leader", "leader").alias("of_leader"))
     placed = materialize(placed, "placed")
     placed = materialize(placed.join(placed.where("of != of_leader").select("key").distinct(), "key"), "open")
-    placed = materialize(placed.join(own, "set_id"), "marked")
-    outside, others = placed.where("of != of_leader").alias("x"), placed.alias("y")
-    once = (F.col("y.of") == F.col("y.of_leader")) | (F.col("x.set_id") < F.col("y.set_id"))
-    across = outside.join(others, (F.col("x.key") == F.col("y.key")) & (F.col("x.of") != F.col("y.of")) & once & alike("x", "y"))
-    across = across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), matches("x", "y").alias("matches"))
-    across = materialize(across.distinct(), "across")
-    discard(placed, shared)
-    if across.isEmpty():
+    discard(shared)
+    marked = placed.join(nodes.select("set_id", bits.alias("bits")), "set_id").select(F.col("key").alias("cell"), "set_id", "of", "bits")
+    ties = _joining(marked, F.lit(1 / BLOCK_NODES), near)
+    if ties.isEmpty():
         return groups
 
-    links = links.unionByName(confirmed(across.groupBy("a").agg(F.max_by("b", "matches").alias("b"))))
-    groups = components(links)
-    for end in ("a", "b"):
-        across = across.join(groups.toDF(end, f"of_{end}"), end, "left").withColumn(f"of_{end}", F.coalesce(f"of_{end}", end))
-    more = confirmed(across.where("of_a != of_b").select("a", "b"))
+    cells = placed.select("set_id", "of").distinct().join(components(ties).toDF("of", "root"), "of", "left")
+    cells = materialize(cells.select(F.coalesce("root", "of").alias("cell"), "set_id", "of"), "cells")
+    cells = cells.join(cells.groupBy("cell").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("cell"), "cell")
+    asked = cells.join(texts(cells.select("set_id")), "set_id").select("cell", "set_id", "of", "text")
+    more = _joining(asked, F.lit(1 / BLOCK_NODES) + F.octet_length("text") / BLOCK_BYTES, same)
     return groups if more.isEmpty() else components(links.unionByName(more))
