@@ -7,10 +7,14 @@ each weighted by how often it occurs.
 
 1. Such a window shares a shingle with an item.  Windows are laid so that a
    shared shingle has the same place in both, and no others are looked at.
-2. Each window and each item gets a 64-bit SimHash of its words.
-3. Fingerprints are cut into 12 blocks.  Two that differ in at most 11 bits
-   have an equal block, so joining on blocks misses none within that radius.
-4. The pairs within the radius are confirmed on their shingles.
+2. A window that is similar enough lacks at most a quarter of the item's
+   shingles.  So it has one of any larger share of them, and windows are joined
+   with items on the rarest such share.  This misses no pair.
+3. The pairs are confirmed on all their shingles.
+
+Each pair also tells in how many bits the 64-bit SimHashes of its words differ.
+Nothing is left out by that figure: a passage with another ending can differ in
+many bits and still be similar enough.
 
 All of it is DataFrame operations, so it runs in the JVM.
 """
@@ -24,9 +28,6 @@ from lineworks.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-RADIUS = 11
-#: First bit of each of the RADIUS + 1 blocks, and the end of the last.
-BLOCKS = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
 
 
 def _words(text: Column) -> Column:
@@ -48,10 +49,13 @@ def _simhash(words: str) -> Column:
     return F.expr(f"transform(array({hashes}), h -> {bits})[0]")
 
 
-def _blocks(simhash: str) -> Column:
-    """Number and value of each block of a fingerprint."""
-    cut = (f"struct({k} as block, shiftrightunsigned({simhash}, {a}) & {2 ** (b - a) - 1}L as value)" for k, (a, b) in enumerate(zip(BLOCKS, BLOCKS[1:])))
-    return F.explode(F.expr(f"array({', '.join(cut)})"))
+def _rare_shingles(items: DataFrame) -> DataFrame:
+    """For each item's ``wanted`` the rarest of its shingles, one more than a similar window can lack."""
+    each = items.select("wanted", "n_words", "shingles").distinct().select("wanted", "n_words", F.explode("shingles").alias("shingle"))
+    ranked = each.join(each.groupBy("shingle").agg(F.count("*").alias("often")), "shingle").groupBy("wanted", "n_words")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("often", "shingle"))).alias("ranked"))
+    lacking = f"size(ranked) * {100 - SIMILARITY_PERCENT} div 100"
+    return ranked.select("wanted", "n_words", F.explode(F.expr(f"array_distinct(slice(ranked.shingle, 1, cast({lacking} as int) + 1))")).alias("shingle"))
 
 
 def _similarity(a: str, b: str) -> Column:
@@ -73,7 +77,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select(F.col("item_id"), F.filter(_words(F.col("text")), lambda x: x != "").alias("words"))
     items = items.select("item_id", "words", F.size("words").alias("n_words"), _shingles("words").alias("shingles"), _simhash("words").alias("simhash"))
-    items = materialize(items.where(F.size("shingles") > 0).distinct(), "items")
+    items = materialize(items.where(F.size("shingles") > 0).distinct().withColumn("wanted", F.xxhash64("shingles")), "items")
     anchors = items.select(F.posexplode("shingles").alias("at", "shingle"), "n_words").distinct()
     anchors = materialize(anchors, "anchors")
 
@@ -86,12 +90,16 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = texts.select("d.doc_id", "first_word", "n_words", F.slice(_words(F.col("text")), F.col("first_word") + 1, F.col("n_words")).alias("words"))
     windows = materialize(texts.withColumns({"shingles": _shingles("words"), "simhash": _simhash("words")}).drop("words"), "windows")
 
-    near = windows.select("*", _blocks("simhash")).select("*", "col.*").drop("col").alias("w")
-    near = near.join(items.select("*", _blocks("simhash")).select("*", "col.*").drop("col").alias("i"), ["n_words", "block", "value"])
-    distance = F.bit_count(F.col("w.simhash").bitwiseXOR(F.col("i.simhash")))
-    near = near.where(distance <= RADIUS).select("doc_id", "item_id", "first_word", "n_words", distance.alias("distance"), F.col("w.shingles").alias("own"), F.col("i.shingles").alias("asked"))
-    near = near.dropDuplicates(["doc_id", "item_id", "first_word", "own"]).withColumn("similarity", _similarity("own", "asked"))
+    # Equal windows of many documents are compared once.
+    passages = windows.select("n_words", "shingles", "simhash").distinct().withColumn("passage", F.xxhash64("shingles"))
+    passages = materialize(passages, "passages")
+    pairs = passages.select("n_words", "passage", F.explode(F.array_distinct("shingles")).alias("shingle"))
+    pairs = pairs.join(_rare_shingles(items), ["n_words", "shingle"]).select("n_words", "passage", "wanted").distinct()
+    asked = items.select("item_id", "n_words", "wanted", F.col("shingles").alias("asked"), F.col("simhash").alias("other"))
+    near = passages.join(pairs, ["n_words", "passage"]).join(asked, ["n_words", "wanted"]).withColumn("similarity", _similarity("shingles", "asked"))
     near = near.where(F.col("similarity") * 100 >= SIMILARITY_PERCENT)
+    near = near.select("item_id", "n_words", "shingles", "similarity", F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))).alias("distance"))
+    near = windows.select("doc_id", "first_word", "n_words", "shingles").join(near, ["n_words", "shingles"])
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("first"), "n_words", "distance")).alias("best")
     return near.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.first")).alias("first_word"), "best.n_words", "best.distance", "best.similarity"

@@ -145,6 +145,18 @@ def test_leaks_are_all_windows_that_match(spark, documents, rows, nothing):
     assert {r.doc_id for r in clean.collect()}.isdisjoint({d for d, _ in expected})
 
 
+def test_leaks_with_another_ending_are_found(spark):
+    """As much of the end is replaced as the similarity allows, which changes many bits of some fingerprints."""
+    pick = random.Random(4)
+    items = [[f"w{pick.randrange(3000)}" for _ in range(60)] for _ in range(120)]
+    texts = [" ".join([*item[:52], *(f"new{pick.randrange(3000)}" for _ in range(30))]) for item in items]
+    got = decontamination.leaked_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(i, i) for i in range(len(items))}
+
+
 @pytest.mark.parametrize("a, b, expected", [("aabb", "aabb", 1.0), ("aaab", "abbb", 1 / 3), ("ab", "cd", 0.0)])
 def test_weighted_similarity_counts_repeats(spark, a, b, expected):
     row = spark.createDataFrame([(list(a), list(b))], "a array<string>, b array<string>")
