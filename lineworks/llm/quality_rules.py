@@ -3,7 +3,8 @@
 Every text gives two histograms: the classes of its characters, and the
 common words of its language with one more bin for all other words.  Their
 references are the same histograms over all texts of the language, so they
-need no word lists.  A document whose Jensen-Shannon distance to either
+need no word lists.  A text of unknown language is held against the language
+whose common words it comes closest to.  A document whose Jensen-Shannon distance to either
 reference is above its limit is rejected.  Short texts fill a histogram by
 chance, so the limits widen as the text gets shorter, and texts of under 50
 words never get that far.
@@ -11,12 +12,13 @@ words never get that far.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lineworks.llm.byte_words import IS_SPACE, chunks, hashes, mixed, runs
 from lineworks.session import materialize
@@ -24,7 +26,7 @@ from lineworks.session import materialize
 MIN_WORDS = 50
 #: A word is common in a language if it makes up at least 1 / COMMON of its words, so there are at most COMMON.
 COMMON = 256
-#: A language with fewer than 1 / LANGUAGES of all words is compared with the whole corpus, so there are at most LANGUAGES references.
+#: The references of so many languages, those with the most words, are held in memory; any others are joined to their documents.
 LANGUAGES = 1000
 #: Largest distances, and what a text of one word may have beyond; that share shrinks with the root of the word count.
 CLASS_LIMIT, CLASS_SLACK = 0.14, 1.0
@@ -51,6 +53,9 @@ _JUDGED = (
 )
 _TOTAL, _FIRST_CLASS = 0, 1
 
+#: Shares of character classes, hashes of common words, and their shares with that of all other words.
+Reference = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def row_counts(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many true marks each row has."""
@@ -87,32 +92,41 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 classes[:] = 0
 
 
-def language_references(documents: DataFrame) -> dict[str | None, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _reference(counts_of: dict[int, int]) -> Reference:
+    total = max(1, counts_of.pop(_TOTAL, 0))
+    classes = np.array([counts_of.pop(k + _FIRST_CLASS, 0) for k in range(CLASSES)], float)
+    words = np.array(sorted(counts_of), np.int64)
+    shares = np.array([counts_of[w] for w in words.tolist()], float) / total
+    return classes / max(1.0, classes.sum()), words, np.append(shares, max(0.0, 1 - shares.sum()))
+
+
+def language_references(documents: DataFrame) -> tuple[dict[str | None, Reference], DataFrame | None]:
     """For each language its shares of character classes, its common words' hashes and their shares.
 
-    The entry of None is that of the whole corpus.  Both the number of
-    languages and that of words have a fixed bound (LANGUAGES, COMMON).
+    The first result has the LANGUAGES languages with the most words, and
+    under None the whole corpus.  The second has the counts of all others as
+    ``lang, reference``, or is None if there are no others.
     """
     counts = documents.select("lang", "text").mapInArrow(_counted, _COUNTED).groupBy("lang", "word").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "word-counts")
     whole = counts.groupBy("word").agg(F.sum("n").alias("n")).select(F.lit(None).cast("string").alias("lang"), "word", "n")
-    totals = counts.where(F.col("word") == _TOTAL).select("lang", F.col("n").alias("total"))
+    totals = counts.where((F.col("word") == _TOTAL) & (F.col("n") > 0)).select("lang", F.col("n").alias("total"))
     corpus = totals.agg(F.sum("total")).first()[0] or 0
-    totals = totals.where(F.col("lang").isNotNull() & (F.col("total") > 0) & (F.col("total") * LANGUAGES >= corpus))
+    totals = totals.where(F.col("lang").isNotNull())
+    largest = totals.orderBy(F.desc("total"), "lang").limit(LANGUAGES + 1).collect()
+    held = [r.lang for r in largest[:LANGUAGES]]
     enough = (F.col("n") * COMMON >= F.col("total")) | F.col("word").between(_TOTAL, CLASSES)
-    rows = counts.join(totals, "lang").where(enough).select("lang", "word", "n").collect()
+    common = counts.join(totals, "lang").where(enough).select("lang", "word", "n")
+    rows = common.where(F.col("lang").isin(held)).collect()
     rows += whole.withColumn("total", F.lit(corpus)).where(enough).select("lang", "word", "n").collect()
     found: dict[str | None, dict[int, int]] = {None: {}}
     for lang, word, n in rows:
         found.setdefault(lang, {})[word] = n
-    out = {}
-    for lang, counts_of in found.items():
-        total = max(1, counts_of.pop(_TOTAL, 0))
-        classes = np.array([counts_of.pop(k + _FIRST_CLASS, 0) for k in range(CLASSES)], float)
-        words = np.array(sorted(counts_of), np.int64)
-        shares = np.array([counts_of[w] for w in words.tolist()], float) / total
-        out[lang] = classes / max(1.0, classes.sum()), words, np.append(shares, max(0.0, 1 - shares.sum()))
-    return out
+    others = None
+    if len(largest) > LANGUAGES:
+        others = common.where(~F.col("lang").isin(held)).groupBy("lang").agg(F.collect_list(F.struct("word", "n")).alias("reference"))
+        others = materialize(others, "language-references")
+    return {lang: _reference(counts_of) for lang, counts_of in found.items()}, others
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -155,23 +169,25 @@ def _repeated_lines(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _figures(langs: pa.Array, texts: pa.Array, references: dict) -> dict[str, np.ndarray]:
     """The counts, the distances and the verdicts of some texts."""
     langs, columns = np.array(langs.to_pylist(), object), []
+    unknown = [x for lang, x in references.items() if lang is not None] or [references[None]]
     for first, last, data, bounds in chunks(texts):
         starts, ends, rows = runs(~IS_SPACE[data], bounds)
         words, classes = hashes(data, starts, ends), character_classes(data, bounds)
         far = np.zeros((2, last - first))
         for lang in set(langs[first:last]):
-            usual, common, shares = references.get(lang, references[None])
             own = np.flatnonzero(langs[first:last] == lang)
-            far[0, own] = distance(classes[own], usual)
             place = np.full(last - first, -1)
             place[own] = np.arange(len(own))
             place = np.repeat(place, np.diff(rows))
-            here = words[place >= 0].view(np.int64)
-            at = np.searchsorted(common, here)
-            at[np.append(common, 0)[at] != here] = len(common)
-            bins = len(common) + 1
-            counts = np.bincount(place[place >= 0] * bins + at, minlength=len(own) * bins).reshape(-1, bins)
-            far[1, own] = distance(counts, shares)
+            here, place = words[place >= 0].view(np.int64), place[place >= 0]
+            far[:, own] = np.inf
+            for usual, common, shares in [references[lang]] if lang in references and lang is not None else unknown:
+                at = np.searchsorted(common, here)
+                at[np.append(common, 0)[at] != here] = len(common)
+                bins = len(common) + 1
+                counts = np.bincount(place * bins + at, minlength=len(own) * bins).reshape(-1, bins)
+                apart = np.stack([distance(classes[own], usual), distance(counts, shares)])
+                far[:, own] = np.where(apart[1] < far[1, own], apart, far[:, own])
         letters = classes.sum(axis=1) - classes[:, 4]
         columns.append([np.diff(rows), letters, row_counts(_SYMBOL[data], bounds), _repeated_lines(data, bounds), repeated_words(words, rows), *far])
     names = [x.split()[0] for x in _JUDGED.split(", ")[1:8]]
@@ -188,6 +204,30 @@ def _plain(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
 
 
+def _with_references(documents: DataFrame, judge: Callable[[pa.RecordBatch, dict], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+    """What judge makes of batches of documents and the references of their languages."""
+    references, others = language_references(_plain(documents))
+    at, lang_at = len(documents.columns), documents.columns.index("lang")
+
+    def with_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield judge(batch, references)
+
+    def with_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = {None: references[None]}
+            for row, lang in enumerate(batch.column(lang_at).to_pylist()):
+                if lang not in own and batch.column(at)[row].is_valid:
+                    own[lang] = _reference({x["word"]: x["n"] for x in batch.column(at)[row].as_py()})
+            yield judge(batch.select(range(at)), own)
+
+    if others is None:
+        return documents.mapInArrow(with_held, schema)
+    is_held = F.col("lang").isNull() | F.col("lang").isin([x for x in references if x is not None])
+    rare = documents.where(~is_held).alias("d").join(others.alias("o"), F.col("d.lang") == F.col("o.lang"), "left").select("d.*", "o.reference")
+    return documents.where(is_held).mapInArrow(with_held, schema).unionAll(rare.mapInArrow(with_joined, schema))
+
+
 def judged(documents: DataFrame) -> DataFrame:
     """What the rules find in each document.
 
@@ -198,31 +238,26 @@ def judged(documents: DataFrame) -> DataFrame:
     ``base_failed`` (under 50 words, or over half of them repeated) and
     ``kept`` (no rule broken).
 
-    A null text has no words and fails.  A null or rare language is compared
-    with the whole corpus.  Repeated rows are judged alike.  Columns other
+    A null text has no words and fails.  Every language has its own reference,
+    however rare; a text of null language takes the closest of the LANGUAGES
+    largest.  Repeated rows are judged alike.  Columns other
     than ``doc_id``, ``lang`` and ``text`` are not read.
     """
-    documents = _plain(documents)
-    references = language_references(documents)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _figures(batch.column(1), batch.column(2), references)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0)} | found)
+    def judge(batch: pa.RecordBatch, references: dict[str | None, Reference]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column(0)} | _figures(batch.column(1), batch.column(2), references))
 
-    return documents.mapInArrow(judge, _JUDGED)
+    return _with_references(_plain(documents), judge, _JUDGED)
 
 
 def passing(documents: DataFrame) -> DataFrame:
     """The rows of documents that break no rule, with all their columns."""
-    references = language_references(_plain(documents))
     lang, text = documents.columns.index("lang"), documents.columns.index("text")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_figures(batch.column(lang), batch.column(text), references)["kept"]))
+    def keep(batch: pa.RecordBatch, references: dict[str | None, Reference]) -> pa.RecordBatch:
+        return batch.filter(pa.array(_figures(batch.column(lang), batch.column(text), references)["kept"]))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return _with_references(documents, keep, documents.schema)
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,20 @@ def test_unusual_text_is_rejected(spark):
     assert not kept.pop(99)
 
 
+@pytest.mark.parametrize("held", [1000, 1])
+def test_rare_and_unknown_languages_have_their_own_measure(spark, monkeypatch, held):
+    monkeypatch.setattr(quality_rules, "LANGUAGES", held)
+    pick = random.Random(6)
+    common = {lang: [f"{lang}{i}" for i in range(30)] for lang in ("large", "small", "tiny")}
+    langs = ["large"] * 3000 + ["small"] * 2 + ["tiny"] * 2 + [None] * 2
+    texts = [" ".join(pick.choices(common[lang or "large"], k=400)) for lang in langs]
+    if held > 1:
+        texts[-1] = " ".join(pick.choices(common["small"], k=400))
+    table = spark.createDataFrame(list(zip(range(len(langs)), texts, langs)), "doc_id long, text string, lang string")
+    assert quality_rules.judged(table).where("not kept").isEmpty()
+    assert quality_rules.passing(table).count() == len(langs)
+
+
 def shingles(text: str | None) -> frozenset:
     words = (text or "").encode().lower().split()
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
