@@ -115,7 +115,12 @@ def test_text_scores(documents, rows, nothing):
 
 def test_byte_probabilities_add_up_and_follow_the_counts(spark):
     words = [(bytearray([b]), 0) for b in range(256) if b not in (10, 32)] + [(b"ab", 90), (b"ac", 10), (b"\n", 20)]
-    model = context_tree.byte_model(spark.createDataFrame(words, "word binary, n long")).collect()
+    grams = Counter()
+    for word, n in words:
+        text = bytes(context_tree.DEPTH - 1) + b" " + word + (b"" if word == b"\n" else b" ")
+        for end in range(context_tree.DEPTH + 1, len(text) + 1):
+            grams[int.from_bytes(text[end - context_tree.DEPTH - 1 : end], "big")] += n
+    model = context_tree.byte_model(spark.createDataFrame(list(grams.items()), "gram long, n long")).collect()
     first = {r.gram & 255: 10**r.score for r in model if r.gram >> 8 == 32}
     assert 0.99 < sum(first.values()) < 1
     assert first[ord("a")] > 0.7
@@ -123,6 +128,13 @@ def test_byte_probabilities_add_up_and_follow_the_counts(spark):
     assert after[ord("b")] > after[ord("c")] > after[ord(" ")]
 
 
+def test_the_order_of_words_counts(spark):
+    words = "the river runs under an old stone bridge".split()
+    texts = [" ".join(words)] * 80 + [" ".join(words[::-1])]
+    scores = {r.doc_id: r.score for r in context_tree.text_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert scores[0] > scores[80] + 3
+
+
 def test_krichevsky_trofimov_estimate():
     expected = 1.0
     for k, bit in enumerate([0, 1, 1, 0, 1]):
