@@ -144,22 +144,22 @@ def read_page(source: str) -> Page:
     return page
 
 
-def _word_hashes(words: list[str]) -> np.ndarray:
-    data = np.frombuffer(" ".join(words).encode("utf-8", "surrogatepass"), np.uint8)
-    starts, ends, _ = runs(~IS_SPACE[data], np.array([0, len(data)]))
-    return hashes(data, starts, ends)
-
+def _suffixes(pages: list[Page]) -> list[np.ndarray]:
+    """For each word outside the main elements of each page, a number for the eight words from it on.
 
-def _suffixes(stretches: list[list[str]]) -> np.ndarray:
-    """For each word of the stretches, a number for the eight words from it on; 0 where fewer are left."""
-    out = [np.zeros(0, np.uint64)]
-    for words in stretches:
-        found, whole = _word_hashes(words), len(words) - RUN_WORDS + 1
-        first = np.zeros(len(words), np.uint64)
-        if whole > 0:
-            first[:whole] = mixed(sum(found[k : k + whole] * _PLACE[k] for k in range(RUN_WORDS))) | np.uint64(1)
-        out.append(first)
-    return np.concatenate(out).view(np.int64)
+    It is 0 where fewer are left before a main element or the end.
+    """
+    others = [page.others() for page in pages]
+    lengths = np.array([len(words) for stretches in others for words in stretches], np.int64)
+    data = np.frombuffer(" ".join(word for stretches in others for words in stretches for word in words).encode("utf-8", "surrogatepass"), np.uint8)
+    starts, ends, _ = runs(~IS_SPACE[data], np.array([0, len(data)]))
+    words = hashes(data, starts, ends)
+    first, whole = np.zeros(len(words), np.uint64), len(words) - RUN_WORDS + 1
+    if whole > 0:
+        first[:whole] = mixed(sum(words[k : k + whole] * _PLACE[k] for k in range(RUN_WORDS))) | np.uint64(1)
+    first[np.repeat(np.cumsum(lengths), lengths) - np.arange(len(words)) < RUN_WORDS] = 0
+    ends = np.cumsum([sum(map(len, stretches)) for stretches in others])
+    return np.split(first.view(np.int64), ends[:-1])
 
 
 def _host(url: str | None) -> str:
@@ -181,9 +181,9 @@ def _margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Suffixes of the text outside main elements, for pages whose host is known."""
     for batch in batches:
         rows = []
-        for url, source in zip(*(batch.column(name).to_pylist() for name in ("url", "html"))):
-            host, page = _host(url), read_page(source)
-            suffixes = _suffixes(page.others())
+        pages = [read_page(source) for source in batch.column("html").to_pylist()]
+        for url, page, suffixes in zip(batch.column("url").to_pylist(), pages, _suffixes(pages)):
+            host = _host(url)
             if host and suffixes.any():
                 whole = hashlib.blake2b("\n".join(text for text, _ in page.blocks).encode("utf-8", "surrogatepass"), digest_size=8)
                 rows.append((_stream(host, suffixes), host, suffixes, int.from_bytes(whole.digest(), "big", signed=True)))
@@ -213,14 +213,15 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         streams, blocks = [], []
         urls = batch.column("url")
-        for url, source in zip(urls.to_pylist(), batch.column("html").to_pylist()):
-            page, kept, at = read_page(source), [], 0
+        pages = [read_page(source) for source in batch.column("html").to_pylist()]
+        for url, page, suffixes in zip(urls.to_pylist(), pages, _suffixes(pages)):
+            kept, at = [], 0
             for text, kind in page.blocks:
                 if kind != MARKED:
                     kept.append({"text": text, "first": None if kind == SURE else at})
                 if kind != SURE:
                     at += text.count(" ") + 1
-            streams.append(_stream(_host(url), _suffixes(page.others())))
+            streams.append(_stream(_host(url), suffixes))
             blocks.append(kept)
         columns = [batch.column("page_id"), urls, pa.array(streams, pa.binary()), pa.array(blocks, _BLOCKS)]
         yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "stream", "blocks"])
