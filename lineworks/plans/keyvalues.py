@@ -369,6 +369,43 @@ def export_totals_map_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_totals_map_file_job(spark, kv_lines(spark, data_dir), out)
 
 
+def lookup_totals(lines: DataFrame, lookups: DataFrame, output: str, ranges: int) -> DataFrame:
+    """Write per-key totals of valid values as MapFiles, then look up the keys of ``lookups`` in them.
+
+    The ranges of the files are cut from a sample of the keys.  Returns
+    ``(lookup_id, key, total, found)``, a row per lookup; ``total`` is null
+    where the key has none.
+    """
+    totals = S.materialize(valid_totals_of(lines).select("key", "total"), "totals")
+    cuts = [r["lower_bound"] for r in O.sampled_boundaries(totals, "key", ranges).orderBy("range_id").collect()]
+    H.write_ranged_map_files(totals, output, "total", "key", cuts)
+    found = H.lookup_map_files(lookups.select("lookup_id", "key"), output, value="total")
+    return found.select("lookup_id", "key", F.col("total").cast("long").alias("total"), F.col("total").isNotNull().alias("found"))
+
+
+def export_totals_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored key lookups answered from MapFiles of totals in scratch space."""
+    out = S.scratch_path(spark, "totals-lookup")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lookup_totals(kv_lines(spark, data_dir), table(spark, data_dir, "key_lookups"), out, ranges)
+
+
+# DuckDB statement of the same result, used to test the query above.
+EXPORT_TOTALS_LOOKUP_SQL = r"""
+WITH lines AS (SELECT DISTINCT path, line_no, line FROM kv_lines),
+kv AS (
+  SELECT CASE WHEN instr(line, chr(9)) > 0 THEN substr(line, 1, instr(line, chr(9)) - 1) ELSE line END AS key,
+         CASE WHEN instr(line, chr(9)) > 0 THEN substr(line, instr(line, chr(9)) + 1) ELSE '' END AS value
+  FROM lines
+), totals AS (
+  SELECT key, CAST(sum(try_cast(value AS BIGINT)) AS BIGINT) AS total FROM kv
+  WHERE regexp_full_match(value, '[+-]?[0-9]+') AND try_cast(value AS INTEGER) IS NOT NULL
+  GROUP BY key
+)
+SELECT lookup_id, k.key, total, total IS NOT NULL AS found FROM key_lookups k LEFT JOIN totals t ON k.key = t.key
+"""
+
+
 def sum_key_value_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """``(key, total)`` over ``key<TAB>value`` lines whose values must all be valid.
 

@@ -31,17 +31,21 @@ def _counts_back(spark: SparkSession, output: str) -> DataFrame:
     return back.withColumn("cnt", F.col("cnt").cast("long"))
 
 
-def token_count_job(files: DataFrame, output: str, how: str, folder: str = LANDING, n: int = 1) -> DataFrame:
-    """Count tokens of a landing folder; write ``word<TAB>cnt`` in ``n`` sorted parts.
+def write_token_counts(lines: DataFrame, output: str, how: str, n: int = 1) -> DataFrame:
+    """Count tokens of lines (``value``); write ``word<TAB>cnt`` in ``n`` sorted parts and read them back.
 
     Equal words land in one part and every part is sorted by word bytes.
     Output is replaced on every run, so a rerun after a stop writes the same
     files.
     """
-    spark = files.sparkSession
-    counts = A.count_tokens(L.landing_lines(files, folder), "value", how)
+    counts = A.count_tokens(lines, "value", how)
     T.write_key_values(O.cluster_by_key(counts, "word", n), output, "word", "cnt", mode="overwrite")
-    return _counts_back(spark, output)
+    return _counts_back(lines.sparkSession, output)
+
+
+def token_count_job(files: DataFrame, output: str, how: str, folder: str = LANDING, n: int = 1) -> DataFrame:
+    """Count the tokens of a landing folder and write them as :func:`write_token_counts` does."""
+    return write_token_counts(L.landing_lines(files, folder), output, how, n)
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,20 +126,24 @@ def line_batches(files: DataFrame, folder: str = LANDING, n: int = 1) -> DataFra
     )
 
 
-def line_batch_export(files: DataFrame, output: str, folder: str = LANDING, n: int = 1) -> DataFrame:
-    """Write ``offset<TAB>line`` text for a landing folder; keep the table too.
+def write_line_batches(lines: DataFrame, output: str) -> DataFrame:
+    """Write numbered lines as ``offset<TAB>line`` text; keep the table too.
 
     The numbered lines are stored once as Parquet (``table/``) and the text
     output (``text/``) is written from that table, so the returned rows and
     the text agree and the decoding runs once.
     """
-    spark = files.sparkSession
-    line_batches(files, folder, n).write.mode("overwrite").parquet(f"{output}/table")
-    stored = spark.read.parquet(f"{output}/table")
+    lines.write.mode("overwrite").parquet(f"{output}/table")
+    stored = lines.sparkSession.read.parquet(f"{output}/table")
     T.write_key_values(stored, f"{output}/text", "offset", "value", mode="overwrite")
     return stored
 
 
+def line_batch_export(files: DataFrame, output: str, folder: str = LANDING, n: int = 1) -> DataFrame:
+    """Number the lines of a landing folder and write them as :func:`write_line_batches` does."""
+    return write_line_batches(line_batches(files, folder, n), output)
+
+
 def line_batch_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered, offset-tagged lines of the landing tree in batches of one line."""
     out = S.scratch_path(spark, "line-batches")

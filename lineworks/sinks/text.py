@@ -97,12 +97,12 @@ def compress_text(
 
 
 def check_output_outside_inputs(spark: SparkSession, output: str, inputs: list[str]) -> None:
-    """Refuse an output folder equal to or inside an input folder.
+    """Refuse an output folder that equals, contains or lies inside an input folder.
 
     Overwriting it would delete the input before it is read.
     """
     out = S.qualified(spark, output) + "/"
     for inp in inputs:
         src = S.qualified(spark, inp) + "/"
-        if out.startswith(src):
-            raise ValueError(f"output {output!r} lies inside input {inp!r}")
+        if out.startswith(src) or src.startswith(out):
+            raise ValueError(f"output {output!r} and input {inp!r} overlap")

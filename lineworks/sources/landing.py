@@ -31,7 +31,7 @@ DEFAULT_FOLDER = "/landing/"
 LISTING_COLUMNS = ["file_id", "path", "modified_at", "content"]
 
 
-def listing_from_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+def listing_from_folder(spark: SparkSession, folder: str, recursive: bool = True, compressed_only: bool = False) -> DataFrame:
     """A listing of the files below a real folder (any Hadoop file system).
 
     Paths start with ``folder`` exactly as given (the file system's qualified
@@ -41,11 +41,10 @@ def listing_from_folder(spark: SparkSession, folder: str, recursive: bool = True
     """
     from lineworks.session import qualified
 
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", str(recursive).lower())
-        .load(folder)
-    )
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
+    if compressed_only:
+        reader = reader.option("pathGlobFilter", "*{" + ",".join(C.COMPRESSED_EXTENSIONS) + "}")
+    files = reader.load(folder)
     prefix = qualified(spark, folder)
     # binaryFile paths are plain (not URI-encoded) qualified paths.
     rest = F.col("path").substr(len(prefix) + 1, 2147483647)
