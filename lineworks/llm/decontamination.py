@@ -5,16 +5,18 @@ a document if a window of the document with as many words as the item has a
 weighted Jaccard similarity of 0.75 or more with it over five-word shingles,
 each weighted by how often it occurs.
 
-1. Such a window shares a shingle with an item.  Windows are laid so that a
-   shared shingle has the same place in both, and no others are looked at.
-2. A window that is similar enough lacks at most a quarter of the item's
-   shingles.  So it has one of any larger share of them, and windows are joined
-   with items on the rarest such share.  This misses no pair.
-3. The pairs are confirmed on all their shingles.
-
-Each pair also tells in how many bits the 64-bit SimHashes of its words differ.
-Nothing is left out by that figure: a passage with another ending can differ in
-many bits and still be similar enough.
+1. Windows start at shingles that an item of their size has too.  Others aren't
+   needed: moving a window on until it starts at such a shingle loses none that
+   it shares with the item, so the best window is among these, or is the
+   document's last one.
+2. Windows and items get 64-bit SimHashes of their words.  Fingerprints that
+   differ in at most RADIUS bits are equal in at least one of RADIUS + 1 blocks,
+   and are looked up by these.  This finds passages whose parts changed places.
+3. A passage with another ending can differ in more bits.  As a similar window
+   lacks at most a quarter of the item's shingles, it has one of any larger
+   share of them; windows and items are also joined on the rarest such share.
+   So no similar pair is missed.
+4. All pairs are confirmed on all their shingles.
 
 All of it is DataFrame operations, so it runs in the JVM.
 """
@@ -28,6 +30,8 @@ from lineworks.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
+#: Bits in which two fingerprints may differ to be looked up as alike.
+RADIUS = 11
 
 
 def _words(text: Column) -> Column:
@@ -49,6 +53,21 @@ def _simhash(words: str) -> Column:
     return F.expr(f"transform(array({hashes}), h -> {bits})[0]")
 
 
+def _blocks(simhash: str) -> Column:
+    """The fingerprint cut into RADIUS + 1 blocks of almost the same size, each with its number."""
+    start, end = f"cast(b * 64 div {RADIUS + 1} as int)", f"cast((b + 1) * 64 div {RADIUS + 1} as int)"
+    block = f"shiftrightunsigned({simhash}, {start}) & (shiftleft(1L, {end} - {start}) - 1)"
+    return F.expr(f"transform(sequence(0, {RADIUS}), b -> struct(b as number, {block} as value))")
+
+
+def _near_fingerprints(passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Windows and items of the same size whose fingerprints differ in at most RADIUS bits."""
+    own = passages.select("n_words", "passage", "simhash", F.explode(_blocks("simhash")).alias("block"))
+    asked = items.select("n_words", "wanted", F.col("simhash").alias("other"), F.explode(_blocks("simhash")).alias("block")).distinct()
+    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("other"))) <= RADIUS
+    return own.join(asked, ["n_words", "block"]).where(near).select("n_words", "passage", "wanted")
+
+
 def _rare_shingles(items: DataFrame) -> DataFrame:
     """For each item's ``wanted`` the rarest of its shingles, one more than a similar window can lack."""
     each = items.select("wanted", "n_words", "shingles").distinct().select("wanted", "n_words", F.explode("shingles").alias("shingle"))
@@ -78,12 +97,12 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id"), F.filter(_words(F.col("text")), lambda x: x != "").alias("words"))
     items = items.select("item_id", "words", F.size("words").alias("n_words"), _shingles("words").alias("shingles"), _simhash("words").alias("simhash"))
     items = materialize(items.where(F.size("shingles") > 0).distinct().withColumn("wanted", F.xxhash64("shingles")), "items")
-    anchors = items.select(F.posexplode("shingles").alias("at", "shingle"), "n_words").distinct()
+    anchors = items.select(F.explode("shingles").alias("shingle"), "n_words").distinct()
     anchors = materialize(anchors, "anchors")
 
     words = documents.select(F.col("doc_id"), _words(F.col("text")).alias("words"))
     found = words.select("doc_id", F.size("words").alias("size"), F.posexplode(_shingles("words")).alias("pos", "shingle")).join(anchors, "shingle")
-    first = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.col("size") - F.col("n_words")))
+    first = F.greatest(F.lit(0), F.least(F.col("pos"), F.col("size") - F.col("n_words")))
     spots = materialize(found.select("doc_id", first.alias("first_word"), "n_words").distinct(), "spots")
 
     texts = documents.select(F.col("doc_id"), "text").alias("d").join(spots.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")))
@@ -94,7 +113,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     passages = windows.select("n_words", "shingles", "simhash").distinct().withColumn("passage", F.xxhash64("shingles"))
     passages = materialize(passages, "passages")
     pairs = passages.select("n_words", "passage", F.explode(F.array_distinct("shingles")).alias("shingle"))
-    pairs = pairs.join(_rare_shingles(items), ["n_words", "shingle"]).select("n_words", "passage", "wanted").distinct()
+    pairs = pairs.join(_rare_shingles(items), ["n_words", "shingle"]).select("n_words", "passage", "wanted")
+    pairs = pairs.union(_near_fingerprints(passages, items)).distinct()
     asked = items.select("item_id", "n_words", "wanted", F.col("shingles").alias("asked"), F.col("simhash").alias("other"))
     near = passages.join(pairs, ["n_words", "passage"]).join(asked, ["n_words", "wanted"]).withColumn("similarity", _similarity("shingles", "asked"))
     near = near.where(F.col("similarity") * 100 >= SIMILARITY_PERCENT)
