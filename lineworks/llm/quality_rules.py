@@ -26,13 +26,17 @@ from lineworks.session import materialize
 MIN_WORDS = 50
 #: A word is common in a language if it makes up at least 1 / COMMON of its words, so there are at most COMMON.
 COMMON = 256
-#: The references of so many languages, those with the most words, are held in memory; any others are joined to their documents.
+#: Languages with at least 1 / LANGUAGES of all words, so at most so many, are held in memory; any others are joined to their documents.
 LANGUAGES = 1000
+#: Words that a language must have in other texts before it alone is what a text is compared with, and to be compared with others' texts.
+ENOUGH_WORDS = 1000
 #: Largest distances, and what a text of one word may have beyond; that share shrinks with the root of the word count.
 CLASS_LIMIT, CLASS_SLACK = 0.14, 1.0
 WORD_LIMIT, WORD_SLACK = 0.20, 2.2
+#: How much more a word missing in the other texts of a language weighs in that slack than one missing in the text.
+REFERENCE_SLACK = 6
 
-HELD_WORDS = 2_000_000
+HELD_WORDS = 500_000
 
 # Classes of bytes: other ASCII, a-z, A-Z, 0-9, white space, sentence marks, first byte of a longer character.
 CLASSES = 7
@@ -53,7 +57,7 @@ _JUDGED = (
 )
 _TOTAL, _FIRST_CLASS = 0, 1
 
-#: Shares of character classes, hashes of common words, and their shares with that of all other words.
+#: Counts of character classes, hashes of common words, and their counts with that of all other words.
 Reference = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -70,7 +74,7 @@ def character_classes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and character classes, counted by language over some 2 million words at a time."""
+    """Words and character classes, counted by language over some 500,000 words at a time."""
     for batch in batches:
         langs = batch.column(0).dictionary_encode()
         names, codes = langs.dictionary.to_pylist() + [None], langs.indices.fill_null(len(langs.dictionary)).to_numpy()
@@ -93,19 +97,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _reference(counts_of: dict[int, int]) -> Reference:
-    total = max(1, counts_of.pop(_TOTAL, 0))
+    total = counts_of.pop(_TOTAL, 0)
     classes = np.array([counts_of.pop(k + _FIRST_CLASS, 0) for k in range(CLASSES)], float)
     words = np.array(sorted(counts_of), np.int64)
-    shares = np.array([counts_of[w] for w in words.tolist()], float) / total
-    return classes / max(1.0, classes.sum()), words, np.append(shares, max(0.0, 1 - shares.sum()))
+    counts = np.array([counts_of[w] for w in words.tolist()], float)
+    return classes, words, np.append(counts, total - counts.sum())
 
 
 def language_references(documents: DataFrame) -> tuple[dict[str | None, Reference], DataFrame | None]:
-    """For each language its shares of character classes, its common words' hashes and their shares.
+    """For each language the counts of its character classes and of its common words, by hash.
 
-    The first result has the LANGUAGES languages with the most words, and
-    under None the whole corpus.  The second has the counts of all others as
-    ``lang, reference``, or is None if there are no others.
+    The first result has the languages with at least 1 / LANGUAGES of all
+    words, and under None the whole corpus.  The second has the counts of all
+    others as ``lang, reference``, or is None if there are no others.
     """
     counts = documents.select("lang", "text").mapInArrow(_counted, _COUNTED).groupBy("lang", "word").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "word-counts")
@@ -113,8 +117,8 @@ def language_references(documents: DataFrame) -> tuple[dict[str | None, Referenc
     totals = counts.where((F.col("word") == _TOTAL) & (F.col("n") > 0)).select("lang", F.col("n").alias("total"))
     corpus = totals.agg(F.sum("total")).first()[0] or 0
     totals = totals.where(F.col("lang").isNotNull())
-    largest = totals.orderBy(F.desc("total"), "lang").limit(LANGUAGES + 1).collect()
-    held = [r.lang for r in largest[:LANGUAGES]]
+    large = F.col("total") * LANGUAGES >= corpus
+    held = [r.lang for r in totals.where(large).collect()]
     enough = (F.col("n") * COMMON >= F.col("total")) | F.col("word").between(_TOTAL, CLASSES)
     common = counts.join(totals, "lang").where(enough).select("lang", "word", "n")
     rows = common.where(F.col("lang").isin(held)).collect()
@@ -123,15 +127,15 @@ def language_references(documents: DataFrame) -> tuple[dict[str | None, Referenc
     for lang, word, n in rows:
         found.setdefault(lang, {})[word] = n
     others = None
-    if len(largest) > LANGUAGES:
+    if not totals.where(~large).isEmpty():
         others = common.where(~F.col("lang").isin(held)).groupBy("lang").agg(F.collect_list(F.struct("word", "n")).alias("reference"))
         others = materialize(others, "language-references")
     return {lang: _reference(counts_of) for lang, counts_of in found.items()}, others
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (0 to 1) between each row of p and q; rows of p hold counts."""
-    p = p / np.maximum(p.sum(axis=1, keepdims=True), 1)
+    """Jensen-Shannon distance (0 to 1) between rows of counts; ``q`` may be a single row for all of ``p``."""
+    p, q = (x / np.maximum(x.sum(axis=-1, keepdims=True), 1) for x in (p, q))
     middle = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         apart = np.where(p > 0, p * np.log2(p / middle), 0).sum(axis=1) + np.where(q > 0, q * np.log2(q / middle), 0).sum(axis=1)
@@ -166,35 +170,63 @@ def _repeated_lines(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.bincount(row[full][again], minlength=len(rows) - 1)
 
 
-def _figures(langs: pa.Array, texts: pa.Array, references: dict) -> dict[str, np.ndarray]:
-    """The counts, the distances and the verdicts of some texts."""
+def _apart(words: np.ndarray, rows: np.ndarray, classes: np.ndarray, reference: Reference, inside: bool) -> np.ndarray:
+    """Class distance, word distance and words of the reference, for each row of words.
+
+    A row that is ``inside`` the reference is taken out of it first.  Nothing
+    speaks against a row if no words are left.
+    """
+    usual, common, counts = reference
+    at = np.searchsorted(common, words)
+    at[np.append(common, 0)[at] != words] = len(common)
+    n, bins = len(rows) - 1, len(common) + 1
+    own = np.bincount(np.repeat(np.arange(n), np.diff(rows)) * bins + at, minlength=n * bins).reshape(-1, bins)
+    usual, counts = (np.maximum(x - y, 0) if inside else np.broadcast_to(x, y.shape) for x, y in ((usual, classes), (counts, own)))
+    others = counts.sum(axis=1)
+    return np.stack([*(np.where(others > 0, d, 0) for d in (distance(classes, usual), distance(own, counts))), others])
+
+
+def _closest(words: np.ndarray, rows: np.ndarray, classes: np.ndarray, references: list[Reference]) -> np.ndarray:
+    """The figures of the reference with the least word distance, for each row."""
+    found = np.stack([_apart(words, rows, classes, reference, False) for reference in references])
+    return found[found[:, 1].argmin(axis=0), :, np.arange(len(rows) - 1)].T
+
+
+def _distances(lang: str | None, words: np.ndarray, rows: np.ndarray, classes: np.ndarray, held: dict, own: dict) -> np.ndarray:
+    """How far texts of one language are from the usual, and how many words that is known from.
+
+    With few words in other texts of the language, the closest other language
+    counts too, the more the fewer there are.
+    """
+    others = [found for other, found in held.items() if other not in (None, lang) and found[2].sum() >= ENOUGH_WORDS]
+    reference = own.get(lang) if lang is not None else None
+    if reference is None:
+        return _closest(words, rows, classes, others) if others else _apart(words, rows, classes, held[None], True)
+    found = _apart(words, rows, classes, reference, True)
+    weight = np.minimum(1, found[2] / ENOUGH_WORDS)
+    if others and (weight < 1).any():
+        found = weight * found + (1 - weight) * _closest(words, rows, classes, others)
+    return found
+
+
+def _figures(langs: pa.Array, texts: pa.Array, held: dict, own: dict) -> dict[str, np.ndarray]:
+    """The counts, the distances and the verdicts of some texts; ``own`` has the references of their languages."""
     langs, columns = np.array(langs.to_pylist(), object), []
-    unknown = [x for lang, x in references.items() if lang is not None] or [references[None]]
     for first, last, data, bounds in chunks(texts):
         starts, ends, rows = runs(~IS_SPACE[data], bounds)
         words, classes = hashes(data, starts, ends), character_classes(data, bounds)
-        far = np.zeros((2, last - first))
+        far = np.zeros((3, last - first))
         for lang in set(langs[first:last]):
-            own = np.flatnonzero(langs[first:last] == lang)
-            place = np.full(last - first, -1)
-            place[own] = np.arange(len(own))
-            place = np.repeat(place, np.diff(rows))
-            here, place = words[place >= 0].view(np.int64), place[place >= 0]
-            far[:, own] = np.inf
-            for usual, common, shares in [references[lang]] if lang in references and lang is not None else unknown:
-                at = np.searchsorted(common, here)
-                at[np.append(common, 0)[at] != here] = len(common)
-                bins = len(common) + 1
-                counts = np.bincount(place * bins + at, minlength=len(own) * bins).reshape(-1, bins)
-                apart = np.stack([distance(classes[own], usual), distance(counts, shares)])
-                far[:, own] = np.where(apart[1] < far[1, own], apart, far[:, own])
+            these = langs[first:last] == lang
+            here = words[np.repeat(these, np.diff(rows))].view(np.int64)
+            far[:, these] = _distances(lang, here, np.append(0, np.cumsum(np.diff(rows)[these])), classes[these], held, own)
         letters = classes.sum(axis=1) - classes[:, 4]
         columns.append([np.diff(rows), letters, row_counts(_SYMBOL[data], bounds), _repeated_lines(data, bounds), repeated_words(words, rows), *far])
-    names = [x.split()[0] for x in _JUDGED.split(", ")[1:8]]
+    names = [x.split()[0] for x in _JUDGED.split(", ")[1:8]] + ["known_from"]
     out = dict(zip(names, (np.concatenate(x) for x in zip(*columns)))) if columns else {x: np.zeros(0, np.int64) for x in names}
     n = out["n_words"]
     out["base_failed"] = (n < MIN_WORDS) | (100 * out["n_repeat_words"] > 50 * n)
-    spread = 1 / np.sqrt(np.maximum(n, 1))
+    spread = np.sqrt(1 / np.maximum(n, 1) + REFERENCE_SLACK / np.maximum(out.pop("known_from"), 1))
     near = (out["class_distance"] <= CLASS_LIMIT + CLASS_SLACK * spread) & (out["word_distance"] <= WORD_LIMIT + WORD_SLACK * spread)
     out["kept"] = ~out["base_failed"] & near
     return out
@@ -204,22 +236,22 @@ def _plain(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
 
 
-def _with_references(documents: DataFrame, judge: Callable[[pa.RecordBatch, dict], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+def _with_references(documents: DataFrame, judge: Callable[[pa.RecordBatch, dict, dict], pa.RecordBatch], schema: StructType | str) -> DataFrame:
     """What judge makes of batches of documents and the references of their languages."""
     references, others = language_references(_plain(documents))
     at, lang_at = len(documents.columns), documents.columns.index("lang")
 
     def with_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield judge(batch, references)
+            yield judge(batch, references, references)
 
     def with_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = {None: references[None]}
+            own = {}
             for row, lang in enumerate(batch.column(lang_at).to_pylist()):
                 if lang not in own and batch.column(at)[row].is_valid:
                     own[lang] = _reference({x["word"]: x["n"] for x in batch.column(at)[row].as_py()})
-            yield judge(batch.select(range(at)), own)
+            yield judge(batch.select(range(at)), references, own)
 
     if others is None:
         return documents.mapInArrow(with_held, schema)
@@ -238,24 +270,26 @@ def judged(documents: DataFrame) -> DataFrame:
     ``base_failed`` (under 50 words, or over half of them repeated) and
     ``kept`` (no rule broken).
 
-    A null text has no words and fails.  Every language has its own reference,
-    however rare; a text of null language takes the closest of the LANGUAGES
-    largest.  Repeated rows are judged alike.  Columns other
-    than ``doc_id``, ``lang`` and ``text`` are not read.
+    A null text has no words and fails.  A text is compared with the other texts
+    of its language, so it can't vouch for itself; where these have few words,
+    the closest other language counts too.  A text of null language takes the
+    closest of the languages that have at least 1 / LANGUAGES of all words.
+    Repeated rows are judged alike.  Columns other than ``doc_id``, ``lang`` and
+    ``text`` are not read.
     """
 
-    def judge(batch: pa.RecordBatch, references: dict[str | None, Reference]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"doc_id": batch.column(0)} | _figures(batch.column(1), batch.column(2), references))
+    def judge(batch: pa.RecordBatch, held: dict, own: dict) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"doc_id": batch.column(0)} | _figures(batch.column(1), batch.column(2), held, own))
 
     return _with_references(_plain(documents), judge, _JUDGED)
 
 
 def passing(documents: DataFrame) -> DataFrame:
-    """The rows of documents that break no rule, with all their columns."""
+    """The rows of documents that break no rule, with all their columns; odd input is judged as in ``judged``."""
     lang, text = documents.columns.index("lang"), documents.columns.index("text")
 
-    def keep(batch: pa.RecordBatch, references: dict[str | None, Reference]) -> pa.RecordBatch:
-        return batch.filter(pa.array(_figures(batch.column(lang), batch.column(text), references)["kept"]))
+    def keep(batch: pa.RecordBatch, held: dict, own: dict) -> pa.RecordBatch:
+        return batch.filter(pa.array(_figures(batch.column(lang), batch.column(text), held, own)["kept"]))
 
     return _with_references(documents, keep, documents.schema)
 

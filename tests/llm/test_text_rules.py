@@ -49,6 +49,21 @@ def test_quality_counts(documents, rows, nothing):
     assert passing.count() == got.where("kept").count()
 
 
+def test_text_cannot_vouch_for_itself(spark):
+    """Junk that is alone in its language goes; clean texts of a language with few texts stay."""
+    pick = random.Random(6)
+
+    def prose(letters: str, n: int) -> str:
+        usual = ["".join(letters[(i * k + k) % len(letters)] for k in range(1, 4)) for i in range(12)]
+        return " ".join(pick.choice(usual) if pick.random() < 0.6 else "".join(pick.choices(letters, k=6)) for _ in range(n)) + "."
+
+    rows = [(i, "large", prose("abcdefgh", 300)) for i in range(60)] + [(100 + i, "small", prose("mnopqrst", 300)) for i in range(8)]
+    junk = " ".join("".join(pick.choices("XQ#%0123", k=9)) for _ in range(300))
+    rows += [(200, "alone", junk), (201, "large", junk + " X"), (202, None, junk + " Y")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert {r.doc_id for r in quality_rules.passing(docs).collect()} == {r[0] for r in rows[:-3]}
+
+
 def test_unusual_text_is_rejected(spark):
     usual = [(i, " ".join(["the cat sat on the mat and then", "it ran off to the old house"][(i + k) % 2] + f" w{i}{k}" for k in range(20)), "en") for i in range(60)]
     odd = (99, " ".join(f"%%{i}##$$ QQ{i}" for i in range(60)), "en")
@@ -144,13 +159,13 @@ def test_leaks_are_all_windows_that_match(spark, documents, rows, nothing):
         words = (text or "").lower().split()
         for i, item in enumerate(items):
             own = Counter(zip(*(item[k:] for k in range(5))))
-            for at in range(len(words) - len(item) + 1) if own and len(words) < 1000 else []:
+            for at in range(max(1, len(words) - len(item) + 1)) if own and set(item) & set(words) else []:
                 window = Counter(zip(*(words[at : at + len(item)][k:] for k in range(5))))
                 if 100 * (own & window).total() >= 75 * (own | window).total():
                     expected.add((doc, i))
     got = decontamination.leaked_items(documents, benchmark)
     assert expected
-    assert {(r.doc_id, r.item_id) for r in got.collect() if r.doc_id != 99999} >= expected
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected
     assert got.groupBy("doc_id", "item_id").count().where("count > 1").isEmpty()
     assert decontamination.leaked_items(nothing, benchmark).isEmpty()
     assert decontamination.leaked_items(documents, benchmark.limit(0)).isEmpty()
@@ -159,6 +174,16 @@ def test_leaks_are_all_windows_that_match(spark, documents, rows, nothing):
     assert {r.doc_id for r in clean.collect()}.isdisjoint({d for d, _ in expected})
 
 
+def test_leaks_whose_halves_changed_places_are_found(spark):
+    item = [f"item{i}" for i in range(60)]
+    around = [f"other{i}" for i in range(200)]
+    texts = [around[:90] + item[30:] + item[:30] + around[90:], item[40:] + item[:20] + around, around]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = decontamination.leaked_items(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.first_word, r.distance) for r in got] == [(0, 90, 0)]
+    assert got[0].similarity == pytest.approx(52 / 60)
+
+
 def test_leaks_with_another_ending_are_found(spark):
     """As much of the end is replaced as the similarity allows, which changes many bits of some fingerprints."""
     pick = random.Random(4)
