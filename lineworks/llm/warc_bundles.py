@@ -164,8 +164,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.parquet(f"{folder}/index").select("file").distinct()
-    return files.mapInArrow(read, _RECORD)
+    files = materialize(spark.read.parquet(f"{folder}/index").select("file").distinct(), "archives")
+    return files.repartition(max(1, files.count()), "file").mapInArrow(read, _RECORD)
 
 
 def read_page(spark: SparkSession, folder: str, page_id: int) -> dict | None:
