@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.llm.asked_rows import likely_asked
 from lineworks.llm.byte_words import mixed, shingle_sets
 from lineworks.llm.similar_groups import by_bits, by_sets, similar_groups
 from lineworks.session import discard, materialize
@@ -108,7 +109,7 @@ def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _texts(docs: DataFrame, nodes: DataFrame, ids: DataFrame) -> DataFrame:
     """A text for each of the asked nodes, more where rows repeat."""
     asked = materialize(nodes.join(ids.distinct(), "set_id").select("set_id", F.col("first_doc").alias("doc_id")), "asked")
-    texts = docs.alias("d").join(asked.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))).select("set_id", "text")
+    texts = likely_asked(docs, "doc_id", asked.select("doc_id")).alias("d").join(asked.alias("n"), F.col("d.doc_id").eqNullSafe(F.col("n.doc_id"))).select("set_id", "text")
     return materialize(texts.mapInArrow(_own, "set_id long, text string"), "texts")
 
 

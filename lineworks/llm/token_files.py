@@ -30,7 +30,7 @@ END_ID = 2
 #: Stands for a null document id in the files.
 NO_ID = -(2**63)
 #: Distinct words whose ids a Python worker keeps, some 30 bytes each; beyond them it starts anew.
-KNOWN_PIECES = 3_000_000
+KNOWN_PIECES = 1_000_000
 READ_IDS = 1 << 21
 
 _WRITTEN = "ids string, docs string, width long, n_docs long, n_tokens long"
