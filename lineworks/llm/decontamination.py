@@ -8,7 +8,7 @@ each weighted by how often it occurs.
 1. Windows start at shingles that an item of their size has too.  Others aren't
    needed: moving a window on until it starts at such a shingle loses none that
    it shares with the item, so the best window is among these, or is the
-   document's last one.
+   document's last one.  Windows with too few such shingles go at once.
 2. Windows and items get 64-bit SimHashes of their words.  Fingerprints that
    differ in at most RADIUS bits are equal in at least one of RADIUS + 1 blocks,
    and are looked up by these.  This finds passages whose parts changed places.
@@ -53,6 +53,18 @@ def _simhash(words: str) -> Column:
     return F.expr(f"transform(array({hashes}), h -> {bits})[0]")
 
 
+def _promising() -> Column:
+    """Starts of windows that share enough shingles with items of ``n_words`` at the sorted ``places`` of a text of ``size`` words.
+
+    A similarity of s takes s / (1 + s) of the shingles of window and item together.
+    """
+    window = f"(least(n_words, size) - {SHINGLE_WORDS - 1})"
+    least = f"cast(ceil({SIMILARITY_PERCENT} * ({window} + n_words - {SHINGLE_WORDS - 1}) / {100 + SIMILARITY_PERCENT}) as int)"
+    first = "greatest(0, least(x, size - n_words))"
+    enough = f"get(places, i + {least} - 1) < {first} + {window}"
+    return F.expr(f"array_distinct(transform(filter(places, (x, i) -> {enough}), x -> {first}))")
+
+
 def _blocks(simhash: str) -> Column:
     """The fingerprint cut into RADIUS + 1 blocks of almost the same size, each with its number."""
     start, end = f"cast(b * 64 div {RADIUS + 1} as int)", f"cast((b + 1) * 64 div {RADIUS + 1} as int)"
@@ -102,8 +114,8 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     words = documents.select(F.col("doc_id"), _words(F.col("text")).alias("words"))
     found = words.select("doc_id", F.size("words").alias("size"), F.posexplode(_shingles("words")).alias("pos", "shingle")).join(anchors, "shingle")
-    first = F.greatest(F.lit(0), F.least(F.col("pos"), F.col("size") - F.col("n_words")))
-    spots = materialize(found.select("doc_id", first.alias("first_word"), "n_words").distinct(), "spots")
+    places = found.groupBy("doc_id", "size", "n_words").agg(F.sort_array(F.collect_list("pos")).alias("places"))
+    spots = materialize(places.select("doc_id", F.explode(_promising()).alias("first_word"), "n_words").distinct(), "spots")
 
     texts = documents.select(F.col("doc_id"), "text").alias("d").join(spots.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")))
     texts = texts.select("d.doc_id", "first_word", "n_words", F.slice(_words(F.col("text")), F.col("first_word") + 1, F.col("n_words")).alias("words"))
