@@ -26,10 +26,10 @@ from lineworks.session import materialize
 MIN_WORDS = 50
 #: A word is common in a language if it makes up at least 1 / COMMON of its words, so there are at most COMMON.
 COMMON = 256
-#: Languages with at least 1 / LANGUAGES of all words, so at most so many, are held in memory; any others are joined to their documents.
+#: The references of so many languages, those with the most words, are held in memory; any others are joined to their documents.
 LANGUAGES = 1000
 #: Words that a language must have in other texts before it alone is what a text is compared with, and to be compared with others' texts.
-ENOUGH_WORDS = 1000
+ENOUGH_WORDS = 8 * MIN_WORDS
 #: Largest distances, and what a text of one word may have beyond; that share shrinks with the root of the word count.
 CLASS_LIMIT, CLASS_SLACK = 0.14, 1.0
 WORD_LIMIT, WORD_SLACK = 0.20, 2.2
@@ -107,8 +107,8 @@ def _reference(counts_of: dict[int, int]) -> Reference:
 def language_references(documents: DataFrame) -> tuple[dict[str | None, Reference], DataFrame | None]:
     """For each language the counts of its character classes and of its common words, by hash.
 
-    The first result has the languages with at least 1 / LANGUAGES of all
-    words, and under None the whole corpus.  The second has the counts of all
+    The first result has the LANGUAGES languages with the most words, and
+    under None the whole corpus.  The second has the counts of all
     others as ``lang, reference``, or is None if there are no others.
     """
     counts = documents.select("lang", "text").mapInArrow(_counted, _COUNTED).groupBy("lang", "word").agg(F.sum("n").alias("n"))
@@ -117,8 +117,8 @@ def language_references(documents: DataFrame) -> tuple[dict[str | None, Referenc
     totals = counts.where((F.col("word") == _TOTAL) & (F.col("n") > 0)).select("lang", F.col("n").alias("total"))
     corpus = totals.agg(F.sum("total")).first()[0] or 0
     totals = totals.where(F.col("lang").isNotNull())
-    large = F.col("total") * LANGUAGES >= corpus
-    held = [r.lang for r in totals.where(large).collect()]
+    largest = totals.orderBy(F.desc("total"), "lang").limit(LANGUAGES + 1).collect()
+    held = [r.lang for r in largest[:LANGUAGES]]
     enough = (F.col("n") * COMMON >= F.col("total")) | F.col("word").between(_TOTAL, CLASSES)
     common = counts.join(totals, "lang").where(enough).select("lang", "word", "n")
     rows = common.where(F.col("lang").isin(held)).collect()
@@ -127,7 +127,7 @@ def language_references(documents: DataFrame) -> tuple[dict[str | None, Referenc
     for lang, word, n in rows:
         found.setdefault(lang, {})[word] = n
     others = None
-    if not totals.where(~large).isEmpty():
+    if len(largest) > LANGUAGES:
         others = common.where(~F.col("lang").isin(held)).groupBy("lang").agg(F.collect_list(F.struct("word", "n")).alias("reference"))
         others = materialize(others, "language-references")
     return {lang: _reference(counts_of) for lang, counts_of in found.items()}, others
@@ -273,7 +273,7 @@ def judged(documents: DataFrame) -> DataFrame:
     A null text has no words and fails.  A text is compared with the other texts
     of its language, so it can't vouch for itself; where these have few words,
     the closest other language counts too.  A text of null language takes the
-    closest of the languages that have at least 1 / LANGUAGES of all words.
+    closest of the LANGUAGES largest.
     Repeated rows are judged alike.  Columns other than ``doc_id``, ``lang`` and
     ``text`` are not read.
     """
