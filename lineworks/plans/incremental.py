@@ -1,21 +1,14 @@
 """Word totals kept up to date as landing files arrive in batches.
 
-State below one root folder:
-
-* ``snapshots/``: numbered snapshots (see :class:`SnapshotStore`) of the
-  ``files`` table, the version of every path whose words are counted and the
-  batch that counted it, plus ``progress``;
-* ``file_words/seq=<n>/``: ``(file_id, word, cnt)`` of the versions counted
-  by batch ``n``, written once, so a replaced version's counts can be
-  withdrawn without re-reading its bytes;
-* ``deltas/seq=<n>/``: ``(word, delta)`` that batch ``n`` adds to the totals.
-
-Only the per-path ``files`` table is rewritten by a batch; the two logs grow
-by one partition per batch, so a batch costs in proportion to its own files.
-The totals are the sum of the committed deltas.  A batch commits by marking
-its snapshot last: log partitions of an unmarked batch are ignored by
-readers and overwritten when the batch runs again, and a batch applied twice
-changes nothing because a version never wins over itself.
+Every batch writes three folders below one root (see ``sinks.batches``):
+
+* ``files``: ``(path, file_id, modified_at)`` of the listing rows it took;
+* ``words``: ``(file_id, word, cnt)`` of the versions it counted, so a
+  replaced version's counts can be withdrawn without reading its bytes again;
+* ``totals``: ``(word, delta)``, what it adds to the totals.
+
+A batch reads only what earlier batches wrote, so running it again after a stop
+gives the same folders.  The totals are the sum of all deltas.
 """
 
 from __future__ import annotations
@@ -28,123 +21,78 @@ from pyspark.sql import functions as F
 from lineworks import session as S
 from lineworks.functions import paths as P
 from lineworks.operators import aggregates as A
-from lineworks.plans.landing import LANDING, listing
-from lineworks.plans.versions import SnapshotStore
+from lineworks.plans.landing import LANDING, VERSIONS, listing
+from lineworks.sinks.batches import read_batches, write_batch
 from lineworks.sources import landing as L
 
-FILES_SCHEMA = "path string, file_id long, modified_at timestamp, seq long"
+WORDS = "file_id long, word string, cnt long"
+TOTALS = "word string, delta long"
 
 
-def winning_versions(batch: DataFrame, files: DataFrame, folder: str = LANDING) -> DataFrame:
-    """``(path, file_id, modified_at, _old_id[, _old_seq])`` of batch rows newer than the stored version.
+def changed_versions(files: DataFrame, batch: int) -> DataFrame:
+    """``(path, old, new)`` of the paths whose newest version came with ``batch``.
 
-    Only the small version columns are shuffled; the result is stored once
-    because it drives several later steps.
+    ``old`` is the newest version of earlier batches, null for a new path.
     """
-    candidates = batch.where(P.visible_under("path", folder)).select("path", "file_id", "modified_at")
-    old_cols = [F.col("file_id").alias("_old_id"), F.col("modified_at").alias("_old_at")]
-    if "seq" in files.columns:
-        old_cols.append(F.col("seq").alias("_old_seq"))
-    stored = files.select("path", *old_cols)
-    newer = (F.col("_old_id").isNull()) | (F.col("modified_at") > F.col("_old_at")) | (
-        (F.col("modified_at") == F.col("_old_at")) & (F.col("file_id") > F.col("_old_id"))
+    version = F.struct("modified_at", "file_id", "batch")
+    newest = files.where(F.col("batch") <= batch).groupBy("path").agg(
+        F.max(F.when(F.col("batch") < batch, version)).alias("old"), F.max(version).alias("new")
     )
-    winners = L.newest_ids(candidates).join(stored, "path", "left").where(newer).drop("_old_at")
-    return S.materialize(winners, "winning-versions")
-
-
-class WordTotals:
-    """Word totals over the current version of every file, kept below ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.snapshots = SnapshotStore(spark, f"{self.root}/snapshots")
-
-    def _log(self, name: str) -> DataFrame | None:
-        committed = self.snapshots.latest()
-        if committed is None or not S.path_exists(self.spark, f"{self.root}/{name}"):
-            return None
-        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("seq") <= committed)
-
-    def progress(self) -> dict | None:
-        df = self.snapshots.read("progress")
-        rows = df.collect() if df is not None else []
-        return rows[0].asDict() if rows else None
-
-    def processed(self) -> DataFrame:
-        """``(file_id)`` of every listing row applied so far."""
-        return self._log("processed").select("file_id")
-
-    def totals(self) -> DataFrame:
-        deltas = self._log("deltas")
-        if deltas is None:
-            return self.spark.createDataFrame([], "word string, cnt long")
-        summed = deltas.groupBy("word").agg(F.sum("delta").cast("long").alias("cnt"))
-        return summed.where(F.col("cnt") != 0)
-
-    def apply(self, batch: DataFrame, folder: str = LANDING, progress: dict | None = None) -> None:
-        """Fold one batch of listing rows into the totals."""
-        spark = self.spark
-        seq = (self.snapshots.latest() or 0) + 1
-        files = self.snapshots.read("files")
-        if files is None:
-            files = spark.createDataFrame([], FILES_SCHEMA)
-
-        winners = winning_versions(batch, files, folder)
-        content = batch.select(*L.LISTING_COLUMNS).join(winners.select("file_id"), "file_id", "left_semi")
-        lines = L.explode_lines(L.decode_files(content), keep=["file_id"])
-        A.count_tokens(lines, "value", "whitespace", by=["file_id"]).write.mode("overwrite").parquet(
-            f"{self.root}/file_words/seq={seq}"
-        )
-        batch.select("file_id").write.mode("overwrite").parquet(f"{self.root}/processed/seq={seq}")
-        new_words = spark.read.parquet(f"{self.root}/file_words/seq={seq}")
-
-        delta = new_words.select("word", F.col("cnt").alias("delta"))
-        replaced = winners.where(F.col("_old_id").isNotNull())
-        old_words = self._log("file_words")
-        if old_words is not None:
-            seqs = [r[0] for r in replaced.select("_old_seq").distinct().collect()]
-            withdrawn = old_words.where(F.col("seq").isin(seqs)).join(
-                replaced.select(F.col("_old_id").alias("file_id")), "file_id", "left_semi"
-            )
-            delta = delta.unionByName(withdrawn.select("word", (-F.col("cnt")).alias("delta")))
-        delta.groupBy("word").agg(F.sum("delta").alias("delta")).where(F.col("delta") != 0).write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/deltas/seq={seq}")
-
-        new_files = files.join(winners.select("path"), "path", "left_anti").unionByName(
-            winners.select("path", "file_id", "modified_at", F.lit(seq).cast("long").alias("seq"))
-        )
-        tables = {"files": new_files}
-        if progress is not None:
-            tables["progress"] = spark.createDataFrame([tuple(progress.values())], list(progress.keys()))
-        self.snapshots.commit(tables)
-
-
-def run_cuts(store: WordTotals, files: DataFrame, cuts: list[datetime], folder: str = LANDING) -> DataFrame:
-    """Apply the listing in batches ``(T_{i-1}, T_i]`` by ``modified_at``.
-
-    Cuts already recorded in the store are skipped, so a rerun after a stop
-    resumes at the first unprocessed batch.  Files of an earlier cut that were
-    listed after it was applied are found by their ids and applied first.
+    return newest.where(F.col("new.batch") == batch)
+
+
+def count_batch(files: DataFrame, root: str, batch: int, folder: str = LANDING) -> None:
+    """Add the listing rows that no earlier batch took to the totals below ``root``."""
+    spark = files.sparkSession
+    taken = read_batches(spark, f"{root}/files", VERSIONS).where(F.col("batch") < batch)
+    fresh = files.select("path", "file_id", "modified_at").join(taken.select("file_id"), "file_id", "left_anti")
+    write_batch(fresh, f"{root}/files", batch)
+
+    seen = read_batches(spark, f"{root}/files", VERSIONS).where(P.visible_under("path", folder))
+    changed = S.materialize(changed_versions(seen, batch), "changed-versions")
+    since = changed.agg(F.min(F.unix_seconds("new.modified_at"))).first()[0]
+    if since is None:
+        S.discard(changed)
+        return
+    # The time lets the scan skip the bytes of older files.
+    content = files.select(*L.LISTING_COLUMNS).where(F.col("modified_at") >= F.timestamp_seconds(F.lit(since)))
+    counted = content.join(changed.select("new.file_id"), "file_id", "left_semi")
+    lines = L.explode_lines(L.decode_files(counted), keep=["file_id"])
+    write_batch(A.count_tokens(lines, "value", "whitespace", by=["file_id"]), f"{root}/words", batch)
+
+    words = read_batches(spark, f"{root}/words", WORDS)
+    replaced = changed.where(F.col("old").isNotNull()).select("old.batch", "old.file_id")
+    added = words.where(F.col("batch") == batch).select("word", F.col("cnt").alias("delta"))
+    withdrawn = words.join(replaced, ["batch", "file_id"], "left_semi").select("word", (-F.col("cnt")).alias("delta"))
+    delta = added.unionByName(withdrawn).groupBy("word").agg(F.sum("delta").alias("delta"))
+    write_batch(delta.where(F.col("delta") != 0), f"{root}/totals", batch)
+    S.discard(changed)
+
+
+def word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """``(word, cnt)`` over the current version of every file counted so far."""
+    summed = read_batches(spark, f"{root}/totals", TOTALS).groupBy("word").agg(F.sum("delta").alias("cnt"))
+    return summed.where(F.col("cnt") != 0)
+
+
+def finished_batches(spark: SparkSession, root: str) -> int:
+    """How many batches have written their totals, the last step of each."""
+    n = 0
+    while S.path_exists(spark, f"{root}/totals/batch={n}/_SUCCESS"):
+        n += 1
+    return n
+
+
+def count_up_to(files: DataFrame, cuts: list[datetime], root: str, folder: str = LANDING) -> DataFrame:
+    """Count the listing in batches, each of the rows modified up to its cut.
+
+    Rows that an earlier batch took are left out, so a rerun goes on where the
+    last one stopped, and a file listed late is counted with the next batch.
     """
-    done = store.progress()
-    previous = done["cut"] if done else None
-    if previous is not None:
-        earlier = files.where(F.col("modified_at") <= F.lit(previous))
-        late = earlier.join(store.processed(), "file_id", "left_anti").select(*files.columns)
-        if not late.select("file_id").isEmpty():
-            store.apply(late, folder, progress={"cut": previous})
+    spark = files.sparkSession
     for cut in sorted(cuts):
-        if previous is not None and cut <= previous:
-            continue
-        batch = files.where(F.col("modified_at") <= F.lit(cut))
-        if previous is not None:
-            batch = batch.where(F.col("modified_at") > F.lit(previous))
-        store.apply(batch, folder, progress={"cut": cut})
-        previous = cut
-    return store.totals()
+        count_batch(files.where(F.col("modified_at") <= F.lit(cut)), root, finished_batches(spark, root), folder)
+    return word_totals(spark, root)
 
 
 def monthly_cuts(files: DataFrame) -> list[datetime]:
@@ -165,5 +113,4 @@ def monthly_cuts(files: DataFrame) -> list[datetime]:
 def incremental_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing word totals built up month by month, re-uploads replacing old counts."""
     files = listing(spark, data_dir)
-    store = WordTotals(spark, S.scratch_path(spark, "word-totals"))
-    return run_cuts(store, files, monthly_cuts(files))
+    return count_up_to(files, monthly_cuts(files), S.scratch_path(spark, "word-totals"))

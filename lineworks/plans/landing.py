@@ -16,9 +16,12 @@ from lineworks.functions import content as C
 from lineworks.functions import paths as P
 from lineworks.operators import aggregates as A
 from lineworks.plans.tables import table
+from lineworks.session import scratch_path
+from lineworks.sinks.batches import read_batches, write_batch
 from lineworks.sources import landing as L
 
 LANDING = "/landing/"
+VERSIONS = "path string, file_id long, modified_at timestamp"
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +153,18 @@ def late_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_files_of(table(spark, data_dir, "text_files"))
 
 
-def latest_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every path, upserted into a stored version table."""
-    from lineworks.plans.versions import upsert_versions_run
+def upsert_versions(files: DataFrame, root: str, batch: int) -> DataFrame:
+    """Add a batch of listing rows to the versions stored below ``root``; returns the current ones.
+
+    A version that comes with several batches counts once.
+    """
+    write_batch(files.select("path", "file_id", "modified_at"), root, batch)
+    return latest_versions_of(read_batches(files.sparkSession, root, VERSIONS).drop("batch").distinct())
 
-    return upsert_versions_run(spark, listing(spark, data_dir))
+
+def latest_file_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every path, from stored versions that batches add to."""
+    return upsert_versions(listing(spark, data_dir), scratch_path(spark, "file-versions"), 0)
 
 
 def line_ending_profile_of(files: DataFrame, folder: str = LANDING) -> DataFrame:

@@ -1,10 +1,9 @@
 """Structured Streaming versions of the batch jobs.
 
-Every job reads its input table as a file stream and keeps its result in a
-stored table that is updated by key.  Exactly-once comes from two places:
-the streaming checkpoint (which input files are done) and the idempotent
-commits of the stored table (a micro-batch whose id is already committed is
-skipped, so a restart after a stop never counts anything twice).
+Every job reads its input table as a file stream.  The checkpoint records which
+files are done.  A micro-batch writes the keys it changed to a folder named by
+its id, and overwrites that folder if it runs again after a stop, so nothing is
+counted twice.  The result is the newest row of each key over all micro-batches.
 
 On a cluster, point ``spark.sql.streaming.stateStore.providerClass`` at the
 RocksDB provider: the replay filter of ``streaming_sum_by_key`` and the
@@ -14,17 +13,16 @@ key and are meant to live on disk, not on the heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks import session as S
 from lineworks.functions import numbers as N
+from lineworks.functions.text import split_lines
 from lineworks.plans.exports import routed
-from lineworks.plans.incremental import WordTotals, winning_versions
+from lineworks.plans.incremental import count_batch, word_totals
 from lineworks.plans.landing import LANDING
-from lineworks.plans.versions import SnapshotStore
+from lineworks.sinks.batches import read_batches, write_batch
 from lineworks.sources import landing as L
 from lineworks.sources import records as R
 
@@ -40,26 +38,6 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
     return reader.parquet(path)
 
 
-def _last_progress(store: SnapshotStore) -> dict | None:
-    df = store.read("progress")
-    rows = df.collect() if df is not None else []
-    return rows[0].asDict() if rows else None
-
-
-def _once_per_batch(
-    progress: Callable[[], dict | None], fn: Callable[[DataFrame, int], None]
-) -> Callable[[DataFrame, int], None]:
-    """Skip micro-batches whose id is already committed."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = progress()
-        if done is not None and done.get("batch_id", -1) >= batch_id:
-            return
-        fn(batch, batch_id)
-
-    return handle
-
-
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -67,51 +45,13 @@ def _run(query_builder, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-class KeyedLog:
-    """A table updated by key, kept as one log partition per micro-batch.
-
-    A micro-batch appends the new rows of the keys it changed (an update-mode
-    aggregation emits the whole new value of each changed key) and then
-    commits its id.  The table is the newest committed row of every key, so
-    a micro-batch costs in proportion to its own keys, not to the table.  A
-    partition written by a micro-batch that did not commit is ignored and
-    overwritten when the micro-batch runs again.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.schema = schema
-        self.commits = SnapshotStore(spark, f"{self.root}/commits")
-
-    def progress(self) -> dict | None:
-        return _last_progress(self.commits)
-
-    def append(self, updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{self.root}/log/seq={batch_id}")
-        self.commits.commit({"progress": self.spark.createDataFrame([(batch_id,)], "batch_id long")})
-
-    def table(self, keep: Column | None = None) -> DataFrame:
-        done = self.progress()
-        if done is None:
-            return self.spark.createDataFrame([], self.schema)
-        log = self.spark.read.parquet(f"{self.root}/log").where(F.col("seq") <= done["batch_id"])
-        newest = Window.partitionBy(*self.keys).orderBy(F.col("seq").desc())
-        rows = log.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-        rows = rows if keep is None else rows.where(keep)
-        return rows.select(*[c.split(" ")[0] for c in self.schema.split(", ")])
-
-
 # ---------------------------------------------------------------- landing files
 
 def streaming_word_count_into(spark: SparkSession, source: str, root: str, folder: str = LANDING) -> DataFrame:
     """Keep word totals of a listing stream in ``root``; returns the totals."""
-    store = WordTotals(spark, f"{root}/state")
     stream = stream_table(spark, source).select(*L.LISTING_COLUMNS)
-    handle = _once_per_batch(store.progress, lambda b, i: store.apply(b, folder, progress={"batch_id": i}))
-    _run(stream.writeStream.foreachBatch(handle), f"{root}/checkpoint")
-    return store.totals()
+    _run(stream.writeStream.foreachBatch(lambda b, i: count_batch(b, f"{root}/state", i, folder)), f"{root}/checkpoint")
+    return word_totals(spark, f"{root}/state")
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,38 +60,21 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_word_count_into(spark, f"{data_dir.rstrip('/')}/text_files.parquet", root)
 
 
-def _manifest_batch(store: SnapshotStore, batch: DataFrame, batch_id: int, folder: str) -> None:
-    spark = store.spark
-    old = store.read("manifest")
-    if old is None:
-        old = spark.createDataFrame([], "path string, file_id long, modified_at timestamp, n_lines long, n_bytes long")
-    winners = winning_versions(batch, old, folder)
-    content = batch.select(*L.LISTING_COLUMNS).join(winners.select("file_id"), "file_id", "left_semi")
-    lines = L.explode_lines(L.decode_files(content), keep=["file_id"])
-    counts = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(F.octet_length("value")).cast("long").alias("n_bytes")
-    )
-    fresh = winners.select("path", "file_id", "modified_at").join(counts, "file_id", "left").select(
-        "path",
-        "file_id",
-        "modified_at",
-        F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce("n_bytes", F.lit(0)).cast("long").alias("n_bytes"),
-    )
-    table = old.join(winners.select("path"), "path", "left_anti").unionByName(fresh)
-    store.commit({"manifest": table, "progress": spark.createDataFrame([(batch_id,)], "batch_id long")})
+def _manifest(files: DataFrame, folder: str) -> DataFrame:
+    """Line and byte counts of a batch's newest files, those without lines included."""
+    lines = L.decode_files(L.landing_files(files, folder)).select("path", "file_id", "modified_at", split_lines("text").alias("lines"))
+    n_bytes = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + F.octet_length(line))
+    return lines.select("path", "file_id", "modified_at", F.size("lines").cast("long").alias("n_lines"), n_bytes.alias("n_bytes"))
 
 
 def streaming_file_manifest_into(spark: SparkSession, source: str, root: str, folder: str = LANDING) -> DataFrame:
     """Keep the manifest of a listing stream in ``root``; returns files with lines."""
-    store = SnapshotStore(spark, f"{root}/state")
+    manifest = f"{root}/manifest"
     stream = stream_table(spark, source).select(*L.LISTING_COLUMNS)
-    handle = _once_per_batch(lambda: _last_progress(store), lambda b, i: _manifest_batch(store, b, i, folder))
-    _run(stream.writeStream.foreachBatch(handle), f"{root}/checkpoint")
-    manifest = store.read("manifest")
-    if manifest is None:
-        return spark.createDataFrame([], "path string, file_id long, n_lines long, n_bytes long")
-    return manifest.where(F.col("n_lines") > 0).select("path", "file_id", "n_lines", "n_bytes")
+    _run(stream.writeStream.foreachBatch(lambda b, i: write_batch(_manifest(b, folder), manifest, i)), f"{root}/checkpoint")
+    rows = read_batches(spark, manifest, "path string, file_id long, modified_at timestamp, n_lines long, n_bytes long")
+    newest = rows.groupBy("path").agg(F.max(F.struct("modified_at", "file_id", "n_lines", "n_bytes")).alias("newest"))
+    return newest.where(F.col("newest.n_lines") > 0).select("path", "newest.file_id", "newest.n_lines", "newest.n_bytes")
 
 
 def streaming_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,10 +97,11 @@ def streaming_sum_by_key_into(spark: SparkSession, source: str, root: str) -> Da
         .groupBy("key")
         .agg(F.sum(F.col("n").cast("long")).alias("total"), F.count(F.lit(1)).alias("n_values"))
     )
-    log = KeyedLog(spark, f"{root}/totals", ["key"], "key string, total long, n_values long")
-    handle = _once_per_batch(log.progress, lambda b, i: log.append(b, i))
-    _run(totals.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint-totals")
-    return log.table()
+    stored = f"{root}/totals"
+    _run(totals.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, stored, i)), f"{root}/checkpoint-totals")
+    rows = read_batches(spark, stored, "key string, total long, n_values long")
+    newest = rows.groupBy("key").agg(F.max_by(F.struct("total", "n_values"), "batch").alias("newest"))
+    return newest.select("key", "newest.total", "newest.n_values")
 
 
 def streaming_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,10 +140,10 @@ def streaming_odd_occurrences_into(spark: SparkSession, source: str, root: str)
     """Pairs seen an odd number of times so far; a pair turning even is removed."""
     members = stream_table(spark, source).select("set_id", "n").where(F.col("n").isNotNull())
     counts = members.groupBy("set_id", "n").agg(F.count(F.lit(1)).alias("cnt"))
-    log = KeyedLog(spark, f"{root}/pairs", ["set_id", "n"], "set_id long, n int, cnt long")
-    handle = _once_per_batch(log.progress, lambda b, i: log.append(b, i))
-    _run(counts.writeStream.outputMode("update").foreachBatch(handle), f"{root}/checkpoint")
-    return log.table(keep=F.col("cnt") % 2 == 1)
+    stored = f"{root}/pairs"
+    _run(counts.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, stored, i)), f"{root}/checkpoint")
+    rows = read_batches(spark, stored, "set_id long, n int, cnt long")
+    return rows.groupBy("set_id", "n").agg(F.max_by("cnt", "batch").alias("cnt")).where(F.col("cnt") % 2 == 1)
 
 
 def streaming_odd_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:

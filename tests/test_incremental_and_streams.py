@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from lineworks.plans import integers, keyvalues, landing
-from lineworks.plans.incremental import WordTotals, monthly_cuts, run_cuts
+from lineworks.plans.incremental import count_batch, count_up_to, monthly_cuts, word_totals
+from lineworks.sinks.batches import write_batch
 from lineworks.streaming import jobs as SJ
 
 
@@ -19,17 +20,16 @@ def test_incremental_equals_one_shot_whatever_the_cuts(spark, sf001, workdir):
     files = landing.listing(spark, sf001)
     one_shot = as_dict(landing.landing_word_count(spark, sf001), "word", "cnt")
     for i, cuts in enumerate([monthly_cuts(files), [datetime(2027, 1, 1)], [datetime(2026, 2, 15), datetime(2027, 1, 1)]]):
-        store = WordTotals(spark, f"{workdir}/store{i}")
-        assert as_dict(run_cuts(store, files, cuts), "word", "cnt") == one_shot
+        assert as_dict(count_up_to(files, cuts, f"{workdir}/store{i}"), "word", "cnt") == one_shot
 
 
 def test_incremental_rerun_counts_nothing_twice(spark, sf001, workdir):
     files = landing.listing(spark, sf001)
     cuts = monthly_cuts(files)
-    store = WordTotals(spark, f"{workdir}/store")
-    first = as_dict(run_cuts(store, files, cuts[:2]), "word", "cnt")
+    store = f"{workdir}/store"
+    first = as_dict(count_up_to(files, cuts[:2], store), "word", "cnt")
     # a stop after two batches, then the whole run again from the start
-    again = as_dict(run_cuts(store, files, cuts), "word", "cnt")
+    again = as_dict(count_up_to(files, cuts, store), "word", "cnt")
     assert again == as_dict(landing.landing_word_count(spark, sf001), "word", "cnt")
     assert first != again or len(cuts) <= 2
 
@@ -90,15 +90,13 @@ def test_approximations_within_bounds(spark, sf001):
 
 
 def test_version_upserts_are_idempotent_and_ignore_older_versions(spark, sf001, workdir):
-    from lineworks.plans.versions import VersionTable, upsert_versions
-
     files = landing.listing(spark, sf001)
-    store = VersionTable(spark, f"{workdir}/versions")
+    store = f"{workdir}/versions"
     newest = files.where(F.col("modified_at") >= F.lit(datetime(2026, 3, 1)))
     older = files.where(F.col("modified_at") < F.lit(datetime(2026, 3, 1)))
-    upsert_versions(store, newest)
-    before = {r.path: r.file_id for r in upsert_versions(store, newest).collect()}
-    after = {r.path: r for r in upsert_versions(store, older).collect()}
+    landing.upsert_versions(newest, store, 0)
+    before = {r.path: r.file_id for r in landing.upsert_versions(newest, store, 1).collect()}
+    after = {r.path: r for r in landing.upsert_versions(older, store, 2).collect()}
     for path, fid in before.items():
         assert after[path].file_id == fid
     one_shot = {r.path: (r.file_id, r.n_versions, r.previous_file_id) for r in landing.latest_versions_of(files).collect()}
@@ -112,18 +110,31 @@ def test_streaming_routes_restart_exactly_once(spark, odd, workdir):
     assert first == second > 0
 
 
-def test_uncommitted_batch_output_is_ignored_then_replaced(spark, sf001, workdir):
+def test_batch_stopped_half_way_is_done_again(spark, sf001, workdir):
     files = landing.listing(spark, sf001)
     cuts = monthly_cuts(files)
-    store = WordTotals(spark, f"{workdir}/crash")
-    before = as_dict(run_cuts(store, files, cuts[:2]), "word", "cnt")
-    # a stopped run that wrote its delta partition but never committed
-    spark.createDataFrame([("never-counted", 999)], "word string, delta long").write.parquet(f"{workdir}/crash/deltas/seq=3")
-    assert as_dict(store.totals(), "word", "cnt") == before
-    final = as_dict(run_cuts(store, files, cuts), "word", "cnt")
+    store = f"{workdir}/crash"
+    before = as_dict(count_up_to(files, cuts[:2], store), "word", "cnt")
+    # a stopped run that took all files and wrote some words, but no totals
+    write_batch(files.select("path", "file_id", "modified_at"), f"{store}/files", 2)
+    write_batch(spark.createDataFrame([(1, "never-counted", 999)], "file_id long, word string, cnt long"), f"{store}/words", 2)
+    assert as_dict(word_totals(spark, store), "word", "cnt") == before
+    final = as_dict(count_up_to(files, cuts, store), "word", "cnt")
     assert final == as_dict(landing.landing_word_count(spark, sf001), "word", "cnt")
 
 
+def test_batch_run_twice_counts_once(spark, workdir):
+    def listing(*rows):
+        return spark.createDataFrame([(i, f"/landing/e/{n}", datetime(2026, 1, day), bytearray(text)) for i, n, day, text in rows], "file_id long, path string, modified_at timestamp, content binary")
+
+    store = f"{workdir}/twice"
+    count_batch(listing((1, "a", 5, b"x x"), (2, "b", 5, b"y")), store, 0)
+    for _ in range(2):
+        # a newer version of one file, an older one of the other
+        count_batch(listing((3, "a", 6, b"x z"), (4, "b", 4, b"w")), store, 1)
+        assert as_dict(word_totals(spark, store), "word", "cnt") == {"x": 1, "y": 1, "z": 1}
+
+
 def test_stream_quarantine_and_manifest_restart(spark, odd, workdir):
     root = f"{workdir}/sums"
     SJ.streaming_sum_by_key_into(spark, f"{odd}/kv_lines.parquet", root)
