@@ -101,6 +101,16 @@ class WordEncoder:
             yield ids, np.diff(total[rows[1:] + np.arange(len(rows) - 1)], prepend=0)
 
 
+def read_vocabulary(tokenizer_file: str) -> str:
+    """The contents of a tokenizer's file; a tokenizer that tells upper from lower case is an error."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        vocabulary = file.read()
+    tokenizer = Tokenizer.from_str(vocabulary)
+    if tokenizer.encode("Ab").ids != tokenizer.encode("ab").ids:
+        raise ValueError(f"{tokenizer_file} tells upper from lower case")
+    return vocabulary
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> None:
     """Encode documents and write their ids below ``folder``, which all executors share.
 
@@ -109,8 +119,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     written one after the other, in the order of a hash of their text.  Only
     ``doc_id`` and ``text`` are read.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = file.read()
+    vocabulary = read_vocabulary(tokenizer_file)
     width = 2 if max(Tokenizer.from_str(vocabulary).get_vocab_size(), end_id + 1) <= 2**16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,16 +78,22 @@ def test_archives_round_trip(spark):
     assert warc_bundles.read_archives(spark, empty).isEmpty()
 
 
+def test_tokenizers_that_heed_case_are_refused(nothing):
+    with pytest.raises(ValueError, match="case"):
+        token_files.encoded(nothing, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def test_chat_windows_keep_every_turn_once(spark):
     # Made-up turns; some look like markup.
     turns = [(1, 0, "system", "Be <b>kind</b> \\")] + [(1, i, ["assistant", "user"][i % 2], f"</turn> \\<turn {i}> " + "w " * (i % 9)) for i in range(1, 60)]
     turns += [(2, 0, "user", None), (2, 1, None, "x"), (2, 1, None, "x"), (None, 0, "assistant", "no id"), (3, 0, "assistant", "long " * 500)]
     table = spark.createDataFrame([(*t, "c") for t in turns], "conv_id long, turn long, role string, text string, window string")
-    windows = chat_windows.windows(table, window_words=60, history_words=15)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    windows = chat_windows.windows(table, file, window_tokens=120, history_tokens=60)
     first = [w for w in windows.orderBy("window").collect() if w.conv_id == 1]
     assert len(first) > 5
     assert all(w.text.startswith("<turn system>Be \\<b\\>kind") for w in first)
-    assert all(len(w.text.split()) < 130 for w in first)
+    assert all(w.n_repeated > 1 for w in first[1:])
     got = {r.conv_id: r for r in chat_windows.described(windows).collect()}
     for conv in (1, 2, 3, None):
         own = [(r or "", t or "") for c, _, r, t in turns if c == conv]
@@ -95,7 +101,36 @@ def test_chat_windows_keep_every_turn_once(spark):
         assert got[conv].n_turns == len(own)
         assert got[conv].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
-    assert chat_windows.described(chat_windows.windows(table.limit(0))).isEmpty()
+    assert chat_windows.described(chat_windows.windows(table.limit(0), file)).isEmpty()
+
+
+def test_chat_windows_stay_within_their_tokens(spark):
+    # Made-up turns of all sizes, one without spaces and one larger than a window.
+    pick = random.Random(3)
+    said = ["Be brief."] + ["word, " * pick.choice([1, 5, 30, 70]) for _ in range(150)] + ["a1b2" * 40, "long " * 300, "end"]
+    turns = [(c, i, "system" if i == 0 and c else ["assistant", "user"][i % 2], t) for c in (0, 1) for i, t in enumerate(said)]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    windows = chat_windows.windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), file, 200, 80).collect()
+    size = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    over = 0
+    for w in windows:
+        assert w.n_tokens == size(w.text)
+        lines = w.text.splitlines(keepends=True)
+        if w.n_tokens > 200:
+            over += 1
+            assert len(lines) == w.conv_id + 1 and w.n_repeated == w.conv_id
+        elif w.window:
+            repeated = lines[w.conv_id : w.n_repeated]
+            assert sum(map(size, repeated)) <= 80
+            # One more turn of the history would break a limit.
+            told = sum(len(v.text.splitlines()) - v.n_repeated for v in windows if v.conv_id == w.conv_id and v.window < w.window)
+            earlier = told - len(repeated) - 1
+            if earlier >= w.conv_id:
+                more = size(f"<turn {turns[earlier + w.conv_id * len(said)][2]}>{said[earlier]}</turn>\n")
+                used = sum(map(size, lines[: w.n_repeated + 1]))
+                assert sum(map(size, repeated)) + more > 80 or used + more > 200
+    assert over == 2
 
 
 def test_text_scores(documents, rows, nothing):
