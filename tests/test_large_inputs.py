@@ -24,3 +24,10 @@ def test_small_files_of_lines_share_a_micro_batch(spark, workdir):
     assert spark.read.parquet(f"{workdir}/sums/quarantine").count() == 1
     assert batches(f"{workdir}/sums/totals") == 1
     assert spark.conf.get(SJ.STATE_STORE, None) is None
+
+
+def test_small_files_of_integers_share_a_micro_batch(spark, workdir):
+    source = in_files(spark.createDataFrame([(1, 5)] * 3 + [(1, 6)] * 2 + [(2, 5)], "set_id long, n int"), f"{workdir}/sets", 4)
+    got = {tuple(r) for r in SJ.streaming_odd_occurrences_into(spark, source, f"{workdir}/odd").collect()}
+    assert got == {(1, 5, 3), (2, 5, 1)}
+    assert batches(f"{workdir}/odd/pairs") == 1
