@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from lineworks.streaming import jobs as SJ
 
@@ -31,3 +32,11 @@ def test_small_files_of_integers_share_a_micro_batch(spark, workdir):
     got = {tuple(r) for r in SJ.streaming_odd_occurrences_into(spark, source, f"{workdir}/odd").collect()}
     assert got == {(1, 5, 3), (2, 5, 1)}
     assert batches(f"{workdir}/odd/pairs") == 1
+
+
+def test_small_listings_share_a_micro_batch(spark, workdir):
+    rows = [(i, f"/landing/e/{i % 4}", datetime(2026, 1, 1 + i), bytearray(f"w{i} x".encode())) for i in range(8)]
+    source = in_files(spark.createDataFrame(rows, "file_id long, path string, modified_at timestamp, content binary"), f"{workdir}/files", 4)
+    got = {tuple(r) for r in SJ.streaming_word_count_into(spark, source, f"{workdir}/words").collect()}
+    assert got == {("x", 4)} | {(f"w{i}", 1) for i in range(4, 8)}
+    assert batches(f"{workdir}/words/state/totals") == 1
