@@ -14,7 +14,7 @@ from lineworks.plans.keyvalues import COUNTS, kv_lines, parsed
 from lineworks.session import materialize
 
 #: Line numbers of a file that one task compares at a time.
-BLOCK_LINES = 1_000_000
+BLOCK_LINES = 100_000
 
 
 def sorted_output_check_of(lines: DataFrame, folder: str = COUNTS) -> DataFrame:
@@ -29,9 +29,10 @@ def sorted_output_check_of(lines: DataFrame, folder: str = COUNTS) -> DataFrame:
     """
     block = F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
     keyed = lines.where(P.under_folder("path", folder)).select("path", block, "line_no", text_before("line", "\t").alias("key"))
-    keyed = keyed.repartition("path", "block").distinct()
-    in_block = Window.partitionBy("path", "block").orderBy("line_no")
-    blocks = keyed.withColumn("before", F.lag("key").over(in_block)).groupBy("path", "block").agg(
+    # Copies of a line are neighbours once sorted, so one sort, which can spill, serves both steps.
+    last = F.lag(F.struct("line_no", "key")).over(Window.partitionBy("path", "block").orderBy("line_no"))
+    once = keyed.withColumn("last", last).where(~F.col("last.line_no").eqNullSafe(F.col("line_no")))
+    blocks = once.withColumn("before", F.col("last.key")).groupBy("path", "block").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min_by("key", "line_no").alias("first_key"),
         F.max_by("key", "line_no").alias("last_key"),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime
 
+from lineworks.plans import run_checks
 from lineworks.streaming import jobs as SJ
 
 
@@ -40,3 +42,9 @@ def test_small_listings_share_a_micro_batch(spark, workdir):
     got = {tuple(r) for r in SJ.streaming_word_count_into(spark, source, f"{workdir}/words").collect()}
     assert got == {("x", 4)} | {(f"w{i}", 1) for i in range(4, 8)}
     assert batches(f"{workdir}/words/state/totals") == 1
+
+
+def test_sorted_check_holds_no_table_of_lines(spark):
+    lines = spark.createDataFrame([("/counts/r/a", 0, "a\t1")], "path string, line_no long, line string")
+    plan = run_checks.sorted_output_check_of(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*line_no", plan)
