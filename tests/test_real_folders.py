@@ -17,6 +17,7 @@ from lineworks.plans import copy_folder, file_jobs
 from lineworks.sinks import hadoop as H
 from lineworks.sources import files as FS
 from lineworks.sources.numbered_lines import numbered_lines
+from lineworks.sources.raw_files import join_files
 
 BOM = b"\xef\xbb\xbf"
 
@@ -175,3 +176,16 @@ def test_lookups_read_only_the_files_that_may_hold_a_key(spark, workdir):
     assert found == {1: "19", 2: "50", 4: None, 5: "-1", 6: "50", 7: "7"}
     nobody = H.lookup_map_files(asked.where("id = 4"), f"{workdir}/map", value="total").collect()
     assert [tuple(r) for r in nobody] == [(4, None, None)]
+
+
+def test_joined_parts_make_one_file(spark, workdir):
+    parts = []
+    for i, text in enumerate([b"one\n", b"", b"three\n" * 1000]):
+        with open(f"{workdir}/p{i}", "wb") as file:
+            file.write(text)
+        parts.append((f"{workdir}/p{i}", len(text)))
+    os.mkdir(f"{workdir}/in")
+    join_files(spark, parts, f"{workdir}/in/all.txt")
+    with open(f"{workdir}/in/all.txt", "rb") as file:
+        assert file.read() == b"one\n" + b"three\n" * 1000
+    assert os.listdir(f"{workdir}/in") == ["all.txt"]
