@@ -98,7 +98,8 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         "path", "block", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("lines_before"),
         (F.coalesce(F.sum("bytes").over(earlier), F.lit(0)) + mark).alias("bytes_before"),
     )
-    return lines.join(sums, ["path", "block"]).select(
+    # One row per block: broadcast, so that the lines of a block aren't gathered in one task.
+    return lines.join(F.broadcast(sums), ["path", "block"]).select(
         path_below(spark, folder).alias("path"),
         (F.col("line_no") + F.col("lines_before")).alias("line_no"),
         (F.col("offset") + F.col("bytes_before")).alias("offset"),

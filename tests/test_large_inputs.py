@@ -7,6 +7,7 @@ import re
 from datetime import datetime
 
 from lineworks.plans import run_checks
+from lineworks.sources.numbered_lines import numbered_lines
 from lineworks.streaming import jobs as SJ
 
 
@@ -48,3 +49,18 @@ def test_sorted_check_holds_no_table_of_lines(spark):
     lines = spark.createDataFrame([("/counts/r/a", 0, "a\t1")], "path string, line_no long, line string")
     plan = run_checks.sorted_output_check_of(lines)._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*line_no", plan)
+
+
+def test_lines_of_a_block_are_not_gathered(spark, workdir):
+    with open(f"{workdir}/a.txt", "w") as file:
+        file.write("one\ntwo\n")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        lines = numbered_lines(spark, workdir)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {(r.line_no, r.offset, r.value) for r in lines.collect()} == {(0, 0, "one"), (1, 4, "two")}
+    finally:
+        spark.conf.set(limit, before)
