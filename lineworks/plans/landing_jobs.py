@@ -39,7 +39,10 @@ def write_token_counts(lines: DataFrame, output: str, how: str, n: int = 1) -> D
     files.
     """
     counts = A.count_tokens(lines, "value", how)
-    T.write_key_values(O.cluster_by_key(counts, "word", n), output, "word", "cnt", mode="overwrite")
+    if n == 1:
+        T.write_sorted_file(counts, output, "word", "cnt")
+    else:
+        T.write_key_values(O.cluster_by_key(counts, "word", n), output, "word", "cnt", mode="overwrite")
     return _counts_back(lines.sparkSession, output)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lineworks import session as S
 from lineworks.functions.codecs import resolve_codec
 from lineworks.functions.text import col_of
-
+from lineworks.operators.layout import cluster_by_key
+from lineworks.sources.raw_files import join_files
 
 
 def _not_null(c: Column, what: str) -> Column:
@@ -40,6 +41,30 @@ def write_key_values(
     writer.option("lineSep", "\n").text(path)
 
 
+def write_sorted_file(df: DataFrame, path: str, key: str, value: str | Column) -> None:
+    """Write ``key<TAB>value`` lines as one file sorted by key, in place of earlier output.
+
+    Each task sorts and writes a range of the keys, and the ranges are then
+    joined in order.  ``_SUCCESS`` is only there once the file is whole.  Stores
+    that can't write to places inside a file get it from a single task.
+    """
+    spark = df.sparkSession
+    if not S.qualified(spark, path).startswith("file:"):
+        write_key_values(cluster_by_key(df, key), path, key, value)
+        return
+    ranges = df.repartitionByRange(key).sortWithinPartitions(key).select(key_value_line(key, value).alias("value"))
+    unmarked = ranges.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.option("lineSep", "\n").text(path)
+    fs, folder = S.hadoop_fs(spark, path)
+    parts = sorted((s.getPath().toString(), s.getLen()) for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-"))
+    if len(parts) > 1:
+        join_files(spark, parts, f"{path}/_joined")
+        for part, _ in parts:
+            fs.delete(S.hadoop_fs(spark, part)[1], False)
+        fs.rename(S.hadoop_fs(spark, f"{path}/_joined")[1], S.hadoop_fs(spark, f"{path}/part-00000.txt")[1])
+    S.touch(spark, f"{path}/_SUCCESS")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of written text output (LF-terminated, CR kept in the value)."""
     return spark.read.option("lineSep", "\n").text(path)

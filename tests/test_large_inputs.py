@@ -6,7 +6,10 @@ import os
 import re
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from lineworks.plans import run_checks
+from lineworks.sinks import text as T
 from lineworks.sources.numbered_lines import numbered_lines
 from lineworks.streaming import jobs as SJ
 
@@ -64,3 +67,20 @@ def test_lines_of_a_block_are_not_gathered(spark, workdir):
         assert {(r.line_no, r.offset, r.value) for r in lines.collect()} == {(0, 0, "one"), (1, 4, "two")}
     finally:
         spark.conf.set(limit, before)
+
+
+def test_several_tasks_write_one_sorted_file(spark, workdir):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        words = spark.range(500).select(F.concat(F.lit("w"), "id").alias("word"))
+        for _ in range(2):
+            T.write_sorted_file(words, f"{workdir}/out", "word", F.spark_partition_id())
+    finally:
+        spark.conf.unset(merging)
+    names = [name for name in os.listdir(f"{workdir}/out") if not name.startswith(".")]
+    assert sorted(names) == ["_SUCCESS", "part-00000.txt"]
+    with open(f"{workdir}/out/part-00000.txt") as file:
+        rows = [line.rstrip("\n").split("\t") for line in file]
+    assert [word for word, _ in rows] == sorted(f"w{i}" for i in range(500))
+    assert len({task for _, task in rows}) > 1
