@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import re
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from lineworks.functions import content as C
 from lineworks.plans import run_checks
 from lineworks.sinks import text as T
 from lineworks.sources.numbered_lines import numbered_lines
@@ -84,3 +87,14 @@ def test_several_tasks_write_one_sorted_file(spark, workdir):
         rows = [line.rstrip("\n").split("\t") for line in file]
     assert [word for word, _ in rows] == sorted(f"w{i}" for i in range(500))
     assert len({task for _, task in rows}) > 1
+
+
+def test_results_of_many_files_go_back_in_pieces():
+    texts = [b"x\n" * 1_000_000, None, b"", b"y\r\n" * 1_000_000, b"z"] * 3
+    packed = pa.array([None if x is None else gzip.compress(x, 1) for x in texts], pa.binary())
+    pieces = list(C._inflate.func(iter([(pa.array(["gzip"] * len(texts)), packed)])))
+    assert [x for piece in pieces for x in piece.to_pylist()] == texts
+    assert max(piece.nbytes for piece in pieces) < 2 * C.PIECE_BYTES
+    starts = list(C.line_offsets.func(iter([pa.array(texts, pa.binary())])))
+    assert len(starts) > 1
+    assert [None if x is None else len(x) for piece in starts for x in piece.to_pylist()] == [1_000_000, None, 0, 1_000_000, 1] * 3
