@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from lineworks.llm import decontamination, line_dedup, near_dedup, quality_rules
@@ -144,6 +145,19 @@ def test_near_duplicate_lines(documents, rows, nothing):
     assert line_dedup.near_duplicate_lines(nothing).isEmpty()
 
 
+def test_lines_are_compared_on_all_their_shingles():
+    """Lines around the limit, short ones, and ones with zeros at the end, all made up."""
+    pick = random.Random(3)
+    ones = ["".join(pick.choices("abé😀", k=pick.randint(1, 120))) for _ in range(400)]
+    others = [x[: pick.randint(1, len(x))] + "".join(pick.choices("abc", k=pick.randint(0, 12))) for x in ones]
+    ones, others = [*ones, "ab", "ab", "abcdefgh", "same"], [*others, "ab\0", "b", "abcdefgh\0", "same"]
+    sets = [(line_dedup.shingle_set(a), line_dedup.shingle_set(b)) for a, b in zip(ones, others)]
+    expected = [100 * len(a & b) >= 80 * len(a | b) for a, b in sets]
+    assert 20 < sum(expected) < 380
+    assert line_dedup.similar_lines(ones, others).tolist() == expected
+    assert [len(x) for x in line_dedup._hashed_sets(pa.array(ones))] == [len(a) for a, _ in sets]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (139, 200)]
     found = {tuple(r) for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
