@@ -10,7 +10,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from lineworks.llm import decontamination, line_dedup, near_dedup, quality_rules
+from lineworks.llm import decontamination, line_dedup, near_dedup, quality_rules, similar_groups
 from lineworks.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -109,6 +109,27 @@ def test_near_duplicates(documents, rows, nothing):
     assert one.where("doc_id = 0").count() == 1
 
 
+def test_few_nodes_are_compared_many_meetings_at_a_time():
+    pick = random.Random(3)
+    words = ["".join(pick.choices("ab", k=12)) for _ in range(12)]
+    meetings, expected = [], []
+    for _ in range(600):
+        blocks = [[{"of": pick.randrange(6), "text": pick.choice(words)} for _ in range(pick.randint(1, 4))] for _ in range(pick.randint(1, 2))]
+        meetings.append(blocks)
+        pairs = combinations(blocks[0], 2) if len(blocks) == 1 else ((a, b) for a in blocks[0] for b in blocks[1])
+        sets = ((a["of"], b["of"], line_dedup.shingle_set(a["text"]), line_dedup.shingle_set(b["text"])) for a, b in pairs)
+        expected += [(a, b) for a, b, x, y in sets if a != b and 100 * len(x & y) >= 30 * len(x | y)]
+    column = pa.array(meetings, pa.list_(pa.list_(pa.struct([("of", pa.int64()), ("text", pa.string())]))))
+
+    def alone(nodes):
+        raise AssertionError("a small block was prepared alone")
+
+    test = similar_groups.by_sets(line_dedup._hashed_sets, 30)._replace(block=alone)
+    batch = pa.RecordBatch.from_arrays([column], ["blocks"])
+    (got,) = similar_groups._bridges(test)(iter([batch]))
+    assert Counter(zip(*(got.column(i).to_pylist() for i in range(2)))) == Counter(expected)
+
+
 def test_copies_around_the_similarity_limit(spark):
     """Copies with two to four changed words are similar to some of the others only."""
     pick = random.Random(8)
