@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.llm.asked_rows import likely_asked
+from lineworks.llm.asked_rows import likely_asked, surely_not_asked
 from lineworks.llm.byte_words import mixed, shingle_sets
 from lineworks.llm.similar_groups import by_bits, by_sets, similar_groups
 from lineworks.session import discard, materialize
@@ -171,14 +171,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, with all their columns; of equal rows with the same id one stays."""
-    kept = near_duplicates(documents).where("kept").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
-    kept = materialize(kept, "kept")
+    ids = near_duplicates(documents).groupBy("doc_id").agg(F.count_if("kept").alias("n"))
+    # Most ids have one row that is kept, and those documents needn't be shuffled.
+    others = materialize(ids.where("n != 1"), "not-kept-once")
+    key = documents["doc_id"].cast("long")
+    likely = likely_asked(documents, key, others.select("doc_id"))
 
-    def rows(repeated: bool) -> DataFrame:
-        ids = kept.where(F.col("repeated") == repeated)
-        return documents.join(ids, documents["doc_id"].cast("long").eqNullSafe(ids["doc_id"]), "left_semi")
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        return likely.join(ids, likely["doc_id"].cast("long").eqNullSafe(ids["doc_id"]), how)
 
-    return rows(False).unionByName(rows(True).dropDuplicates(["doc_id", "text"]))
+    once = surely_not_asked(documents, key, others.select("doc_id")).unionByName(matched(others, "left_anti"))
+    return once.unionByName(matched(others.where("n > 1"), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,20 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates(documents, rows, nothing):
+def joined_without_shuffle(spark, table) -> bool:
+    """Whether a part of a union only has joins to broadcast tables, even if no table is small."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        parts = table.select("*")._jdf.queryExecution().sparkPlan().children()
+    finally:
+        spark.conf.set(name, before)
+    plans = [parts.apply(i).toString() for i in range(parts.size())]
+    return any("BroadcastHashJoin" in x and "SortMergeJoin" not in x for x in plans)
+
+
+def test_near_duplicates(spark, documents, rows, nothing):
     sets = [shingles(r[1]) for r in rows]
     of = groups(list(set(sets) - {frozenset()}), lambda a, b: 100 * len(a & b) >= 75 * len(a | b))
     least: dict = {}
@@ -107,6 +120,9 @@ def test_near_duplicates(documents, rows, nothing):
     one = near_dedup.one_of_each_group(documents)
     assert one.columns == documents.columns
     assert one.where("doc_id = 0").count() == 1
+    kept = {row[0] for row in expected if row[3]}
+    assert Counter((r.doc_id, r.text) for r in one.collect()) == Counter({(r[0], r[1]) for r in rows if r[0] in kept})
+    assert joined_without_shuffle(spark, one)
 
 
 def test_few_nodes_are_compared_many_meetings_at_a_time():
